@@ -95,9 +95,31 @@ def with_parse_outcome(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+REJECT_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
+
+
+def _rows_where(outcome: DataFrame, accepted: bool, cols: list[str]) -> DataFrame:
+    """Rows of one outcome, split with a generator rather than a filter.
+
+    A filter on ``reason`` would be pushed below the projection that decodes
+    the body and re-parse it inside the condition; selecting through
+    ``explode`` evaluates each decoded field once per message.
+    """
+    keep = F.col("reason").isNull() if accepted else F.col("reason").isNotNull()
+    row = F.array(F.struct(*cols))
+    one = F.when(keep, row).otherwise(F.slice(row, 1, 0))
+    return outcome.select(F.explode(one).alias("_r")).select("_r.*")
+
+
+def accepted_posts(outcome: DataFrame) -> DataFrame:
+    return _rows_where(outcome, True, POST_COLUMNS)
+
+
+def rejected_messages(outcome: DataFrame) -> DataFrame:
+    return _rows_where(outcome, False, REJECT_COLUMNS)
+
+
 def parse_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split messages into typed posts and a reject table ``(topic, partition, offset, value, reason)``."""
     df = with_parse_outcome(raw)
-    posts = df.filter(F.col("reason").isNull()).select(*POST_COLUMNS)
-    rejects = df.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
-    return posts, rejects
+    return accepted_posts(df), rejected_messages(df)

@@ -24,7 +24,8 @@ def replay_archive(spark: SparkSession, path: str, schema: str, out_path: str, c
 
 def arrival_counts(messages: DataFrame, width: str = "1 hour", lateness: str = "2 days") -> DataFrame:
     """Posts per session and tumbling window of arrival time; state is bounded by the watermark."""
-    posts = messages.transform(feed.with_parse_outcome).filter(F.col("reason").isNull())
+    posts = feed.accepted_posts(messages.transform(feed.with_parse_outcome)).withColumnRenamed(
+        "stored_at", "arrived_at")
     return (posts.withWatermark("arrived_at", lateness)
             .groupBy(F.window("arrived_at", width).alias("w"), F.col("topic").alias("stream_id"))
             .agg(F.count(F.lit(1)).alias("n"))
@@ -42,7 +43,8 @@ def fill_empty_windows(counts: DataFrame, width_hours: int = 1) -> DataFrame:
 
 def word_counts(messages: DataFrame, width: str = "1 hour", lateness: str = "2 days") -> DataFrame:
     """Words (split on spaces, empty pieces dropped) per tumbling window of arrival time."""
-    posts = messages.transform(feed.with_parse_outcome).filter(F.col("reason").isNull())
+    posts = feed.accepted_posts(messages.transform(feed.with_parse_outcome)).withColumnRenamed(
+        "stored_at", "arrived_at")
     words = posts.select("arrived_at", F.explode(F.split("text", " ")).alias("word")).filter(F.col("word") != "")
     return (words.withWatermark("arrived_at", lateness)
             .groupBy(F.window("arrived_at", width).alias("w"), "word")

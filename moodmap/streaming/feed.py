@@ -78,9 +78,8 @@ def archive_feed(stream: DataFrame, archive_path: str, reject_path: str, checkpo
 
     def each(batch: DataFrame, batch_id: int) -> None:
         outcome = batch.transform(feed.with_parse_outcome).persist()
-        post_w(outcome.filter(F.col("reason").isNull()).select(*feed.POST_COLUMNS), batch_id)
-        reject_w(outcome.filter(F.col("reason").isNotNull())
-                 .select("topic", "partition", "offset", "value", "reason"), batch_id)
+        post_w(feed.accepted_posts(outcome), batch_id)
+        reject_w(feed.rejected_messages(outcome), batch_id)
         outcome.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -98,15 +97,14 @@ def analyze_feed(stream: DataFrame, models: Models, out_path: str, reject_path:
 
     def each(batch: DataFrame, batch_id: int) -> None:
         outcome = batch.transform(feed.with_parse_outcome).persist()
-        posts = outcome.filter(F.col("reason").isNull()).select(*feed.POST_COLUMNS)
+        posts = feed.accepted_posts(outcome)
         if keep is not None:
             posts = keep(posts)
         keyed = posts.withColumn("_k", F.struct("topic", "partition", "offset"))
         analyzed = analysis.analyze(keyed, models, key="_k",
                                     extra=["topic", "partition", "offset", "id", "stored_at"])
         out_w(analyzed.drop("_k"), batch_id)
-        reject_w(outcome.filter(F.col("reason").isNotNull())
-                 .select("topic", "partition", "offset", "value", "reason"), batch_id)
+        reject_w(feed.rejected_messages(outcome), batch_id)
         outcome.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -64,7 +64,7 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
 
     def each(batch: DataFrame, batch_id: int) -> None:
         outcome = batch.transform(feed.with_parse_outcome)
-        posts = outcome.filter(F.col("reason").isNull()).select(*feed.POST_COLUMNS)
+        posts = feed.accepted_posts(outcome)
         if keep is not None:
             posts = keep(posts)
         keyed = posts.withColumn("_k", F.struct("topic", "partition", "offset"))
