@@ -9,6 +9,7 @@ spreads over as many range partitions as its size needs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +24,26 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+#: Tables up to this many rows are numbered in one task (a checked, small bound).
+SMALL_ROWS = 100_000
+
+
 def ordered_index(df: DataFrame, order: list[Column], name: str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
     n = _partitions(df, partitions)
+    # Range partitioning samples its input first; keep the input so it is computed once.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= small_rows:
+        numbered = checkpointed(df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long")))
+        df.unpersist()
+        return numbered
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     # The ids depend on the partitioning, so fix them once in reliable storage.
     ranged = checkpointed(ranged).withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+    df.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

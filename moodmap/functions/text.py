@@ -29,9 +29,11 @@ def clean_text(text: Column) -> Column:
     are joined with single spaces.
     """
     no_links = F.regexp_replace(text, rf"http[^{WHITESPACE}]+", "")
-    pieces = F.split(no_links, rf"[{CLEAN_SEPARATORS}]+")
-    kept = F.filter(pieces, lambda p: p.rlike(r"^\p{L}+$"))
-    return F.array_join(kept, " ")
+    # A piece is a maximal run of non-separators; drop every piece holding a
+    # non-letter, then the remaining letter runs are exactly the kept pieces.
+    bad_piece = rf"[^{CLEAN_SEPARATORS}]*[^\p{{L}}{CLEAN_SEPARATORS}][^{CLEAN_SEPARATORS}]*"
+    letters_only = F.regexp_replace(no_links, bad_piece, "")
+    return F.array_join(F.regexp_extract_all(letters_only, F.lit(r"\p{L}+"), 0), " ")
 
 
 def word_runs(text: Column) -> Column:
@@ -41,10 +43,10 @@ def word_runs(text: Column) -> Column:
 
 def tokenize(clean: Column, min_len: int = 3) -> Column:
     """Lowercase cleaned text and keep word runs of at least ``min_len`` code points."""
-    runs = word_runs(F.lower(clean))
     if min_len <= 1:
-        return runs
-    return F.filter(runs, lambda t: F.length(t) >= min_len)
+        return word_runs(F.lower(clean))
+    # Maximal runs only: a shorter run cannot start a match, a longer one matches whole.
+    return F.regexp_extract_all(F.lower(clean), F.lit(f"[{WORD_CHARS}]{{{min_len},}}"), 0)
 
 
 def lower_words(text: Column) -> Column:

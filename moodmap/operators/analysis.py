@@ -47,11 +47,15 @@ def labelled_features(labels: DataFrame, archived: DataFrame, vocab: DataFrame)
     return rows.join(feats, "id")
 
 
-def fit_models(archived: DataFrame, labels: DataFrame, lexicon: DataFrame, k: int = 10) -> Models:
-    docs, stops = prepared_corpus(archived, lexicon)
-    vocab = vocabulary.build_vocabulary(docs)
-    train = labelled_features(labels, archived, vocab)
+def fit_models(archived: DataFrame, labels: DataFrame, lexicon: DataFrame, k: int = 10,
+               docs: DataFrame | None = None) -> Models:
+    """Vocabulary, classifier and fixed topic model; ``docs`` may pass a prepared corpus."""
+    prepared, stops = prepared_corpus(archived, lexicon)
+    docs = prepared if docs is None else docs
+    vocab = checkpointed(vocabulary.build_vocabulary(docs))
+    train = labelled_features(labels, archived, vocab).persist()
     classifier = checkpointed(bayes.fit_multinomial_nb(train, vocab))
+    train.unpersist()
     model = checkpointed(topics.fixed_topic_model(vocab, k=k))
     top = checkpointed(topics.top_terms(model, 5))
     return Models(vocab=vocab, classifier=classifier, topic_model=model, top=top, k=k, stop_words=stops)

@@ -40,12 +40,16 @@ def fit_multinomial_nb(train: DataFrame, vocab: DataFrame, label: str = "sentime
     ``log_prior = ln(n_c / N)`` (unsmoothed) and
     ``log_theta = ln((d_cw + 1) / (sum_w d_cw + |V|))``.
     """
-    counts = _label_counts(train, label)
+    # Per label: rows, and the sum over terms of d_cw, which is the number of
+    # (row, distinct feature) pairs of that label; one small aggregate.
+    stats = collect_bounded(train.groupBy(F.col(label).alias("sentiment")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.size(F.array_distinct(features))).alias("total")),
+        MAX_LABELS, "label set")
+    counts = sorted((r.sentiment, r.n) for r in stats if r.sentiment is not None)
+    totals = {r.sentiment: r.total for r in stats}
     n_total = sum(c for _, c in counts)
     labels = [l for l, _ in counts]
     d = _label_term_counts(train, label, features).withColumnRenamed("term_id", id_col)
-    totals = {r.sentiment: r.total for r in collect_bounded(
-        d.groupBy("sentiment").agg(F.sum("d").alias("total")), MAX_LABELS, "label totals")}
     v_size = vocab.count()
     prior = F.create_map(*[x for l, c in counts for x in (F.lit(l), F.lit(math.log(c / n_total)))])
     denom = F.create_map(*[x for l in labels for x in (F.lit(l), F.lit(float((totals.get(l) or 0) + v_size)))])

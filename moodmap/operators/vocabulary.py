@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmap.functions.ranking import ordered_index
-from moodmap.session import checkpointed
 
 
 def post_term_counts(docs: DataFrame, tokens: str = "topic_tokens") -> DataFrame:
@@ -29,8 +28,7 @@ def term_statistics(docs: DataFrame, tokens: str = "topic_tokens") -> DataFrame:
 
 def _numbered(stats: DataFrame) -> DataFrame:
     indexed = ordered_index(stats, [F.col("cf").desc(), F.col("term").asc()], "_rank")
-    return checkpointed(indexed.select((F.col("_rank") - 1).cast("int").alias("term_id"),
-                                       "term", "cf", "df"))
+    return indexed.select((F.col("_rank") - 1).cast("int").alias("term_id"), "term", "cf", "df")
 
 
 def build_vocabulary(docs: DataFrame, min_count: int = 2, tokens: str = "topic_tokens") -> DataFrame:

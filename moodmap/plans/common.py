@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmap.operators import analysis
 from moodmap.operators.analysis import Models
+from moodmap.session import checkpointed
 from moodmap.sources.tables import Tables
 
 _MODELS: dict = {}
@@ -20,20 +21,32 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+_DOCS: dict = {}
+
+
 def corpus_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """English corpus, one row per id, with ``tokens`` and ``topic_tokens``."""
-    t = tables(spark, base_dir)
-    docs, _ = analysis.prepared_corpus(t.archived_posts, t.lexicon)
-    return docs
+    """English corpus, one row per id, with ``tokens`` and ``topic_tokens``.
+
+    Tokenized once per application and kept as a checkpointed table (still
+    partitioned by ``id``), since most jobs start from it.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _DOCS:
+        t = tables(spark, base_dir)
+        docs, _ = analysis.prepared_corpus(t.archived_posts, t.lexicon)
+        _DOCS[key] = checkpointed(docs.select("id", "text", "user_name", "tokens", "topic_tokens"))
+    return _DOCS[key]
 
 
 def models(spark: SparkSession, base_dir: str) -> Models:
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _MODELS:
         t = tables(spark, base_dir)
-        _MODELS[key] = analysis.fit_models(t.archived_posts, t.sentiment_labels, t.lexicon)
+        _MODELS[key] = analysis.fit_models(t.archived_posts, t.sentiment_labels, t.lexicon,
+                                           docs=corpus_docs(spark, base_dir))
     return _MODELS[key]
 
 
 def clear_models() -> None:
     _MODELS.clear()
+    _DOCS.clear()

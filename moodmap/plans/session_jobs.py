@@ -10,6 +10,7 @@ from moodmap.operators import analysis, windows as W
 from moodmap.plans.common import models, tables
 from moodmap.session import checkpointed
 from moodmap.sources import feed
+from moodmap.sources.tables import spread
 
 WINDOW = 200
 _SESSIONS: dict = {}
@@ -17,13 +18,13 @@ _SESSIONS: dict = {}
 
 def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed posts from the raw broker messages (the rejects are a separate table)."""
-    posts, _ = feed.parse_posts(tables(spark, base_dir).feed_messages)
+    posts, _ = feed.parse_posts(spread(tables(spark, base_dir).feed_messages))
     return posts
 
 
 def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages refused by ``parse_posts`` with the reason."""
-    _, rejects = feed.parse_posts(tables(spark, base_dir).feed_messages)
+    _, rejects = feed.parse_posts(spread(tables(spark, base_dir).feed_messages))
     return rejects
 
 

@@ -19,6 +19,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+
+    Only small inputs (a file or two) arrive that way; large inputs already
+    have a split per block and pass through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table by name."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from moodmap.operators import analysis, subscriptions as S
 from moodmap.operators.analysis import Models
 from moodmap.sources import feed
+from moodmap.sources.tables import spread
 
 FEED_SCHEMA = "topic string, partition int, offset bigint, arrived_at timestamp, key string, value string"
 ARCHIVE_SCHEMA = ("id bigint, created_at string, text string, lang string, user_id bigint, user_name string, "
@@ -77,7 +78,7 @@ def archive_feed(stream: DataFrame, archive_path: str, reject_path: str, checkpo
     post_w, reject_w = batch_writer(archive_path), batch_writer(reject_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        outcome = batch.transform(feed.with_parse_outcome).persist()
+        outcome = spread(batch).transform(feed.with_parse_outcome).persist()
         post_w(feed.accepted_posts(outcome), batch_id)
         reject_w(feed.rejected_messages(outcome), batch_id)
         outcome.unpersist()
@@ -96,7 +97,7 @@ def analyze_feed(stream: DataFrame, models: Models, out_path: str, reject_path:
     out_w, reject_w = batch_writer(out_path), batch_writer(reject_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        outcome = batch.transform(feed.with_parse_outcome).persist()
+        outcome = spread(batch).transform(feed.with_parse_outcome).persist()
         posts = feed.accepted_posts(outcome)
         if keep is not None:
             posts = keep(posts)

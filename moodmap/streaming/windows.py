@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from moodmap.operators import analysis, windows as W
 from moodmap.operators.analysis import TOPIC_MAP_TYPE, Models
 from moodmap.sources import feed
+from moodmap.sources.tables import spread
 from moodmap.streaming.feed import batch_writer
 
 STATE_SCHEMA = (f"stream_id string, seq bigint, arrived_at timestamp, sentiment string, "
@@ -63,7 +64,7 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
     out_w = batch_writer(out_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        outcome = batch.transform(feed.with_parse_outcome)
+        outcome = spread(batch).transform(feed.with_parse_outcome)
         posts = feed.accepted_posts(outcome)
         if keep is not None:
             posts = keep(posts)

@@ -36,7 +36,9 @@ def test_dense_numbering(spark):
     got = sorted((r.g, r.v, r.n) for r in grouped_index(df.repartition(3), "g", [F.col("v")], "n").collect())
     assert got == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 1, 1), ("c", 5, 1)]
     big = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("x"))
-    idx = ordered_index(big, [F.col("x")], "r", partitions=7).collect()
+    idx = ordered_index(big, [F.col("x")], "r", partitions=7, small_rows=0).collect()
+    assert all(r.r == r.x + 1 for r in idx)
+    idx = ordered_index(big, [F.col("x")], "r").collect()
     assert all(r.r == r.x + 1 for r in idx)
 
 
