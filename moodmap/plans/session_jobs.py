@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.functions.ranking import grouped_index
 from moodmap.operators import analysis, windows as W
 from moodmap.plans.common import models, tables
-from moodmap.session import checkpointed
+from moodmap.session import checkpointed, output_dir
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
 
 WINDOW = 200
+log = logging.getLogger(__name__)
 _SESSIONS: dict = {}
 
 
@@ -29,8 +33,16 @@ def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kind of every broker message: status, a notice kind, or invalid."""
-    return feed.route_messages(tables(spark, base_dir).feed_messages)
+    """Kind of every broker message: status, a notice kind, or invalid.
+
+    The count per kind is logged and written next to the job's other output.
+    """
+    kinds = feed.route_messages(spread(tables(spark, base_dir).feed_messages)).persist()
+    counts = kinds.groupBy("kind").count()
+    counts.write.parquet(os.path.join(output_dir(spark, "message_kinds"), "counts"))
+    for r in counts.collect():
+        log.info("messages of kind %s: %d", r.kind, r["count"])
+    return kinds
 
 
 def numbered_session_posts(posts: DataFrame) -> DataFrame:

@@ -29,18 +29,27 @@ METRICS_COLUMNS = ["stream_id", "last_seq", "n", "pct_positive", "pct_negative",
 
 
 def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """The state written by the latest batch before ``batch_id`` (empty at the start)."""
+    """The state written by the latest batch before ``batch_id`` (empty at the start).
+
+    State alternates between two slots by batch parity and every batch writes
+    its slot, so batch ``b`` reads ``b - 1`` from one slot while overwriting the
+    other; a replayed batch sees the same input again.
+    """
     empty = spark.createDataFrame([], STATE_SCHEMA).drop("batch")
-    if not os.path.exists(state_path) and not state_path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        return empty
     try:
-        all_states = spark.read.schema(STATE_SCHEMA).parquet(state_path).filter(F.col("batch") < batch_id)
-        last = all_states.agg(F.max("batch")).first()[0]
+        slots = spark.read.schema(STATE_SCHEMA + ", slot int").parquet(state_path).filter(F.col("batch") < batch_id)
+        last = slots.agg(F.max("batch")).first()[0]
     except Exception:
         return empty
     if last is None:
         return empty
-    return all_states.filter(F.col("batch") == last).drop("batch")
+    one = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_path, f"slot={last % 2}"))
+    return one.filter(F.col("batch") == last).drop("batch")
+
+
+def _write_state(state: DataFrame, state_path: str, batch_id: int) -> None:
+    (state.select("stream_id", "seq", "arrived_at", "sentiment", "topics", F.lit(batch_id).cast("bigint").alias("batch"))
+     .write.mode("overwrite").parquet(os.path.join(state_path, f"slot={batch_id % 2}")))
 
 
 def window_end_metrics(combined: DataFrame, new_ends: DataFrame, k: int, size: int) -> DataFrame:
@@ -72,10 +81,12 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
         analyzed = analysis.analyze(keyed, models, key="_k", extra=["topic", "partition", "offset", "stored_at"])
         analyzed = analyzed.select(F.col("topic").alias("stream_id"), "partition", "offset",
                                    F.col("stored_at").alias("arrived_at"), "sentiment", "topics").persist()
+        prev = previous_state(spark, state_path, batch_id).persist()
         if analyzed.isEmpty():
+            _write_state(prev, state_path, batch_id)
+            prev.unpersist()
             analyzed.unpersist()
             return
-        prev = previous_state(spark, state_path, batch_id)
         last = prev.groupBy("stream_id").agg(F.max("seq").alias("_last"))
         order = Window.partitionBy("stream_id").orderBy("arrived_at", "partition", "offset")
         new = (analyzed.withColumn("_r", F.row_number().over(order)).join(last, "stream_id", "left")
@@ -89,9 +100,9 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
                                                                F.max("arrived_at").alias("_t")), "stream_id")
         tail = tail.filter((F.col("seq") > F.col("_m") - size) &
                            (F.col("_t") >= F.lit(newest) - F.expr(f"INTERVAL {int(idle_timeout_hours * 3600)} SECONDS")))
-        tail.select("stream_id", "seq", "arrived_at", "sentiment", "topics").write.mode("overwrite") \
-            .parquet(os.path.join(state_path, f"batch={batch_id}"))
+        _write_state(tail, state_path, batch_id)
         combined.unpersist()
+        prev.unpersist()
         analyzed.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
