@@ -90,15 +90,19 @@ def label_topics(doc_topics: DataFrame, top: DataFrame) -> DataFrame:
             .select("id", "topic_id", "weight", "terms", "label"))
 
 
-def term_relevance(model: DataFrame, vocab: DataFrame, lam: float = 0.5) -> DataFrame:
-    """``lam * ln phi + (1 - lam) * ln(phi / p(w))``, ranked per topic."""
+def term_relevance(model: DataFrame, vocab: DataFrame, lam: float = 0.5, logs: bool = True) -> DataFrame:
+    """``lam * ln phi + (1 - lam) * ln(phi / p(w))``, ranked per topic.
+
+    With ``logs=False`` the same blend is taken without logarithms:
+    ``lam * phi + (1 - lam) * phi / p(w)``.
+    """
     terms = model.select("term_id").distinct().join(vocab.select("term_id", "cf"), "term_id")
     total = float(terms.agg(F.sum("cf")).first()[0] or 0.0)
     pw = terms.select("term_id", (F.col("cf") / F.lit(total)).alias("pw"))
-    rel = (model.join(pw, "term_id")
-           .select("topic_id", "term",
-                   (F.lit(lam) * F.log("weight") + F.lit(1 - lam) * F.log(F.col("weight") / F.col("pw")))
-                   .alias("relevance")))
+    phi, lift = F.col("weight"), F.col("weight") / F.col("pw")
+    score = (F.lit(lam) * F.log(phi) + F.lit(1 - lam) * F.log(lift)) if logs else \
+        (F.lit(lam) * phi + F.lit(1 - lam) * lift)
+    rel = model.join(pw, "term_id").select("topic_id", "term", score.alias("relevance"))
     w = Window.partitionBy("topic_id").orderBy(F.col("relevance").desc(), F.col("term").asc())
     return rel.withColumn("rank", F.row_number().over(w).cast("int"))
 

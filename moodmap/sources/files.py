@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from moodmap.functions.ranking import ordered_index
 from moodmap.session import collect_bounded
 
+#: Headerless layouts: the label list (3 columns), the labelled corpus (4) and the scored corpus (5).
+LABEL_LIST_SCHEMA = "keyword STRING, sentiment STRING, id BIGINT"
 CORPUS_SCHEMA = "keyword STRING, sentiment STRING, id BIGINT, text STRING"
+SCORED_LAYOUT_SCHEMA = "text STRING, sentiment STRING, id BIGINT, score DOUBLE, magnitude DOUBLE"
+LAYOUTS = {3: LABEL_LIST_SCHEMA, 4: CORPUS_SCHEMA, 5: SCORED_LAYOUT_SCHEMA}
+#: The scored corpus written with named columns (header) and the keyword kept.
 SCORED_SCHEMA = "text STRING, sentiment STRING, id BIGINT, score DOUBLE, magnitude DOUBLE, keyword STRING"
 MM_BANNER = "%%MatrixMarket matrix coordinate real general"
 
@@ -31,9 +36,14 @@ def write_corpus_csv(df: DataFrame, path: str, quote_all: bool = True, header: b
     df.write.mode("errorifexists").options(**opts).csv(path)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, schema: str = CORPUS_SCHEMA,
+def read_corpus_csv(spark: SparkSession, path: str, schema: str | int = CORPUS_SCHEMA,
                     header: bool = False) -> DataFrame:
-    """Read the quoted CSV layout back; ``N/A`` is NULL, line breaks stay inside fields."""
+    """Read the quoted CSV layout back; ``N/A`` is NULL, line breaks stay inside fields.
+
+    ``schema`` is a DDL string or a column count (3, 4 or 5) naming one of the layouts.
+    """
+    if isinstance(schema, int):
+        schema = LAYOUTS[schema]
     opts = dict(_CSV_OPTIONS, multiLine=True, header=header, mode="FAILFAST")
     return spark.read.options(**opts).schema(schema).csv(path)
 

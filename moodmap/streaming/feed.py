@@ -35,9 +35,19 @@ def read_post_stream(spark: SparkSession, source: str = "parquet", path: str | N
     """A stream of broker messages ``(topic, partition, offset, arrived_at, key, value)``.
 
     ``source`` is ``kafka`` (options such as ``kafka.bootstrap.servers`` and
-    ``subscribePattern``) or a file format holding that layout.
+    ``subscribePattern``), ``socket`` or ``text`` (one body per line, for
+    debugging; option ``topic`` names the session), or a file format holding
+    the broker layout.
     """
     options = dict(options or {})
+    if source in ("socket", "text"):
+        # Debug sources: one JSON body per line, all on one named topic.
+        topic = options.pop("topic", "debug")
+        reader = spark.readStream.format(source).options(**options)
+        lines = reader.load(path) if source == "text" else reader.load()
+        return lines.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+                            F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("arrived_at"),
+                            F.lit(None).cast("string").alias("key"), F.col("value"))
     if source == "kafka":
         raw = spark.readStream.format("kafka").options(**options).load()
         return raw.select("topic", "partition", "offset", F.col("timestamp").alias("arrived_at"),
