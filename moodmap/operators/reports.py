@@ -117,3 +117,33 @@ def distribution_drift(baseline: DataFrame, current: DataFrame, labels: list[str
     return (b.join(c, "sentiment", "full")
             .select("sentiment", "baseline_share", "current_share",
                     (F.col("current_share") - F.col("baseline_share")).alias("change")))
+
+
+def topic_sentiment_trend(dated: DataFrame, per_day: DataFrame, k: int) -> DataFrame:
+    """``(day, topic_id, w_<label>..., total, share)``; share = total / posts of that day.
+
+    ``dated`` has ``(id, day, sentiment, topic_id, weight)``; ``per_day`` has ``(day, posts)``.
+    Days with posts get every topic, zeros included.
+    """
+    sums = dated.groupBy("day", "topic_id").pivot("sentiment", REPORT_LABELS).agg(F.sum("weight"))
+    grid = per_day.select("day", "posts", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("topic_id"))
+    out = grid.join(sums, ["day", "topic_id"], "left")
+    ws = {l: F.coalesce(F.col(l), F.lit(0.0)) for l in REPORT_LABELS}
+    total = ws["positive"] + ws["neutral"] + ws["negative"] + ws["irrelevant"]
+    return out.select("day", F.col("topic_id").cast("int"), *[ws[l].alias(f"w_{l}") for l in REPORT_LABELS],
+                      total.alias("total"),
+                      F.try_divide(total, F.col("posts").cast("double")).alias("share"))
+
+
+def keyword_topic_map(hits: DataFrame, doc_topics: DataFrame) -> DataFrame:
+    """``(keyword, topic_id, posts, weight, share)`` over the posts mentioning each keyword.
+
+    ``posts`` counts mentioning posts with a weight for the topic; ``share`` is
+    the topic's part of all topic weight of the keyword's posts.
+    """
+    joined = hits.join(doc_topics, "id")
+    per = joined.groupBy("keyword", "topic_id").agg(F.count(F.lit(1)).cast("long").alias("posts"),
+                                                    F.sum("weight").alias("weight"))
+    kw = Window.partitionBy("keyword")
+    return per.select("keyword", F.col("topic_id").cast("int"), "posts", "weight",
+                      F.try_divide(F.col("weight"), F.sum("weight").over(kw)).alias("share"))

@@ -177,6 +177,46 @@ LEFT JOIN (SELECT d.topic_id, d.weight, p.sentiment FROM doc_topics d JOIN predi
 GROUP BY t.topic_id, g.sentiment"""
 
 
+DAYS = """days AS (
+  SELECT DISTINCT ON (id) id,
+         CAST(try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') AS DATE) AS day
+  FROM archived_posts
+)"""
+TOPIC_SENTIMENT_TREND = _with(CORPUS, CLEAN, TOKENS, VOCAB, LABELLED, FEATURES, NB_MODEL, PREDICT, FIXED_TOPICS,
+                              DAYS) + """, per_day AS (
+  SELECT d.day, COUNT(*) AS posts FROM corpus c JOIN days d ON d.id = c.id GROUP BY d.day
+), cell AS (
+  SELECT dy.day, dt.topic_id, p.sentiment, SUM(dt.weight) AS w
+  FROM doc_topics dt JOIN predicted p ON p.id = dt.id JOIN days dy ON dy.id = dt.id
+  GROUP BY dy.day, dt.topic_id, p.sentiment
+)
+SELECT g.day, t.topic_id,
+  COALESCE(SUM(c.w) FILTER (WHERE c.sentiment = 'positive'), 0) AS w_positive,
+  COALESCE(SUM(c.w) FILTER (WHERE c.sentiment = 'neutral'), 0) AS w_neutral,
+  COALESCE(SUM(c.w) FILTER (WHERE c.sentiment = 'negative'), 0) AS w_negative,
+  COALESCE(SUM(c.w) FILTER (WHERE c.sentiment = 'irrelevant'), 0) AS w_irrelevant,
+  COALESCE(SUM(c.w) FILTER (WHERE c.sentiment IN ('positive', 'neutral', 'negative', 'irrelevant')), 0) AS total,
+  COALESCE(SUM(c.w) FILTER (WHERE c.sentiment IN ('positive', 'neutral', 'negative', 'irrelevant')), 0)
+    / ANY_VALUE(g.posts) AS share
+FROM per_day g CROSS JOIN (SELECT range::INTEGER AS topic_id FROM range(10)) t
+LEFT JOIN cell c ON c.day IS NOT DISTINCT FROM g.day AND c.topic_id = t.topic_id
+GROUP BY g.day, t.topic_id"""
+
+KEYWORD_TOPIC_MAP = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + f""", phrases AS (
+  SELECT keyword, list_distinct(list_filter(list_transform(string_split(keyword, ' '),
+           lambda p: lower(regexp_replace(p, '^[{WS}]+|[{WS}]+$', '', 'g'))), lambda p: p <> '')) AS words
+  FROM (SELECT DISTINCT keyword FROM sentiment_labels)
+), post_words AS (
+  SELECT id, list_distinct(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+')) AS words FROM corpus
+), hits AS (
+  SELECT DISTINCT p.keyword, w.id FROM phrases p JOIN post_words w
+    ON len(p.words) > 0 AND list_has_all(w.words, p.words)
+), per AS (
+  SELECT h.keyword, d.topic_id, COUNT(*)::BIGINT AS posts, SUM(d.weight) AS weight
+  FROM hits h JOIN doc_topics d ON d.id = h.id GROUP BY h.keyword, d.topic_id
+)
+SELECT keyword, topic_id, posts, weight, weight / SUM(weight) OVER (PARTITION BY keyword) AS share FROM per"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -202,4 +242,6 @@ def oracle_queries() -> dict[str, str]:
         "top_terms": TOP_TERMS,
         "topic_prevalence": TOPIC_PREVALENCE,
         "sentiment_by_topic": SENTIMENT_BY_TOPIC,
+        "topic_sentiment_trend": TOPIC_SENTIMENT_TREND,
+        "keyword_topic_map": KEYWORD_TOPIC_MAP,
     }

@@ -101,3 +101,28 @@ def topic_opinion(spark: SparkSession, base_dir: str) -> DataFrame:
 def scale_topic_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic metrics rescaled for display: node size, hue and saturation."""
     return R.scale_topic_metrics(topic_opinion(spark, base_dir))
+
+
+def topic_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of posting and topic: sentiment weights and the topic's share of that day's posts."""
+    from moodmap.sources.feed import created_at_timestamp
+    m = models(spark, base_dir)
+    docs = corpus_docs(spark, base_dir)
+    rows, _ = _analyzed_topics(spark, base_dir)
+    t = tables(spark, base_dir)
+    days = (t.archived_posts.select("id", F.to_date(created_at_timestamp(F.col("created_at"))).alias("day"))
+            .dropDuplicates(["id"]))
+    dated = rows.join(days, "id")
+    per_day = docs.select("id").join(days, "id").groupBy("day").agg(F.count(F.lit(1)).alias("posts"))
+    return R.topic_sentiment_trend(dated, per_day, m.k)
+
+
+def keyword_topic_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tracked keyword: how the topic weight of the posts mentioning it divides over topics."""
+    from moodmap.operators import subscriptions as S
+    t = tables(spark, base_dir)
+    docs = corpus_docs(spark, base_dir)
+    phrases = t.sentiment_labels.select(F.col("keyword").alias("key"), F.col("keyword").alias("phrase")).distinct()
+    hits = S.phrase_matches(docs.select("id", "text"), phrases, "key")
+    doc_topics = infer_topics(spark, base_dir)
+    return R.keyword_topic_map(hits.withColumnRenamed("key", "keyword"), doc_topics)
