@@ -16,10 +16,12 @@ MAX_WORD_LIST = 100_000
 def distinct_posts(archived: DataFrame) -> DataFrame:
     """One row per post id; stored copies of a post are identical.
 
-    The deduplication hash-partitions the posts by ``id``; later per-post
-    aggregations reuse that partitioning instead of shuffling again.
+    Because copies are whole-row duplicates, a hash ``distinct`` after
+    partitioning by ``id`` removes them without the sort that keeping the first
+    row per id would need. The result stays hash-partitioned by ``id``; later
+    per-post aggregations reuse that partitioning instead of shuffling again.
     """
-    return archived.dropDuplicates(["id"])
+    return archived.repartition("id").distinct()
 
 
 def filter_language(posts: DataFrame, langs: list[str] | None = None,
@@ -39,9 +41,16 @@ def filter_language(posts: DataFrame, langs: list[str] | None = None,
     return posts.filter(cond)
 
 
-def english_corpus(archived: DataFrame) -> DataFrame:
-    """English posts with text, one row per id: the corpus every model reads."""
-    return distinct_posts(filter_language(archived, ["en"], "present"))
+CORPUS_COLUMNS = ("id", "text", "user_name")
+
+
+def english_corpus(archived: DataFrame, columns: tuple | list = CORPUS_COLUMNS) -> DataFrame:
+    """English posts with text, one row per id: the corpus every model reads.
+
+    Only ``columns`` are kept; projecting before deduplication lets the scan
+    read just those columns (copies agree on every column).
+    """
+    return distinct_posts(filter_language(archived, ["en"], "present").select(*columns))
 
 
 def with_clean_text(df: DataFrame, text_col: str = "text", out: str = "clean") -> DataFrame:

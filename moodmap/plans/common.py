@@ -7,11 +7,11 @@ that runs several jobs fits them once; the memo holds checkpointed tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmap.operators import analysis
 from moodmap.operators.analysis import Models
-from moodmap.session import checkpointed
 from moodmap.sources.tables import Tables
 
 _MODELS: dict = {}
@@ -27,14 +27,17 @@ _DOCS: dict = {}
 def corpus_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """English corpus, one row per id, with ``tokens`` and ``topic_tokens``.
 
-    Tokenized once per application and kept as a checkpointed table (still
-    partitioned by ``id``), since most jobs start from it.
+    Tokenized once per application and persisted, since most jobs start from
+    it. Persisting (rather than checkpointing) keeps its hash partitioning by
+    ``id``, so per-post regroupings downstream need no shuffle; lost blocks are
+    recomputed from the short, deterministic lineage.
     """
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _DOCS:
         t = tables(spark, base_dir)
         docs, _ = analysis.prepared_corpus(t.archived_posts, t.lexicon)
-        _DOCS[key] = checkpointed(docs.select("id", "text", "user_name", "tokens", "topic_tokens"))
+        _DOCS[key] = docs.select("id", "text", "user_name", "tokens", "topic_tokens").persist(
+            StorageLevel.MEMORY_AND_DISK)
     return _DOCS[key]
 
 
@@ -48,5 +51,7 @@ def models(spark: SparkSession, base_dir: str) -> Models:
 
 
 def clear_models() -> None:
+    for docs in _DOCS.values():
+        docs.unpersist()
     _MODELS.clear()
     _DOCS.clear()

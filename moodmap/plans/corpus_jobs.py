@@ -84,8 +84,8 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw words over all stored texts, every language, case kept."""
-    posts = C.distinct_posts(tables(spark, base_dir).archived_posts).filter(F.col("text").isNotNull())
-    return V.raw_word_counts(posts)
+    stored = tables(spark, base_dir).archived_posts.filter(F.col("text").isNotNull())
+    return V.raw_word_counts(C.distinct_posts(stored.select("id", "text")))
 
 
 def corpus_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +153,8 @@ def keyword_label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each English post's text as a JSON string literal; writes one line per post."""
-    posts = C.distinct_posts(C.filter_language(tables(spark, base_dir).archived_posts, ["en"], "nonempty"))
+    stored = C.filter_language(tables(spark, base_dir).archived_posts, ["en"], "nonempty")
+    posts = C.distinct_posts(stored.select("id", "text"))
     lines = files.text_lines(posts)
     files.write_text_lines(lines, os.path.join(output_dir(spark, "text_lines"), "lines"))
     return lines
@@ -189,7 +190,7 @@ def corpus_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_posts(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of post ids."""
-    posts = C.distinct_posts(tables(spark, base_dir).archived_posts).select("id")
+    posts = C.distinct_posts(tables(spark, base_dir).archived_posts.select("id"))
     return E.sample_fraction(posts, fraction, seed)
 
 
