@@ -39,10 +39,20 @@ def prepared_corpus(archived: DataFrame, lexicon: DataFrame) -> tuple[DataFrame,
     return docs, stops
 
 
-def labelled_features(labels: DataFrame, archived: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Hydrated labelled rows with their presence features (``term_ids``)."""
-    rows = corpus.hydrate_labels(labels, archived)
-    texts = corpus.with_tokens(rows.select("id", "text").dropDuplicates(["id"]))
+def labelled_features(labels: DataFrame, archived: DataFrame, vocab: DataFrame,
+                      docs: DataFrame | None = None) -> DataFrame:
+    """Hydrated labelled rows with their presence features (``term_ids``).
+
+    With ``docs`` (the tokenized English corpus) the labelled ids reuse its
+    tokens instead of reading and tokenizing the archive again.
+    """
+    if docs is None:
+        rows = corpus.hydrate_labels(labels, archived)
+        texts = corpus.with_tokens(rows.select("id", "text").dropDuplicates(["id"]))
+    else:
+        distinct_labels = labels.select(F.col("post_id").alias("id"), "keyword", "sentiment").distinct()
+        rows = distinct_labels.join(docs.select("id", "text"), "id").select("keyword", "sentiment", "id", "text")
+        texts = docs.join(distinct_labels.select("id").distinct(), "id").select("id", "tokens")
     feats = vocabulary.presence_features(texts, vocab)
     return rows.join(feats, "id")
 
@@ -53,7 +63,7 @@ def fit_models(archived: DataFrame, labels: DataFrame, lexicon: DataFrame, k: in
     prepared, stops = prepared_corpus(archived, lexicon)
     docs = prepared if docs is None else docs
     vocab = checkpointed(vocabulary.build_vocabulary(docs))
-    train = labelled_features(labels, archived, vocab).persist()
+    train = labelled_features(labels, archived, vocab, docs).persist()
     classifier = checkpointed(bayes.fit_multinomial_nb(train, vocab))
     train.unpersist()
     model = checkpointed(topics.fixed_topic_model(vocab, k=k))

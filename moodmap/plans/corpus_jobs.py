@@ -116,7 +116,7 @@ def to_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 def hydrate_labelled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled ids joined to their English posts; writes the CSV and the missing ids."""
     t = tables(spark, base_dir)
-    rows = C.hydrate_labels(t.sentiment_labels, t.archived_posts)
+    rows = labelled_rows(spark, base_dir)
     out = output_dir(spark, "labelled_corpus")
     files.write_corpus_csv(rows, os.path.join(out, "corpus_csv"))
     C.missing_label_ids(t.sentiment_labels, t.archived_posts).write.parquet(os.path.join(out, "missing_ids"))
@@ -124,8 +124,9 @@ def hydrate_labelled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled corpus, hydrated from the shared English corpus."""
     t = tables(spark, base_dir)
-    return C.hydrate_labels(t.sentiment_labels, t.archived_posts)
+    return C.hydrate_labels(t.sentiment_labels, t.archived_posts, corpus_docs(spark, base_dir))
 
 
 def attach_hosted_scores(spark: SparkSession, base_dir: str) -> DataFrame:

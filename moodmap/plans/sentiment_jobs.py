@@ -31,7 +31,8 @@ def fit_multinomial_nb(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
-    return analysis.labelled_features(t.sentiment_labels, t.archived_posts, models(spark, base_dir).vocab)
+    return analysis.labelled_features(t.sentiment_labels, t.archived_posts, models(spark, base_dir).vocab,
+                                      corpus_docs(spark, base_dir))
 
 
 def fit_bernoulli_nb(spark: SparkSession, base_dir: str) -> DataFrame:
