@@ -1,13 +1,11 @@
 """Evaluating sentiment methods against gold labels.
 
-Metrics come from the confusion counts ``groupBy(gold, pred)``, a table no
-larger than labels squared, so margins and ratios are cheap.
+Per-label counts (gold, predicted, both) come from one aggregation pass over
+the evaluated rows; ratios are then taken on those few numbers.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,16 +26,12 @@ def split_train_test(rows: DataFrame, key: list[str], fraction: float = 0.9, see
     split does not depend on row order or partitioning.
     """
     n = rows.count()
-    n_train = int(math.floor(fraction * n + 1e-9))
+    n_train = int(fraction * n)
     ranked = ordered_index(rows.withColumn("_h", seeded_hash(seed, *key)),
                            [F.col("_h")] + [F.col(k) for k in key], "_r")
     return ranked.withColumn("part", F.when(F.col("_r") <= n_train, "train").otherwise("test")).drop("_h", "_r")
 
 
-def confusion(df: DataFrame, gold: str = "gold", pred: str = "pred") -> DataFrame:
-    return df.groupBy(F.col(gold).alias("gold"), F.col(pred).alias("pred")).agg(F.count(F.lit(1)).alias("c"))
-
-
 def accuracy(df: DataFrame, gold: str = "gold", pred: str = "pred") -> DataFrame:
     """``(n, correct, accuracy)``; accuracy is NULL when there are no rows."""
     ok = F.coalesce(F.col(gold) == F.col(pred), F.lit(False))
@@ -45,17 +39,24 @@ def accuracy(df: DataFrame, gold: str = "gold", pred: str = "pred") -> DataFrame
         .select("n", "correct", F.try_divide(F.col("correct").cast("double"), F.col("n")).alias("accuracy"))
 
 
+def _label_counts(df: DataFrame, labels: list[str], gold: str, pred: str) -> DataFrame:
+    """One pass: per label, rows with that gold label, that prediction, and both; plus ``n``."""
+    g, p = F.col(gold), F.col(pred)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, l in enumerate(labels):
+        aggs += [F.count_if(g == l).alias(f"s{i}"), F.count_if(p == l).alias(f"p{i}"),
+                 F.count_if((g == l) & (p == l)).alias(f"c{i}")]
+    wide = df.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(l).alias("sentiment"), F.col(f"s{i}").alias("support"),
+                              F.col(f"p{i}").alias("predicted"), F.col(f"c{i}").alias("correct"))
+                     for i, l in enumerate(labels)])
+    return wide.select("n", F.explode(rows).alias("x")).select("n", "x.*")
+
+
 def class_metrics(df: DataFrame, labels: list[str], gold: str = "gold", pred: str = "pred") -> DataFrame:
     """Per label: support, predicted, correct, precision, recall and F1 (NULL when undefined)."""
-    cm = confusion(df, gold, pred)
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(l,) for l in labels], "sentiment string")
-    sup = cm.groupBy(F.col("gold").alias("sentiment")).agg(F.sum("c").alias("support"))
-    prd = cm.groupBy(F.col("pred").alias("sentiment")).agg(F.sum("c").alias("predicted"))
-    cor = cm.filter(F.col("gold") == F.col("pred")).select(F.col("gold").alias("sentiment"), F.col("c").alias("correct"))
-    out = (grid.join(sup, "sentiment", "left").join(prd, "sentiment", "left").join(cor, "sentiment", "left")
-           .select("sentiment", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                  for c in ("support", "predicted", "correct")]))
+    out = _label_counts(df, labels, gold, pred).select(
+        "sentiment", *[F.col(c).cast("long").alias(c) for c in ("support", "predicted", "correct")])
     precision = F.try_divide(F.col("correct").cast("double"), F.nullif(F.col("predicted"), F.lit(0)))
     recall = F.try_divide(F.col("correct").cast("double"), F.nullif(F.col("support"), F.lit(0)))
     out = out.select("*", precision.alias("precision"), recall.alias("recall"))
@@ -66,21 +67,12 @@ def class_metrics(df: DataFrame, labels: list[str], gold: str = "gold", pred: st
 
 def gold_vs_predicted(df: DataFrame, labels: list[str], gold: str = "gold", pred: str = "pred") -> DataFrame:
     """Gold and predicted counts and shares side by side."""
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(l,) for l in labels], "sentiment string")
-    counts = (df.select(F.explode(F.array(F.struct(F.lit("g").alias("side"), F.col(gold).alias("l")),
-                                          F.struct(F.lit("p").alias("side"), F.col(pred).alias("l")))).alias("x"))
-              .groupBy("x.side", "x.l").agg(F.count(F.lit(1)).alias("c")))
-    n = df.count()
-    g = counts.filter(F.col("side") == "g").select(F.col("l").alias("sentiment"), F.col("c").alias("gold_n"))
-    p = counts.filter(F.col("side") == "p").select(F.col("l").alias("sentiment"), F.col("c").alias("pred_n"))
-    out = grid.join(g, "sentiment", "left").join(p, "sentiment", "left")
-    gn = F.coalesce("gold_n", F.lit(0)).cast("long")
-    pn = F.coalesce("pred_n", F.lit(0)).cast("long")
-    return out.select("sentiment", gn.alias("gold_n"),
-                      F.try_divide(gn.cast("double"), F.nullif(F.lit(n), F.lit(0))).alias("gold_share"),
-                      pn.alias("pred_n"),
-                      F.try_divide(pn.cast("double"), F.nullif(F.lit(n), F.lit(0))).alias("pred_share"))
+    c = _label_counts(df, labels, gold, pred)
+    n = F.nullif(F.col("n"), F.lit(0))
+    return c.select("sentiment", F.col("support").cast("long").alias("gold_n"),
+                    F.try_divide(F.col("support").cast("double"), n).alias("gold_share"),
+                    F.col("predicted").cast("long").alias("pred_n"),
+                    F.try_divide(F.col("predicted").cast("double"), n).alias("pred_share"))
 
 
 def constant_baseline(df: DataFrame, label: str = "neutral", gold: str = "gold") -> DataFrame:
