@@ -217,6 +217,186 @@ KEYWORD_TOPIC_MAP = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + f""", ph
 )
 SELECT keyword, topic_id, posts, weight, weight / SUM(weight) OVER (PARTITION BY keyword) AS share FROM per"""
 
+SCORED = """scored AS (
+  SELECT l.text, l.sentiment, l.id, b.score, b.magnitude, l.keyword FROM labelled l LEFT JOIN (
+    SELECT post_id, arg_max(score, scored_at) AS score, arg_max(magnitude, scored_at) AS magnitude
+    FROM hosted_scores WHERE score IS NOT NULL GROUP BY post_id) b ON b.post_id = l.id
+)"""
+LABEL_BY_SIGN = _with(CORPUS, LABELLED, SCORED) + """SELECT id, keyword, sentiment, score, magnitude,
+  CASE WHEN score IS NULL THEN NULL WHEN score < 0 THEN 'negative' ELSE 'positive' END AS label_sign,
+  CASE WHEN score IS NULL OR magnitude IS NULL THEN NULL WHEN magnitude < 0.9 THEN 'neutral'
+       WHEN score < 0 THEN 'negative' ELSE 'positive' END AS label_gated
+FROM scored"""
+FILTER_LABELLED = _with(CORPUS, LABELLED, SCORED) + """SELECT * FROM scored
+WHERE sentiment IN ('positive', 'negative', 'neutral') AND score IS NOT NULL AND magnitude IS NOT NULL"""
+SCORE_PROFILE = _with(CORPUS, LABELLED, SCORED) + """SELECT sentiment, COUNT(*)::BIGINT AS n,
+  MIN(score) AS min_score, AVG(score) AS avg_score, MAX(score) AS max_score,
+  MIN(magnitude) AS min_magnitude, AVG(magnitude) AS avg_magnitude, MAX(magnitude) AS max_magnitude
+FROM scored WHERE score IS NOT NULL AND magnitude IS NOT NULL GROUP BY sentiment"""
+
+POSTS = """posts AS (SELECT DISTINCT ON (id) * FROM archived_posts)"""
+FILTER_FOLLOW = _with(POSTS) + """, u AS (SELECT DISTINCT unnest(follow) AS a FROM subscriptions)
+SELECT id, user_id, CASE WHEN user_id IN (SELECT a FROM u) THEN 'author'
+                         WHEN in_reply_to_user_id IN (SELECT a FROM u) THEN 'reply' ELSE 'repost' END AS matched_by
+FROM posts WHERE user_id IN (SELECT a FROM u) OR in_reply_to_user_id IN (SELECT a FROM u)
+   OR retweeted_user_id IN (SELECT a FROM u)"""
+FILTER_TRACK = _with(POSTS) + f""", phrases AS (
+  SELECT list_distinct(list_filter(list_transform(string_split(keyword, ' '),
+           lambda p: lower(regexp_replace(p, '^[{WS}]+|[{WS}]+$', '', 'g'))), lambda p: p <> '')) AS words
+  FROM (SELECT DISTINCT keyword FROM sentiment_labels)
+), post_words AS (
+  SELECT id, list_distinct(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+')) AS words
+  FROM posts WHERE text IS NOT NULL
+)
+SELECT DISTINCT w.id FROM post_words w JOIN phrases p ON len(p.words) > 0 AND list_has_all(w.words, p.words)"""
+FILTER_LOCATIONS = _with(POSTS) + """, boxes AS (
+  SELECT DISTINCT l[4 * i + 1] AS west, l[4 * i + 2] AS south, l[4 * i + 3] AS east, l[4 * i + 4] AS north
+  FROM (SELECT locations AS l, unnest(range(len(locations) // 4)) AS i FROM subscriptions
+        WHERE locations IS NOT NULL AND len(locations) >= 4)
+)
+SELECT p.id, p.lon, p.lat, COUNT(*)::BIGINT AS boxes FROM posts p JOIN boxes b
+  ON p.lon >= b.west AND p.lon <= b.east AND p.lat >= b.south AND p.lat <= b.north
+WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL GROUP BY p.id, p.lon, p.lat"""
+TIMELINE = """edges AS (SELECT DISTINCT user_id, followed_id FROM follows
+), owners AS (SELECT DISTINCT unnest(follow) AS owner FROM subscriptions WHERE stream_type = 'site'
+), circle AS (
+  SELECT owner, owner AS account FROM owners WHERE owner IS NOT NULL
+  UNION SELECT o.owner, e.followed_id FROM owners o JOIN edges e ON e.user_id = o.owner
+), timeline AS (
+  SELECT c.owner AS owner_id, p.id, p.user_id AS author_id, p.in_reply_to_user_id
+  FROM circle c JOIN posts p ON p.user_id = c.account
+)"""
+FILTER_TIMELINE = _with(POSTS, TIMELINE) + "SELECT owner_id, id, author_id FROM timeline"
+FILTER_REPLIES = _with(POSTS, TIMELINE) + """SELECT t.owner_id, t.id, t.author_id, t.in_reply_to_user_id
+FROM timeline t WHERE t.in_reply_to_user_id IS NULL OR (
+  EXISTS (SELECT 1 FROM circle c WHERE c.owner = t.owner_id AND c.account = t.author_id) AND
+  EXISTS (SELECT 1 FROM circle c WHERE c.owner = t.owner_id AND c.account = t.in_reply_to_user_id))"""
+
+BOUNDED = """bounded AS (
+  SELECT (row_number() OVER (ORDER BY cf DESC, term) - 1)::INTEGER AS term_id, term, cf, df FROM (
+    SELECT term, cf, df FROM (
+      SELECT term, SUM(c)::BIGINT AS cf, COUNT(*)::BIGINT AS df FROM (
+        SELECT id, term, COUNT(*) AS c FROM (SELECT id, unnest(topic_tokens) AS term FROM topic) GROUP BY id, term
+      ) GROUP BY term
+    ) WHERE df >= 2 AND df <= 0.95 * (SELECT COUNT(*) FROM corpus)
+    ORDER BY cf DESC, term LIMIT 1000)
+)"""
+BOUNDED_VOCABULARY = _with(CORPUS, CLEAN, TOKENS, BOUNDED) + "SELECT term_id, term, cf, df FROM bounded"
+TFIDF_FEATURES = _with(CORPUS, CLEAN, TOKENS, BOUNDED) + """, raw AS (
+  SELECT p.id, b.term_id,
+         COUNT(*) * (ln((1.0 + (SELECT COUNT(*) FROM corpus)) / (1.0 + ANY_VALUE(b.df))) + 1) AS raw
+  FROM (SELECT id, unnest(topic_tokens) AS term FROM topic) p JOIN bounded b ON b.term = p.term
+  GROUP BY p.id, b.term_id
+)
+SELECT id, term_id, raw / sqrt(SUM(raw * raw) OVER (PARTITION BY id)) AS weight FROM raw"""
+PRUNE_TOKENS = _with(CORPUS, CLEAN, TOKENS, VOCAB) + """, v AS (SELECT list(term) AS terms FROM vocab)
+SELECT t.id, list_filter(t.topic_tokens, lambda x: list_contains(v.terms, x)) AS tokens FROM topic t, v"""
+CORPUS_SUMMARY = _with(CORPUS, CLEAN, TOKENS, VOCAB, BOUNDED) + """, tc AS (
+  SELECT p.id, v.term_id FROM (SELECT id, unnest(topic_tokens) AS term FROM topic) p
+  JOIN vocab v ON v.term = p.term GROUP BY p.id, v.term_id
+)
+SELECT (SELECT COUNT(*) FROM corpus)::BIGINT AS docs,
+  ((SELECT COUNT(*) FROM corpus) - (SELECT COUNT(DISTINCT id) FROM tc))::BIGINT AS empty_docs,
+  (SELECT SUM(len(topic_tokens)) FROM topic)::BIGINT AS tokens,
+  (SELECT COUNT(DISTINCT term) FROM (SELECT unnest(topic_tokens) AS term FROM topic))::BIGINT AS distinct_terms,
+  (SELECT COUNT(*) FROM vocab)::BIGINT AS vocabulary,
+  (SELECT COUNT(*) FROM bounded)::BIGINT AS bounded_vocabulary,
+  (SELECT COUNT(*) FROM tc)::BIGINT AS nonzeros"""
+MARK_NEGATION = _with(CORPUS, CLEAN, TOKENS) + """, neg AS (SELECT list(term) AS n FROM lexicon WHERE kind = 'negator'
+), firsts AS (
+  SELECT t.id, t.tokens, list_min(list_filter(list_transform(t.tokens,
+           lambda x, i: CASE WHEN list_contains(neg.n, x) OR contains(x, 'n''t') THEN i END),
+           lambda i: i IS NOT NULL)) AS f
+  FROM tokenized t, neg
+)
+SELECT id, list_transform(tokens, lambda x, i: CASE WHEN f IS NOT NULL AND i > f THEN x || '_NEG' ELSE x END) AS tokens
+FROM firsts"""
+
+REPORT = """report AS (
+  SELECT b.topic_id, array_to_string(list(t.term ORDER BY t.rank), ', ') AS terms,
+         ANY_VALUE(b.w_positive) AS w_positive, ANY_VALUE(b.w_neutral) AS w_neutral,
+         ANY_VALUE(b.w_negative) AS w_negative, ANY_VALUE(b.w_irrelevant) AS w_irrelevant
+  FROM (
+    SELECT g.topic_id,
+      COALESCE(SUM(d.weight) FILTER (WHERE p.sentiment = 'positive'), 0) AS w_positive,
+      COALESCE(SUM(d.weight) FILTER (WHERE p.sentiment = 'neutral'), 0) AS w_neutral,
+      COALESCE(SUM(d.weight) FILTER (WHERE p.sentiment = 'negative'), 0) AS w_negative,
+      COALESCE(SUM(d.weight) FILTER (WHERE p.sentiment = 'irrelevant'), 0) AS w_irrelevant
+    FROM (SELECT range::INTEGER AS topic_id FROM range(10)) g
+    LEFT JOIN doc_topics d ON d.topic_id = g.topic_id LEFT JOIN predicted p ON p.id = d.id
+    GROUP BY g.topic_id) b JOIN top t ON t.topic_id = b.topic_id
+  GROUP BY b.topic_id
+), report_full AS (
+  SELECT *, w_positive + w_neutral + w_negative + w_irrelevant AS total FROM report
+)"""
+ANALYSIS = (CORPUS, CLEAN, TOKENS, VOCAB, LABELLED, FEATURES, NB_MODEL, PREDICT, FIXED_TOPICS, REPORT)
+SENTIMENT_TOPIC_REPORT = _with(*ANALYSIS) + """SELECT topic_id, terms, w_positive, w_neutral, w_negative,
+  w_irrelevant, total,
+  CASE WHEN total = 0 THEN NULL ELSE 100 * w_positive / total END AS pct_positive,
+  CASE WHEN total = 0 THEN NULL ELSE 100 * w_neutral / total END AS pct_neutral,
+  CASE WHEN total = 0 THEN NULL ELSE 100 * w_negative / total END AS pct_negative,
+  CASE WHEN total = 0 THEN NULL ELSE 100 * w_irrelevant / total END AS pct_irrelevant,
+  100 * total / (SELECT COUNT(*) FROM corpus) AS pct_posts
+FROM report_full"""
+TOPIC_OPINION = _with(*ANALYSIS) + """SELECT topic_id, total / (SELECT COUNT(*) FROM corpus) AS prevalence,
+  CASE WHEN w_positive + w_negative = 0 THEN NULL ELSE w_positive / (w_positive + w_negative) END AS polarity,
+  CASE WHEN w_positive + w_negative + w_neutral = 0 THEN NULL
+       ELSE (w_positive + w_negative) / (w_positive + w_negative + w_neutral) END AS subjectivity
+FROM report_full"""
+LABEL_TOPICS = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + """, labels AS (
+  SELECT topic_id, list(term ORDER BY rank) AS terms FROM top GROUP BY topic_id
+)
+SELECT d.id, d.topic_id, d.weight, l.terms, array_to_string(l.terms, ', ') AS label
+FROM doc_topics d JOIN labels l ON l.topic_id = d.topic_id"""
+TOPIC_OVERLAP = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + """SELECT a.range::INTEGER AS topic_a,
+  b.range::INTEGER AS topic_b,
+  (SELECT COUNT(*) FROM top x JOIN top y ON x.term = y.term WHERE x.topic_id = a.range AND y.topic_id = b.range)::BIGINT
+    AS shared
+FROM range(10) a, range(10) b WHERE a.range < b.range"""
+TOPIC_DISTANCES = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + """SELECT a.topic_id AS topic_a, b.topic_id AS topic_b,
+  SUM(0.5 * (CASE WHEN a.weight > 0 THEN a.weight * ln(a.weight / ((a.weight + b.weight) / 2)) ELSE 0 END
+           + CASE WHEN b.weight > 0 THEN b.weight * ln(b.weight / ((a.weight + b.weight) / 2)) ELSE 0 END)) AS jsd
+FROM phi a JOIN phi b ON a.term_id = b.term_id AND a.topic_id < b.topic_id
+GROUP BY a.topic_id, b.topic_id"""
+TERM_RELEVANCE = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + """, pw AS (
+  SELECT term_id, cf / SUM(cf) OVER () AS p FROM vocab WHERE term_id < 1000
+), rel AS (
+  SELECT f.topic_id, f.term, 0.5 * ln(f.weight) + 0.5 * ln(f.weight / pw.p) AS relevance
+  FROM phi f JOIN pw ON pw.term_id = f.term_id
+)
+SELECT topic_id, term, relevance,
+  (row_number() OVER (PARTITION BY topic_id ORDER BY relevance DESC, term))::INTEGER AS rank FROM rel"""
+KEYWORD_SENTIMENT_SHARE = _with(CORPUS, CLEAN, TOKENS, VOCAB, LABELLED, FEATURES, NB_MODEL, PREDICT) + f""", phrases AS (
+  SELECT keyword, list_distinct(list_filter(list_transform(string_split(keyword, ' '),
+           lambda p: lower(regexp_replace(p, '^[{WS}]+|[{WS}]+$', '', 'g'))), lambda p: p <> '')) AS words
+  FROM (SELECT DISTINCT keyword FROM sentiment_labels)
+), post_words AS (
+  SELECT id, list_distinct(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]+')) AS words FROM corpus
+), hits AS (
+  SELECT DISTINCT p.keyword, w.id FROM phrases p JOIN post_words w
+    ON len(p.words) > 0 AND list_has_all(w.words, p.words)
+)
+SELECT k.keyword, g.sentiment, COUNT(pr.id)::BIGINT AS n,
+  CASE WHEN ANY_VALUE(k.m) = 0 THEN NULL ELSE COUNT(pr.id) / ANY_VALUE(k.m) END AS share
+FROM (SELECT p.keyword, COUNT(h.id) AS m FROM phrases p LEFT JOIN hits h ON h.keyword = p.keyword
+      GROUP BY p.keyword) k
+CROSS JOIN (VALUES ('positive'), ('negative'), ('neutral'), ('irrelevant')) g(sentiment)
+LEFT JOIN hits h ON h.keyword = k.keyword
+LEFT JOIN predicted pr ON pr.id = h.id AND pr.sentiment = g.sentiment
+GROUP BY k.keyword, g.sentiment"""
+DISTRIBUTION_DRIFT = _with(CORPUS, CLEAN, TOKENS, VOCAB, LABELLED, FEATURES, NB_MODEL, PREDICT) + """, b AS (
+  SELECT sentiment, COUNT(*) / (SELECT COUNT(*) FROM labelled) AS s FROM labelled GROUP BY sentiment
+), c AS (
+  SELECT sentiment, COUNT(*) / (SELECT COUNT(*) FROM predicted) AS s FROM predicted GROUP BY sentiment
+)
+SELECT g.sentiment,
+  CASE WHEN (SELECT COUNT(*) FROM labelled) = 0 THEN NULL ELSE COALESCE(b.s, 0) END AS baseline_share,
+  CASE WHEN (SELECT COUNT(*) FROM predicted) = 0 THEN NULL ELSE COALESCE(c.s, 0) END AS current_share,
+  (CASE WHEN (SELECT COUNT(*) FROM predicted) = 0 THEN NULL ELSE COALESCE(c.s, 0) END)
+   - (CASE WHEN (SELECT COUNT(*) FROM labelled) = 0 THEN NULL ELSE COALESCE(b.s, 0) END) AS change
+FROM (VALUES ('positive'), ('negative'), ('neutral'), ('irrelevant')) g(sentiment)
+LEFT JOIN b ON b.sentiment = g.sentiment LEFT JOIN c ON c.sentiment = g.sentiment"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -244,4 +424,25 @@ def oracle_queries() -> dict[str, str]:
         "sentiment_by_topic": SENTIMENT_BY_TOPIC,
         "topic_sentiment_trend": TOPIC_SENTIMENT_TREND,
         "keyword_topic_map": KEYWORD_TOPIC_MAP,
+        "label_by_sign": LABEL_BY_SIGN,
+        "filter_labelled": FILTER_LABELLED,
+        "score_profile": SCORE_PROFILE,
+        "filter_follow": FILTER_FOLLOW,
+        "filter_track": FILTER_TRACK,
+        "filter_locations": FILTER_LOCATIONS,
+        "filter_timeline": FILTER_TIMELINE,
+        "filter_replies": FILTER_REPLIES,
+        "bounded_vocabulary": BOUNDED_VOCABULARY,
+        "tfidf_features": TFIDF_FEATURES,
+        "prune_tokens": PRUNE_TOKENS,
+        "corpus_summary": CORPUS_SUMMARY,
+        "mark_negation": MARK_NEGATION,
+        "sentiment_topic_report": SENTIMENT_TOPIC_REPORT,
+        "topic_opinion": TOPIC_OPINION,
+        "label_topics": LABEL_TOPICS,
+        "topic_overlap": TOPIC_OVERLAP,
+        "topic_distances": TOPIC_DISTANCES,
+        "term_relevance": TERM_RELEVANCE,
+        "keyword_sentiment_share": KEYWORD_SENTIMENT_SHARE,
+        "distribution_drift": DISTRIBUTION_DRIFT,
     }
