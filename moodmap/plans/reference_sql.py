@@ -397,6 +397,46 @@ SELECT g.sentiment,
 FROM (VALUES ('positive'), ('negative'), ('neutral'), ('irrelevant')) g(sentiment)
 LEFT JOIN b ON b.sentiment = g.sentiment LEFT JOIN c ON c.sentiment = g.sentiment"""
 
+FILTER_LANGUAGE = "SELECT * FROM archived_posts WHERE lang = 'en' AND text IS NOT NULL"
+BERNOULLI = """b_model AS (
+  SELECT n.sentiment, v.term_id,
+         ln((n.n + 0.5) / ((SELECT SUM(n) FROM n_c) + 0.5 * (SELECT COUNT(*) FROM n_c))) AS log_prior,
+         ln((COALESCE(d.d, 0) + 0.5) / (n.n + 1.0)) AS log_p,
+         ln(1 - (COALESCE(d.d, 0) + 0.5) / (n.n + 1.0)) AS log_absent
+  FROM n_c n CROSS JOIN vocab v LEFT JOIN d ON d.sentiment = n.sentiment AND d.term_id = v.term_id
+)"""
+FIT_BERNOULLI_NB = _with(CORPUS, CLEAN, TOKENS, VOCAB, LABELLED, FEATURES, NB_MODEL, BERNOULLI) + \
+    "SELECT sentiment, term_id, log_prior, log_p, log_absent FROM b_model"
+TOPIC_TERM_GRAPH = _with(CORPUS, CLEAN, TOKENS, VOCAB, FIXED_TOPICS) + \
+    "SELECT topic_id, term, 100 * weight AS weight FROM top"
+SCALE_TOPIC_METRICS = _with(*ANALYSIS) + """, op AS (
+  SELECT topic_id, total / (SELECT COUNT(*) FROM corpus) AS prevalence,
+    CASE WHEN w_positive + w_negative = 0 THEN NULL ELSE w_positive / (w_positive + w_negative) END AS polarity,
+    CASE WHEN w_positive + w_negative + w_neutral = 0 THEN NULL
+         ELSE (w_positive + w_negative) / (w_positive + w_negative + w_neutral) END AS subjectivity
+  FROM report_full
+), mm AS (
+  SELECT MAX(prevalence) AS pmax, MIN(polarity) AS qmin, MAX(polarity) AS qmax,
+         MIN(subjectivity) AS smin, MAX(subjectivity) AS smax FROM op
+)
+SELECT topic_id,
+  CASE WHEN pmax = 0 THEN NULL ELSE prevalence / pmax * 2000 END AS size,
+  CASE WHEN qmax - qmin = 0 THEN NULL ELSE 120 * (polarity - qmin) / (qmax - qmin) END AS hue,
+  CASE WHEN smax - smin = 0 THEN NULL ELSE 0.2 + 0.8 * (subjectivity - smin) / (smax - smin) END AS saturation
+FROM op, mm"""
+ROUTE_MESSAGES = """SELECT topic, partition, "offset",
+  CASE WHEN value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'invalid'
+       WHEN list_contains(json_keys(value), 'delete') THEN 'delete'
+       WHEN list_contains(json_keys(value), 'limit') THEN 'limit'
+       WHEN list_contains(json_keys(value), 'warning') THEN 'warning'
+       WHEN list_contains(json_keys(value), 'disconnect') THEN 'disconnect'
+       WHEN list_contains(json_keys(value), 'event') THEN 'event'
+       WHEN list_contains(json_keys(value), 'direct_message') THEN 'direct_message'
+       WHEN list_contains(json_keys(value), 'friends') THEN 'friends'
+       WHEN list_contains(json_keys(value), 'id') OR list_contains(json_keys(value), 'id_str') THEN 'status'
+       ELSE 'invalid' END AS kind
+FROM feed_messages"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -445,4 +485,9 @@ def oracle_queries() -> dict[str, str]:
         "term_relevance": TERM_RELEVANCE,
         "keyword_sentiment_share": KEYWORD_SENTIMENT_SHARE,
         "distribution_drift": DISTRIBUTION_DRIFT,
+        "filter_language": FILTER_LANGUAGE,
+        "fit_bernoulli_nb": FIT_BERNOULLI_NB,
+        "topic_term_graph": TOPIC_TERM_GRAPH,
+        "scale_topic_metrics": SCALE_TOPIC_METRICS,
+        "route_messages": ROUTE_MESSAGES,
     }

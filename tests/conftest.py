@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -36,6 +37,8 @@ def normalise(value, places: int = 6):
         if math.isnan(value):
             return "NaN"
         return round(value, places) + 0.0
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, dict):
         return tuple(sorted((normalise(k), normalise(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
