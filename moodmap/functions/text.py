@@ -31,7 +31,10 @@ def clean_text(text: Column) -> Column:
     no_links = F.regexp_replace(text, rf"http[^{WHITESPACE}]+", "")
     # A piece is a maximal run of non-separators; drop every piece holding a
     # non-letter, then the remaining letter runs are exactly the kept pieces.
-    bad_piece = rf"[^{CLEAN_SEPARATORS}]*[^\p{{L}}{CLEAN_SEPARATORS}][^{CLEAN_SEPARATORS}]*"
+    # The match may only start where a piece starts (lookbehind) and scans
+    # lazily to the first non-letter, so each piece is read once.
+    sep = CLEAN_SEPARATORS
+    bad_piece = rf"(?<![^{sep}])[^{sep}]*?[^\p{{L}}{sep}][^{sep}]*+"
     letters_only = F.regexp_replace(no_links, bad_piece, "")
     return F.array_join(F.regexp_extract_all(letters_only, F.lit(r"\p{L}+"), 0), " ")
 

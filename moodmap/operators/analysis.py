@@ -30,6 +30,18 @@ class Models:
     stop_words: list
     min_prob: float = 0.01
     window: int = 200
+    _derived: dict | None = None
+
+    def derived(self) -> dict:
+        """Scoring tables derived from the models once: the wide classifier with its
+        priors, the per-term topic posterior and the topic labels (all small)."""
+        if self._derived is None:
+            wide, priors = bayes.scoring_table(self.classifier)
+            self._derived = dict(
+                scoring=(checkpointed(wide), priors),
+                posterior=checkpointed(topics.term_topic_posterior(self.topic_model, self.k)),
+                labels=checkpointed(topics.topic_labels(self.top)))
+        return self._derived
 
 
 def prepared_corpus(archived: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, list]:
@@ -77,16 +89,17 @@ def tokenized(posts: DataFrame, stop_words: list) -> DataFrame:
 
 def post_sentiment(docs: DataFrame, models: Models, key: str = "id") -> DataFrame:
     feats = vocabulary.presence_features(docs, models.vocab, key=key)
-    return bayes.predict_multinomial(feats, models.classifier, key=key)
+    return bayes.predict_multinomial(feats, models.classifier, key=key, scoring=models.derived()["scoring"])
 
 
 def post_topics(docs: DataFrame, models: Models, key: str = "id") -> DataFrame:
-    return topics.infer_topics_fold_in(docs, models.topic_model, models.k, models.min_prob, key=key)
+    return topics.infer_topics_fold_in(docs, models.topic_model, models.k, models.min_prob, key=key,
+                                       posterior=models.derived()["posterior"])
 
 
-def topic_map(doc_topics: DataFrame, top: DataFrame, key: str = "id") -> DataFrame:
+def topic_map(doc_topics: DataFrame, top: DataFrame, key: str = "id", labels: DataFrame | None = None) -> DataFrame:
     """``(key, topics)``: topic id to probability and the topic's top terms."""
-    labels = topics.topic_labels(top)
+    labels = topics.topic_labels(top) if labels is None else labels
     joined = doc_topics.join(F.broadcast(labels.select("topic_id", "terms")), "topic_id", "left")
     entry = F.struct(F.col("topic_id"), F.struct(F.col("weight").alias("probability"), F.col("terms")))
     return (joined.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("topics"))
@@ -101,7 +114,7 @@ def analyze(posts: DataFrame, models: Models, key: str = "id", extra: list[str]
     extra = extra or []
     docs = tokenized(posts.select(key, "text", "user_name", *extra), models.stop_words)
     sentiment = post_sentiment(docs, models, key)
-    tmap = topic_map(post_topics(docs, models, key), models.top, key)
+    tmap = topic_map(post_topics(docs, models, key), models.top, key, models.derived()["labels"])
     return (docs.select(key, "text", "user_name", *extra)
             .join(sentiment, key).join(tmap, key)
             .select(key, *[c for c in extra if c != key], "sentiment", "topics", "text", "user_name"))

@@ -103,16 +103,22 @@ def model_labels(model: DataFrame) -> list[tuple[str, float]]:
     return sorted((r.sentiment, r.p) for r in rows)
 
 
+def scoring_table(model: DataFrame, id_col: str = "term_id") -> tuple[DataFrame, list]:
+    """The multinomial model as one row per term with a ``log_theta`` column per label, and the priors."""
+    labels = model_labels(model)
+    return _wide(model, id_col, "log_theta", [l for l, _ in labels]), labels
+
+
 def predict_multinomial(docs: DataFrame, model: DataFrame, features: str = "term_ids",
-                        id_col: str = "term_id", key: str = "id") -> DataFrame:
+                        id_col: str = "term_id", key: str = "id",
+                        scoring: tuple[DataFrame, list] | None = None) -> DataFrame:
     """``(key, sentiment)``: argmax of ``log_prior + sum log_theta`` over present terms.
 
     A post without known terms scores its prior only, so it gets the majority
-    label (ties alphabetical).
+    label (ties alphabetical). ``scoring`` may pass a precomputed ``scoring_table``.
     """
-    labels = model_labels(model)
+    wide, labels = scoring if scoring is not None else scoring_table(model, id_col)
     names = [l for l, _ in labels]
-    wide = _wide(model, id_col, "log_theta", names)
     exploded = docs.select(key, F.explode_outer(F.array_distinct(features)).alias(id_col))
     joined = exploded.join(wide, id_col, "left")
     sums = joined.groupBy(key).agg(*[F.sum(F.col(f"`{l}`")).alias(f"s_{i}") for i, l in enumerate(names)])

@@ -49,13 +49,15 @@ def term_topic_posterior(model: DataFrame, k: int) -> DataFrame:
 
 
 def infer_topics_fold_in(docs: DataFrame, model: DataFrame, k: int, min_prob: float = 0.01,
-                         tokens: str = "topic_tokens", key: str = "id") -> DataFrame:
+                         tokens: str = "topic_tokens", key: str = "id",
+                         posterior: DataFrame | None = None) -> DataFrame:
     """``(id, topic_id, weight)`` by averaging ``p(topic | term)`` over the post's known tokens.
 
     Repeats count; a post without known tokens gets ``1/k`` per topic; weights
-    under ``min_prob`` are dropped without renormalising.
+    under ``min_prob`` are dropped without renormalising. ``posterior`` may
+    pass a precomputed ``term_topic_posterior``.
     """
-    post = term_topic_posterior(model, k)
+    post = term_topic_posterior(model, k) if posterior is None else posterior
     exploded = docs.select(key, F.explode_outer(tokens).alias("term"))
     joined = exploded.join(post, "term", "left")
     sums = joined.groupBy(key).agg(
