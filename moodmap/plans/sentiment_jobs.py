@@ -209,50 +209,47 @@ def keyword_sentiment_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_sentiment_methods(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Accuracy by method, label subset and vocabulary."""
+    """Accuracy by method, label subset and vocabulary.
+
+    Each combination reduces to one ``(n, correct)`` row, computed as soon as
+    its model is fitted, so a subset's split is kept only while it is used.
+    """
     t = tables(spark, base_dir)
     archive_vocab = models(spark, base_dir).vocab
     negators = C.lexicon_terms(t.lexicon, "negator")
     results = []
+
+    def record(method, n_labels, vocab_name, evaluated):
+        row = E.accuracy(evaluated).first()
+        results.append((method, n_labels, vocab_name, row.n, row.correct, row.accuracy))
+
     for n_labels, labels in SUBSETS.items():
-        split = _split_features(spark, base_dir, labels, seed).withColumn("_row", F.struct(*ROW_KEY))
-        train_docs = split.filter(F.col("part") == "train")
-        corpus_vocab = V.build_vocabulary(train_docs.select("_row", "topic_tokens").withColumnRenamed("_row", "id"))
+        split = _split_features(spark, base_dir, labels, seed).withColumn("_row", F.struct(*ROW_KEY)).persist()
+        train, test = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "test")
+        gold = test.select("_row", F.col("sentiment").alias("gold"))
+        corpus_vocab = V.build_vocabulary(train.select(F.col("_row").alias("id"), "topic_tokens"))
         for vocab_name, vocab in (("corpus", corpus_vocab), ("archive", archive_vocab)):
-            data = _features(split, vocab)
-            train, test = data.filter(F.col("part") == "train"), data.filter(F.col("part") == "test")
-            gold = test.select("_row", F.col("sentiment").alias("gold"))
+            data = _features(split, vocab).persist()
+            d_train, d_test = data.filter(F.col("part") == "train"), data.filter(F.col("part") == "test")
             for method, fit, predict in (("multinomial", bayes.fit_multinomial_nb, bayes.predict_multinomial),
                                          ("bernoulli", bayes.fit_bernoulli_nb, bayes.predict_bernoulli)):
-                model = fit(train, vocab)
-                pred = predict(test, model, key="_row").withColumnRenamed("sentiment", "pred")
-                acc = E.accuracy(gold.join(pred, "_row", "left"))
-                results.append(acc.select(F.lit(method).alias("method"), F.lit(n_labels).alias("labels"),
-                                          F.lit(vocab_name).alias("vocabulary"), "n", "correct", "accuracy"))
-        train = split.filter(F.col("part") == "train")
-        test = split.filter(F.col("part") == "test")
+                pred = predict(d_test, fit(d_train, vocab), key="_row").withColumnRenamed("sentiment", "pred")
+                record(method, n_labels, vocab_name, gold.join(pred, "_row", "left"))
+            data.unpersist()
         model = _fit_unigram_model(train, negators)
         marked_test = _negation_rows(test, negators).select("_row", F.array_distinct("marked").alias("terms"))
         pred = bayes.predict_bernoulli(marked_test, model, features="terms", id_col="term", key="_row")
-        gold = test.select("_row", F.col("sentiment").alias("gold"))
-        acc = E.accuracy(gold.join(pred.withColumnRenamed("sentiment", "pred"), "_row", "left"))
-        results.append(acc.select(F.lit("unigram_negation").alias("method"), F.lit(n_labels).alias("labels"),
-                                  F.lit("corpus").alias("vocabulary"), "n", "correct", "accuracy"))
+        record("unigram_negation", n_labels, "corpus", gold.join(pred.withColumnRenamed("sentiment", "pred"), "_row", "left"))
+        split.unpersist()
     for n_labels in (3, 2):
         labels = SUBSETS[n_labels]
-        val = valence_evaluation_rows(spark, base_dir, labels)
-        results.append(E.accuracy(val).select(F.lit("valence").alias("method"), F.lit(n_labels).alias("labels"),
-                                              F.lit("none").alias("vocabulary"), "n", "correct", "accuracy"))
+        record("valence", n_labels, "none", valence_evaluation_rows(spark, base_dir, labels))
         scored = _scored(spark, base_dir).filter(F.col("sentiment").isin(labels))
         hosted = (L.label_gated(F.col("score"), F.col("magnitude")) if n_labels == 3
                   else L.label_by_sign(F.col("score")))
-        h = scored.select(F.col("sentiment").alias("gold"), hosted.alias("pred"))
-        results.append(E.accuracy(h).select(F.lit("hosted").alias("method"), F.lit(n_labels).alias("labels"),
-                                            F.lit("none").alias("vocabulary"), "n", "correct", "accuracy"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("method", F.col("labels").cast("int"), "vocabulary", "n", "correct", "accuracy")
+        record("hosted", n_labels, "none", scored.select(F.col("sentiment").alias("gold"), hosted.alias("pred")))
+    return spark.createDataFrame(results, "method string, labels int, vocabulary string, n bigint, "
+                                          "correct bigint, accuracy double")
 
 
 def save_load_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
