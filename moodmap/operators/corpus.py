@@ -108,7 +108,7 @@ def hydrate_labels(labels: DataFrame, archived: DataFrame, english: DataFrame |
     ``english`` may pass an already prepared English corpus (``id``, ``text``).
     """
     distinct_labels = labels.select("post_id", "keyword", "sentiment").distinct()
-    corpus = (english_corpus(archived) if english is None else english).select("id", "text")
+    corpus = (english_corpus(archived, ("id", "text")) if english is None else english).select("id", "text")
     return (distinct_labels.join(corpus, distinct_labels.post_id == corpus.id)
             .select("keyword", "sentiment", "id", "text"))
 
@@ -121,7 +121,7 @@ def missing_label_ids(labels: DataFrame, archived: DataFrame) -> DataFrame:
 
 def to_corpus(archived: DataFrame) -> DataFrame:
     """Unlabelled English posts in the labelled-corpus layout."""
-    return english_corpus(archived).select(
+    return english_corpus(archived, ("id", "text")).select(
         F.lit(None).cast("string").alias("keyword"),
         F.lit(None).cast("string").alias("sentiment"),
         "id", "text")

@@ -19,7 +19,7 @@ from moodmap.sources import files
 
 def clean_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned text of every English post, as the live analysis sees it."""
-    posts = C.english_corpus(tables(spark, base_dir).archived_posts)
+    posts = C.english_corpus(tables(spark, base_dir).archived_posts, ("id", "text"))
     return posts.select("id", T.clean_text(F.col("text")).alias("clean"))
 
 

@@ -80,13 +80,13 @@ def predict_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def valence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon compound score of every English post's raw text."""
     t = tables(spark, base_dir)
-    return L.valence_scores(C.english_corpus(t.archived_posts), t.lexicon)
+    return L.valence_scores(C.english_corpus(t.archived_posts, ("id", "text")), t.lexicon)
 
 
 def polarity_subjectivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon polarity and subjectivity of every English post's cleaned text."""
     t = tables(spark, base_dir)
-    return L.polarity_subjectivity(C.english_corpus(t.archived_posts), t.lexicon)
+    return L.polarity_subjectivity(C.english_corpus(t.archived_posts, ("id", "text")), t.lexicon)
 
 
 def label_by_threshold(spark: SparkSession, base_dir: str, t: float = 0.8) -> DataFrame:
@@ -193,7 +193,7 @@ def keyword_sentiment_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted sentiment shares of the English posts mentioning each keyword."""
     from moodmap.operators import subscriptions as S
     t = tables(spark, base_dir)
-    posts = C.english_corpus(t.archived_posts).select("id", "text")
+    posts = corpus_docs(spark, base_dir).select("id", "text")
     phrases = t.sentiment_labels.select(F.col("keyword").alias("phrase")).distinct()
     hits = S.phrase_matches(posts, phrases.withColumn("key", F.col("phrase")), "key")
     pred = predict_sentiment(spark, base_dir)
