@@ -52,17 +52,41 @@ def _write_state(state: DataFrame, state_path: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(os.path.join(state_path, f"slot={batch_id % 2}")))
 
 
-def window_end_metrics(combined: DataFrame, new_ends: DataFrame, k: int, size: int) -> DataFrame:
-    """Metrics of each session's window ending at its last seq."""
-    sums = W.rolling_sums(W.window_inputs(combined, k), size)
-    ends = sums.join(new_ends, ["stream_id", "seq"])
-    base = W.sentiment_share(ends).join(W.polarity(ends), ["stream_id", "seq"])
-    share = (W.topic_share(ends, k).groupBy("stream_id", "seq")
-             .agg(F.map_from_entries(F.collect_list(F.struct("topic_id", "share"))).alias("topic_share")))
-    tpol = (W.topic_polarity(ends, k).groupBy("stream_id", "seq")
-            .agg(F.map_from_entries(F.collect_list(F.struct("topic_id", "polarity"))).alias("topic_polarity")))
-    return (base.join(share, ["stream_id", "seq"], "left").join(tpol, ["stream_id", "seq"], "left")
-            .withColumnRenamed("seq", "last_seq").select(*METRICS_COLUMNS))
+def window_tail(combined: DataFrame, size: int) -> DataFrame:
+    """Each session's last ``size`` posts: its current window."""
+    last = combined.groupBy("stream_id").agg(F.max("seq").alias("_m"))
+    return combined.join(last, "stream_id").filter(F.col("seq") > F.col("_m") - size).drop("_m")
+
+
+def window_end_metrics(window: DataFrame, k: int) -> DataFrame:
+    """Metrics of each session's current window (its last posts, already cut to size).
+
+    The window is one group per session, so plain aggregation replaces the
+    running sums of the batch job; topic weights are summed as the same
+    fixed-point integers, which keeps the results identical to it.
+    """
+    labels = window.groupBy("stream_id").agg(
+        F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col("sentiment") == l).alias(l) for l in W.LABEL_ORDER])
+    n = F.col("n")
+    pos, neg = F.col("positive"), F.col("negative")
+    base = labels.select("stream_id", "last_seq", "n",
+                         *[(F.col(l) * 100.0 / n).alias(f"pct_{l}") for l in W.LABEL_ORDER],
+                         F.when(pos + neg > 0, pos * 100.0 / (pos + neg)).alias("polarity"))
+    fixed = F.round(F.col("t.probability") * W.FIXED_SCALE).cast("long")
+    per_topic = (window.select("stream_id", "sentiment", F.explode("topics").alias("topic_id", "t"))
+                 .groupBy("stream_id", "topic_id")
+                 .agg(F.sum(fixed).alias("w"),
+                      F.sum(F.when(F.col("sentiment") == "positive", fixed).otherwise(0)).alias("p"),
+                      F.sum(F.when(F.col("sentiment") == "negative", fixed).otherwise(0)).alias("q")))
+    ratio = F.col("p").cast("double") * 100.0 / (F.col("p") + F.col("q")).cast("double")
+    tpol = F.when(F.col("p") + F.col("q") > 0, F.round(F.round(ratio, 9), 0)).otherwise(0.0).cast("long")
+    maps = (per_topic.join(labels.select("stream_id", "n"), "stream_id")
+            .groupBy("stream_id").agg(
+                F.map_from_entries(F.collect_list(F.struct(
+                    "topic_id", (F.col("w").cast("double") / W.FIXED_SCALE * 100.0 / F.col("n"))))).alias("topic_share"),
+                F.map_from_entries(F.collect_list(F.struct("topic_id", tpol))).alias("topic_polarity")))
+    return base.join(maps, "stream_id", "left").select(*METRICS_COLUMNS)
 
 
 def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, state_path: str, checkpoint: str,
@@ -82,7 +106,7 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
         analyzed = analyzed.select(F.col("topic").alias("stream_id"), "partition", "offset",
                                    F.col("stored_at").alias("arrived_at"), "sentiment", "topics").persist()
         prev = previous_state(spark, state_path, batch_id).persist()
-        if analyzed.isEmpty():
+        if analyzed.count() == 0:
             _write_state(prev, state_path, batch_id)
             prev.unpersist()
             analyzed.unpersist()
@@ -92,16 +116,16 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
         new = (analyzed.withColumn("_r", F.row_number().over(order)).join(last, "stream_id", "left")
                .select("stream_id", (F.coalesce("_last", F.lit(0)) + F.col("_r")).alias("seq"),
                        "arrived_at", "sentiment", "topics"))
-        combined = prev.unionByName(new).persist()
-        ends = new.groupBy("stream_id").agg(F.max("seq").alias("seq"))
-        out_w(window_end_metrics(combined, ends, models.k, size), batch_id)
-        newest = combined.agg(F.max("arrived_at")).first()[0]
-        tail = combined.join(combined.groupBy("stream_id").agg(F.max("seq").alias("_m"),
-                                                               F.max("arrived_at").alias("_t")), "stream_id")
-        tail = tail.filter((F.col("seq") > F.col("_m") - size) &
-                           (F.col("_t") >= F.lit(newest) - F.expr(f"INTERVAL {int(idle_timeout_hours * 3600)} SECONDS")))
-        _write_state(tail, state_path, batch_id)
-        combined.unpersist()
+        combined = prev.unionByName(new)
+        window = window_tail(combined, size).persist()
+        out_w(window_end_metrics(window.join(new.select("stream_id").distinct(), "stream_id"), models.k),
+              batch_id)
+        newest = window.agg(F.max("arrived_at")).first()[0]
+        recent = window.groupBy("stream_id").agg(F.max("arrived_at").alias("_t"))
+        idle = F.expr(f"INTERVAL {int(idle_timeout_hours * 3600)} SECONDS")
+        kept = window.join(recent, "stream_id").filter(F.col("_t") >= F.lit(newest) - idle).drop("_t")
+        _write_state(kept, state_path, batch_id)
+        window.unpersist()
         prev.unpersist()
         analyzed.unpersist()
 
