@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +63,17 @@ def analyzed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _SESSIONS[key]
 
 
+_SUMS: dict = {}
+
+
 def _sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = models(spark, base_dir)
-    return W.rolling_sums(W.window_inputs(analyzed_sessions(spark, base_dir), m.k), WINDOW)
+    """Window sums after every post, shared by the rolling metrics of one application."""
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _SUMS:
+        m = models(spark, base_dir)
+        sums = W.rolling_sums(W.window_inputs(analyzed_sessions(spark, base_dir), m.k), WINDOW)
+        _SUMS[key] = sums.persist(StorageLevel.MEMORY_AND_DISK)
+    return _SUMS[key]
 
 
 def window_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
