@@ -10,6 +10,7 @@ from moodmap.operators import evaluation as E
 
 
 def test_split_exact_and_partition_independent(spark):
+    # Labelled rows made up for the test.
     rows = spark.createDataFrame([(i, f"k{i % 3}", "neutral") for i in range(101)], "id bigint, keyword string, sentiment string")
     key = ["id", "keyword", "sentiment"]
     a = E.split_train_test(rows, key, 0.9, seed=7)

@@ -18,6 +18,7 @@ def _analyzed(spark, rows):
     return spark.createDataFrame(data, f"stream_id string, seq bigint, sentiment string, topics {MAP}")
 
 
+# Session posts made up for the test (labels and topic weights of a size-3 window).
 FIXTURE = [
     (1, "positive", {0: 0.8, 1: 0.2}),
     (2, "negative", {0: 0.5, 1: 0.5}),
