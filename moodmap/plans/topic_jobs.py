@@ -105,13 +105,16 @@ def scale_topic_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of posting and topic: sentiment weights and the topic's share of that day's posts."""
+    from moodmap.operators.corpus import distinct_posts
     from moodmap.sources.feed import created_at_timestamp
     m = models(spark, base_dir)
     docs = corpus_docs(spark, base_dir)
     rows, _ = _analyzed_topics(spark, base_dir)
     t = tables(spark, base_dir)
-    days = (t.archived_posts.select("id", F.to_date(created_at_timestamp(F.col("created_at"))).alias("day"))
-            .dropDuplicates(["id"]))
+    # The UTC calendar day, independent of the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(created_at_timestamp(F.col("created_at"))) / 86400)
+                                    .cast("int"))
+    days = distinct_posts(t.archived_posts.select("id", utc_day.alias("day")))
     dated = rows.join(days, "id")
     per_day = docs.select("id").join(days, "id").groupBy("day").agg(F.count(F.lit(1)).alias("posts"))
     return R.topic_sentiment_trend(dated, per_day, m.k)
