@@ -3,7 +3,8 @@
 Each job starts a Structured Streaming query with a checkpoint in the shared
 checkpoint folder, processes everything available (a one-second trigger for
 the live jobs, ``availableNow`` for replay), stops, and returns the table the
-query wrote. Rerunning from the same checkpoint would resume where it stopped.
+query wrote (one attempt per micro-batch). Rerunning from the same checkpoint
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def archive_feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     q = SF.archive_feed(_feed_stream(spark, base_dir), os.path.join(out, "posts"), os.path.join(out, "rejects"),
                         os.path.join(out, "_checkpoint"))
     _run(q)
-    return spark.read.parquet(os.path.join(out, "posts")).select(*feed.POST_COLUMNS)
+    return SF.read_batches(spark, os.path.join(out, "posts")).select(*feed.POST_COLUMNS)
 
 
 ANALYZED_COLUMNS = ["topic", "partition", "offset", "id", "sentiment", "topics", "text", "user_name"]
@@ -52,7 +53,7 @@ def analyze_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q = SF.analyze_feed(_feed_stream(spark, base_dir), m, os.path.join(out, "analyzed"),
                         os.path.join(out, "rejects"), os.path.join(out, "_checkpoint"))
     _run(q)
-    return spark.read.parquet(os.path.join(out, "analyzed")).select(*ANALYZED_COLUMNS)
+    return SF.read_batches(spark, os.path.join(out, "analyzed")).select(*ANALYZED_COLUMNS)
 
 
 def emit_session_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def emit_session_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     q = SF.analyze_feed(_feed_stream(spark, base_dir), m, os.path.join(out, "delivered"),
                         os.path.join(out, "rejects"), os.path.join(out, "_checkpoint"), keep=keep)
     _run(q)
-    rows = spark.read.parquet(os.path.join(out, "delivered"))
+    rows = SF.read_batches(spark, os.path.join(out, "delivered"))
     return rows.select(F.col("topic").alias("stream_id"), "partition", "offset", "sentiment", "topics",
                        "text", "user_name")
 
@@ -107,7 +108,7 @@ def _windowed(spark: SparkSession, agg: DataFrame, name: str) -> DataFrame:
     q = (agg.writeStream.outputMode("update").foreachBatch(SF.batch_writer(os.path.join(out, "updates")))
          .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(processingTime="1 second").start())
     _run(q)
-    return spark.read.parquet(os.path.join(out, "updates"))
+    return SF.read_batches(spark, os.path.join(out, "updates"))
 
 
 def arrival_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,13 +6,15 @@ files holding that layout (used for replay and tests).
 
 Per-batch work runs in ``foreachBatch`` on the batch DataFrame with the same
 operators as the batch jobs, so streaming and batch results agree. Every
-batch writes into its own ``batch=<id>`` folder with overwrite, so a batch
-replayed after a failure replaces its own output: delivery is exactly once.
+attempt of a batch writes a new ``batch=<id>/attempt=<uuid>`` folder and
+nothing is deleted; readers keep one complete attempt per batch, so a batch
+replayed after a failure is delivered exactly once.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,18 +70,23 @@ def file_stream(spark: SparkSession, source: str, path: str, schema: str, option
 
 
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """Writes a micro-batch into ``path/batch=<id>``, replacing an earlier attempt of the same batch."""
+    """Writes each attempt of a micro-batch into a new ``path/batch=<id>/attempt=<uuid>`` folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(os.path.join(path, f"batch={batch_id:012d}"))
+        df.write.mode("errorifexists").format(fmt).save(
+            os.path.join(path, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written by ``batch_writer`` (the ``batch`` folder column dropped)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Rows written by ``batch_writer``, one complete attempt per batch.
+
+    A failed attempt leaves only uncommitted files, which readers skip; a batch
+    replayed after its output was committed has two identical attempts, of
+    which the one with the greatest name is kept.
+    """
+    rows = spark.read.format(fmt).load(path)
+    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
 
 
 def archive_feed(stream: DataFrame, archive_path: str, reject_path: str, checkpoint: str,

@@ -1,17 +1,19 @@
 """Count-window metrics on a live feed, with the window kept as versioned state.
 
 Each micro-batch analyses its posts, numbers them after the session's last
-``seq``, and recomputes the window metrics with the batch window operators
-over the previous state (at most ``size`` posts per session) plus the new
-posts. The new state and the batch's metrics go to ``batch=<id>`` folders
-written with overwrite: a replayed batch reads the same previous state and
-rewrites the same output, so restarts neither lose nor repeat anything.
-Sessions idle for longer than ``idle_timeout`` are dropped from the state.
+``seq``, and computes the metrics of each session's current window from the
+previous state (at most ``size`` posts per session) plus the new posts. The
+new state and the batch's metrics are written as new versions, never over
+older ones: a replayed batch reads the same previous state and writes the same
+output again, and readers keep one attempt per batch, so restarts neither lose
+nor repeat anything. Sessions idle longer than ``idle_timeout_hours`` are
+dropped from the state.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from moodmap.operators import analysis, windows as W
 from moodmap.operators.analysis import TOPIC_MAP_TYPE, Models
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
-from moodmap.streaming.feed import batch_writer
+from moodmap.streaming.feed import batch_writer, read_batches
 
 STATE_SCHEMA = (f"stream_id string, seq bigint, arrived_at timestamp, sentiment string, "
                 f"topics {TOPIC_MAP_TYPE}, batch bigint")
@@ -31,25 +33,26 @@ METRICS_COLUMNS = ["stream_id", "last_seq", "n", "pct_positive", "pct_negative",
 def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
     """The state written by the latest batch before ``batch_id`` (empty at the start).
 
-    State alternates between two slots by batch parity and every batch writes
-    its slot, so batch ``b`` reads ``b - 1`` from one slot while overwriting the
-    other; a replayed batch sees the same input again.
+    Every batch writes its state as a new version and nothing is overwritten,
+    so a replayed batch reads exactly the input it read the first time.
     """
     empty = spark.createDataFrame([], STATE_SCHEMA).drop("batch")
     try:
-        slots = spark.read.schema(STATE_SCHEMA + ", slot int").parquet(state_path).filter(F.col("batch") < batch_id)
-        last = slots.agg(F.max("batch")).first()[0]
+        versions = spark.read.parquet(state_path).select("batch", "attempt").distinct()
+        last = versions.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     except Exception:
         return empty
     if last is None:
         return empty
-    one = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_path, f"slot={last % 2}"))
-    return one.filter(F.col("batch") == last).drop("batch")
+    attempt = versions.filter(F.col("batch") == last).agg(F.max("attempt")).first()[0]
+    one = spark.read.parquet(os.path.join(state_path, f"batch={last}", f"attempt={attempt}"))
+    return one.select("stream_id", "seq", "arrived_at", "sentiment", "topics")
 
 
 def _write_state(state: DataFrame, state_path: str, batch_id: int) -> None:
-    (state.select("stream_id", "seq", "arrived_at", "sentiment", "topics", F.lit(batch_id).cast("bigint").alias("batch"))
-     .write.mode("overwrite").parquet(os.path.join(state_path, f"slot={batch_id % 2}")))
+    (state.select("stream_id", "seq", "arrived_at", "sentiment", "topics")
+     .write.mode("errorifexists")
+     .parquet(os.path.join(state_path, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")))
 
 
 def window_tail(combined: DataFrame, size: int) -> DataFrame:
@@ -135,6 +138,6 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
 
 def final_metrics(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest metrics row of every session."""
-    rows = spark.read.parquet(out_path)
+    rows = read_batches(spark, out_path)
     latest = rows.groupBy("stream_id").agg(F.max("last_seq").alias("last_seq"))
     return rows.join(latest, ["stream_id", "last_seq"]).select(*METRICS_COLUMNS)

@@ -70,7 +70,7 @@ def test_analysis_stream_equals_batch(spark, small_dir, feed_parts):
     q = SF.analyze_feed(stream, m, os.path.join(out, "a"), os.path.join(out, "r"), os.path.join(out, "ck"))
     q.processAllAvailable()
     q.stop()
-    got = spark.read.parquet(os.path.join(out, "a")).select("topic", "partition", "offset", "sentiment", "text")
+    got = SF.read_batches(spark, os.path.join(out, "a")).select("topic", "partition", "offset", "sentiment", "text")
     posts, _ = feed.parse_posts(read_table(spark, small_dir, "feed_messages"))
     keyed = posts.withColumn("_k", F.struct("topic", "partition", "offset"))
     want = analysis.analyze(keyed, m, key="_k", extra=["topic", "partition", "offset"]) \
@@ -102,3 +102,13 @@ def test_window_stream_equals_batch(spark, small_dir, feed_parts):
     tshare = W.topic_share(sums.join(last, ["stream_id", "seq"]), m.k).collect()
     for r in tshare:
         assert got[r.stream_id].topic_share[r.topic_id] == pytest.approx(r.share, abs=1e-9)
+
+
+def test_replayed_batch_is_read_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="moodmap-batches-"), "out")
+    write = SF.batch_writer(path)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write(rows, 0)
+    write(rows, 0)          # the same batch replayed after a failure
+    write(rows.limit(1), 1)
+    assert sorted(tuple(r) for r in SF.read_batches(spark, path).collect()) == [(1, "a"), (1, "a"), (2, "b")]
