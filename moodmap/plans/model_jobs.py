@@ -6,7 +6,6 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmap.operators import analysis, factorization as NMF, lda as LDA
 from moodmap.operators import reports as R, topics as TP, vocabulary as V

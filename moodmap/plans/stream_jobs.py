@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.functions.ranking import ordered_index
-from moodmap.operators import analysis
 from moodmap.plans.common import models, tables
 from moodmap.session import output_dir
 from moodmap.sources import feed

@@ -6,7 +6,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from moodmap.sources import files
 from tests.conftest import assert_same_rows
