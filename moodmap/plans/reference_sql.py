@@ -437,6 +437,39 @@ ROUTE_MESSAGES = """SELECT topic, partition, "offset",
        ELSE 'invalid' END AS kind
 FROM feed_messages"""
 
+PARSE_POSTS = """WITH m AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+                 THEN json_keys(value) END AS k
+  FROM feed_messages
+), ok AS (
+  SELECT *, COALESCE(
+      CASE WHEN regexp_full_match(json_extract_string(value, '$.id_str'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(value, '$.id_str') AS BIGINT) END,
+      CASE WHEN regexp_full_match(json_extract_string(value, '$.id'), '-?[0-9]+')
+           THEN TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) END) AS pid
+  FROM m
+  WHERE k IS NOT NULL
+    AND NOT list_has_any(k, ['delete', 'limit', 'warning', 'disconnect', 'event', 'direct_message', 'friends'])
+    AND json_type(value, '$.text') = 'VARCHAR'
+)
+SELECT topic, partition, "offset", pid AS id,
+  CAST(try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS TIMESTAMP) AS created_at,
+  json_extract_string(value, '$.text') AS text, json_extract_string(value, '$.lang') AS lang,
+  TRY_CAST(json_extract_string(value, '$.user.id') AS BIGINT) AS user_id,
+  json_extract_string(value, '$.user.name') AS user_name,
+  json_extract_string(value, '$.user.screen_name') AS screen_name,
+  TRY_CAST(json_extract_string(value, '$.in_reply_to_user_id') AS BIGINT) AS in_reply_to_user_id,
+  TRY_CAST(json_extract_string(value, '$.retweeted_status.user.id') AS BIGINT) AS retweeted_user_id,
+  COALESCE(json_extract_string(value, '$.entities.hashtags[*].text'), []::VARCHAR[]) AS hashtags,
+  COALESCE(list_transform(json_extract_string(value, '$.entities.user_mentions[*].id'),
+                          lambda x: TRY_CAST(x AS BIGINT)), []::BIGINT[]) AS mention_ids,
+  COALESCE(json_extract_string(value, '$.entities.urls[*].url'), []::VARCHAR[]) AS urls,
+  TRY_CAST(json_extract_string(value, '$.coordinates.coordinates[0]') AS DOUBLE) AS lon,
+  TRY_CAST(json_extract_string(value, '$.coordinates.coordinates[1]') AS DOUBLE) AS lat,
+  json_extract_string(value, '$.filter_level') AS filter_level,
+  arrived_at AS stored_at
+FROM ok WHERE pid IS NOT NULL"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -490,4 +523,5 @@ def oracle_queries() -> dict[str, str]:
         "topic_term_graph": TOPIC_TERM_GRAPH,
         "scale_topic_metrics": SCALE_TOPIC_METRICS,
         "route_messages": ROUTE_MESSAGES,
+        "parse_posts": PARSE_POSTS,
     }
