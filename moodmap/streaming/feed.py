@@ -77,14 +77,20 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return write
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", empty_schema: str | None = None) -> DataFrame:
     """Rows written by ``batch_writer``, one complete attempt per batch.
 
     A failed attempt leaves only uncommitted files, which readers skip; a batch
     replayed after its output was committed has two identical attempts, of
-    which the one with the greatest name is kept.
+    which the one with the greatest name is kept. When no batch wrote anything
+    yet, ``empty_schema`` (if given) describes the empty result.
     """
-    rows = spark.read.format(fmt).load(path)
+    try:
+        rows = spark.read.format(fmt).load(path)
+    except Exception:
+        if empty_schema is None:
+            raise
+        return spark.createDataFrame([], empty_schema)
     chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
 

@@ -26,6 +26,9 @@ from moodmap.streaming.feed import batch_writer, read_batches
 
 STATE_SCHEMA = (f"stream_id string, seq bigint, arrived_at timestamp, sentiment string, "
                 f"topics {TOPIC_MAP_TYPE}, batch bigint")
+METRICS_SCHEMA = ("stream_id string, last_seq bigint, n bigint, pct_positive double, pct_negative double, "
+                  "pct_neutral double, pct_irrelevant double, polarity double, topic_share map<int,double>, "
+                  "topic_polarity map<int,bigint>")
 METRICS_COLUMNS = ["stream_id", "last_seq", "n", "pct_positive", "pct_negative", "pct_neutral", "pct_irrelevant",
                    "polarity", "topic_share", "topic_polarity"]
 
@@ -138,6 +141,6 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
 
 def final_metrics(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest metrics row of every session."""
-    rows = read_batches(spark, out_path)
+    rows = read_batches(spark, out_path, empty_schema=METRICS_SCHEMA)
     latest = rows.groupBy("stream_id").agg(F.max("last_seq").alias("last_seq"))
     return rows.join(latest, ["stream_id", "last_seq"]).select(*METRICS_COLUMNS)
