@@ -470,6 +470,111 @@ SELECT topic, partition, "offset", pid AS id,
   arrived_at AS stored_at
 FROM ok WHERE pid IS NOT NULL"""
 
+# The viewer sessions: parsed feed posts numbered per session, analysed with the archive's models.
+SESSIONS = f"""fposts AS (
+  SELECT topic AS stream_id, stored_at AS ts, text, user_name,
+         row_number() OVER (PARTITION BY topic ORDER BY stored_at, partition, "offset") AS seq
+  FROM ({PARSE_POSTS})
+), f_clean AS (
+  SELECT stream_id, seq, array_to_string(list_filter(
+      regexp_split_to_array(regexp_replace(text, 'http[^{WS}]+', '', 'g'), '[{WS}!"#'',.:-@]+'),
+      lambda x: regexp_full_match(x, '\\p{{L}}+')), ' ') AS clean
+  FROM fposts
+), f_tok AS (
+  SELECT stream_id, seq, list_filter(regexp_extract_all(lower(clean), '[\\p{{L}}\\p{{N}}_]+'),
+                                     lambda x: length(x) >= 3) AS tokens
+  FROM f_clean
+), f_topic AS (
+  SELECT f.stream_id, f.seq, list_filter(f.tokens, lambda x: NOT list_contains(s.stop, x)) AS topic_tokens
+  FROM f_tok f, stops s
+), f_feat AS (
+  SELECT DISTINCT t.stream_id, t.seq, v.term_id
+  FROM (SELECT stream_id, seq, unnest(tokens) AS term FROM f_tok) t JOIN vocab v ON v.term = t.term
+), f_scores AS (
+  SELECT p.stream_id, p.seq, pr.sentiment, pr.log_prior + COALESCE(SUM(m.log_theta), 0) AS score
+  FROM fposts p CROSS JOIN (SELECT DISTINCT sentiment, log_prior FROM model) pr
+  LEFT JOIN f_feat f ON f.stream_id = p.stream_id AND f.seq = p.seq
+  LEFT JOIN model m ON m.sentiment = pr.sentiment AND m.term_id = f.term_id
+  GROUP BY p.stream_id, p.seq, pr.sentiment, pr.log_prior
+), f_pred AS (
+  SELECT stream_id, seq, sentiment FROM (
+    SELECT *, row_number() OVER (PARTITION BY stream_id, seq ORDER BY round(score, 9) DESC, sentiment) AS rk
+    FROM f_scores) WHERE rk = 1
+), f_terms AS (
+  SELECT stream_id, seq, unnest(topic_tokens) AS term FROM f_topic
+), f_known AS (
+  SELECT stream_id, seq, COUNT(*) AS n FROM f_terms WHERE term IN (SELECT term FROM phi) GROUP BY stream_id, seq
+), f_sums AS (
+  SELECT t.stream_id, t.seq, q.topic_id, SUM(q.q) AS s FROM f_terms t JOIN q ON q.term = t.term
+  GROUP BY t.stream_id, t.seq, q.topic_id
+), f_dense AS (
+  SELECT p.stream_id, p.seq, g.topic_id, pr.sentiment,
+         CASE WHEN k.n IS NULL THEN 0.1 ELSE COALESCE(s.s, 0) / k.n END AS raw_weight
+  FROM fposts p CROSS JOIN (SELECT range::INTEGER AS topic_id FROM range(10)) g
+  JOIN f_pred pr ON pr.stream_id = p.stream_id AND pr.seq = p.seq
+  LEFT JOIN f_known k ON k.stream_id = p.stream_id AND k.seq = p.seq
+  LEFT JOIN f_sums s ON s.stream_id = p.stream_id AND s.seq = p.seq AND s.topic_id = g.topic_id
+), f_w AS (
+  SELECT stream_id, seq, topic_id, sentiment, raw_weight >= 0.01 AS present,
+         CASE WHEN raw_weight >= 0.01 THEN raw_weight ELSE 0 END AS w
+  FROM f_dense
+), win_topic AS (
+  SELECT stream_id, seq, topic_id, LEAST(seq, 200) AS n,
+    SUM(CASE WHEN present THEN 1 ELSE 0 END) OVER w AS present_n,
+    SUM(w) OVER w AS sw,
+    SUM(CASE WHEN sentiment = 'positive' THEN w ELSE 0 END) OVER w AS s_pos,
+    SUM(CASE WHEN sentiment = 'negative' THEN w ELSE 0 END) OVER w AS s_neg,
+    SUM(CASE WHEN sentiment = 'neutral' THEN w ELSE 0 END) OVER w AS s_neu,
+    SUM(CASE WHEN sentiment = 'irrelevant' THEN w ELSE 0 END) OVER w AS s_irr
+  FROM f_w WINDOW w AS (PARTITION BY stream_id, topic_id ORDER BY seq ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+), win_label AS (
+  SELECT stream_id, seq, LEAST(seq, 200) AS n,
+    COUNT(*) FILTER (WHERE sentiment = 'positive') OVER w AS c_pos,
+    COUNT(*) FILTER (WHERE sentiment = 'negative') OVER w AS c_neg,
+    COUNT(*) FILTER (WHERE sentiment = 'neutral') OVER w AS c_neu,
+    COUNT(*) FILTER (WHERE sentiment = 'irrelevant') OVER w AS c_irr
+  FROM f_pred WINDOW w AS (PARTITION BY stream_id ORDER BY seq ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+), pol AS (
+  SELECT stream_id, seq, CASE WHEN c_pos + c_neg = 0 THEN NULL ELSE 100.0 * c_pos / (c_pos + c_neg) END AS polarity
+  FROM win_label
+), tpol AS (
+  SELECT stream_id, seq, topic_id,
+    CASE WHEN s_pos + s_neg = 0 THEN 0 ELSE round(round(100 * s_pos / (s_pos + s_neg), 9))::BIGINT END AS polarity
+  FROM win_topic WHERE present_n > 0
+)"""
+SESSION_CTES = (CORPUS, CLEAN, TOKENS, VOCAB, LABELLED, FEATURES, NB_MODEL, FIXED_TOPICS, SESSIONS)
+ROLLING_SENTIMENT_SHARE = _with(*SESSION_CTES) + """SELECT stream_id, seq, n::BIGINT AS n,
+  100.0 * c_pos / n AS pct_positive, 100.0 * c_neg / n AS pct_negative,
+  100.0 * c_neu / n AS pct_neutral, 100.0 * c_irr / n AS pct_irrelevant FROM win_label"""
+ROLLING_POLARITY = _with(*SESSION_CTES) + "SELECT stream_id, seq, polarity FROM pol"
+ROLLING_TOPIC_SHARE = _with(*SESSION_CTES) + """SELECT stream_id, seq, topic_id, 100 * sw / n AS share
+FROM win_topic WHERE present_n > 0"""
+ROLLING_SENTIMENT_BY_TOPIC = _with(*SESSION_CTES) + """SELECT stream_id, seq, topic_id, l.sentiment,
+  100 * CASE l.sentiment WHEN 'positive' THEN s_pos WHEN 'negative' THEN s_neg
+                         WHEN 'neutral' THEN s_neu ELSE s_irr END / n AS share
+FROM win_topic CROSS JOIN (VALUES ('positive'), ('negative'), ('neutral'), ('irrelevant')) l(sentiment)
+WHERE present_n > 0"""
+ROLLING_TOPIC_POLARITY = _with(*SESSION_CTES) + "SELECT stream_id, seq, topic_id, polarity FROM tpol"
+METRIC_SHIFTS = _with(*SESSION_CTES) + """SELECT a.stream_id, a.seq, a.polarity, b.polarity AS previous,
+  a.polarity - b.polarity AS change
+FROM pol a JOIN pol b ON b.stream_id = a.stream_id AND b.seq = a.seq - 200
+WHERE a.polarity IS NOT NULL AND b.polarity IS NOT NULL AND abs(a.polarity - b.polarity) >= 25"""
+METRIC_SERIES = _with(*SESSION_CTES) + """SELECT p.stream_id, p.seq, f.ts, 'polarity' AS metric, NULL::INTEGER AS topic_id,
+  p.polarity AS value FROM pol p JOIN fposts f ON f.stream_id = p.stream_id AND f.seq = p.seq WHERE p.polarity IS NOT NULL
+UNION ALL
+SELECT t.stream_id, t.seq, f.ts, 'topic_share', t.topic_id, 100 * t.sw / t.n
+FROM win_topic t JOIN fposts f ON f.stream_id = t.stream_id AND f.seq = t.seq WHERE t.present_n > 0
+UNION ALL
+SELECT t.stream_id, t.seq, f.ts, 'topic_polarity', t.topic_id, t.polarity::DOUBLE
+FROM tpol t JOIN fposts f ON f.stream_id = t.stream_id AND f.seq = t.seq"""
+RECENT_POSTS = f"""WITH fposts AS (
+  SELECT topic AS stream_id, user_name, text,
+         row_number() OVER (PARTITION BY topic ORDER BY stored_at, partition, "offset") AS seq
+  FROM ({PARSE_POSTS})
+)
+SELECT stream_id, rk::INTEGER AS rank, seq, user_name, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY seq DESC) AS rk FROM fposts) WHERE rk <= 200"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -524,4 +629,12 @@ def oracle_queries() -> dict[str, str]:
         "scale_topic_metrics": SCALE_TOPIC_METRICS,
         "route_messages": ROUTE_MESSAGES,
         "parse_posts": PARSE_POSTS,
+        "rolling_sentiment_share": ROLLING_SENTIMENT_SHARE,
+        "rolling_polarity": ROLLING_POLARITY,
+        "rolling_topic_share": ROLLING_TOPIC_SHARE,
+        "rolling_sentiment_by_topic": ROLLING_SENTIMENT_BY_TOPIC,
+        "rolling_topic_polarity": ROLLING_TOPIC_POLARITY,
+        "metric_shifts": METRIC_SHIFTS,
+        "metric_series": METRIC_SERIES,
+        "recent_posts": RECENT_POSTS,
     }
