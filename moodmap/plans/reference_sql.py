@@ -575,6 +575,28 @@ RECENT_POSTS = f"""WITH fposts AS (
 SELECT stream_id, rk::INTEGER AS rank, seq, user_name, text FROM (
   SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY seq DESC) AS rk FROM fposts) WHERE rk <= 200"""
 
+WINDOW_SNAPSHOT = f"""WITH fposts AS (
+  SELECT topic AS stream_id, row_number() OVER (PARTITION BY topic ORDER BY stored_at, partition, "offset") AS seq
+  FROM ({PARSE_POSTS})
+)
+SELECT stream_id, at_seq, s AS seq FROM (
+  SELECT stream_id, seq AS at_seq, unnest(range(greatest(1, seq - 199), seq + 1)) AS s FROM fposts)"""
+ARRIVAL_RATE = f"""WITH p AS (
+  SELECT topic AS stream_id, date_trunc('hour', stored_at) AS h FROM ({PARSE_POSTS})
+), span AS (
+  SELECT stream_id, min(h) AS a, max(h) AS b FROM p GROUP BY stream_id
+), grid AS (
+  SELECT stream_id, unnest(range(a, b + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS window_start FROM span
+)
+SELECT g.stream_id, g.window_start, COUNT(p.h)::BIGINT AS n
+FROM grid g LEFT JOIN p ON p.stream_id = g.stream_id AND p.h = g.window_start
+GROUP BY g.stream_id, g.window_start"""
+STREAM_WORD_COUNTS = f"""SELECT date_trunc('hour', stored_at) AS window_start, word, COUNT(*)::BIGINT AS n FROM (
+  SELECT stored_at, unnest(string_split(text, ' ')) AS word FROM ({PARSE_POSTS})
+) WHERE word <> '' GROUP BY 1, 2"""
+REPLAY_ARCHIVE_STREAM = """SELECT row_number() OVER (ORDER BY stored_at, id) AS seq, id, stored_at, user_id, lang, text
+FROM archived_posts"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -637,4 +659,9 @@ def oracle_queries() -> dict[str, str]:
         "metric_shifts": METRIC_SHIFTS,
         "metric_series": METRIC_SERIES,
         "recent_posts": RECENT_POSTS,
+        "window_snapshot": WINDOW_SNAPSHOT,
+        "archive_feed_posts": PARSE_POSTS,
+        "arrival_rate": ARRIVAL_RATE,
+        "stream_word_counts": STREAM_WORD_COUNTS,
+        "replay_archive_stream": REPLAY_ARCHIVE_STREAM,
     }
