@@ -23,9 +23,21 @@ COMPOUND_ALPHA = 15.0
 TEXTBLOB_NEGATION = -0.5
 
 
-def _lexicon_side(lexicon: DataFrame) -> DataFrame:
-    return F.broadcast(lexicon.select(F.col("term").alias("key"), "kind", "valence", "polarity",
-                                      "subjectivity", "intensity"))
+def _lexicon_side(lexicon: DataFrame, usable: Column) -> DataFrame:
+    """The lexicon keyed by term, keeping only entries that carry the values a scorer needs."""
+    return F.broadcast(lexicon.filter(usable).select(F.col("term").alias("key"), "kind", "valence", "polarity",
+                                                     "subjectivity", "intensity"))
+
+
+def _valence_usable() -> Column:
+    """Entries the valence scorer can use: sentiment words need a valence."""
+    return ~((F.col("kind") == "word") & F.col("valence").isNull())
+
+
+def _polarity_usable() -> Column:
+    """Entries the polarity scorer can use: words need polarity and subjectivity, boosters an intensity."""
+    return (~((F.col("kind") == "word") & (F.col("polarity").isNull() | F.col("subjectivity").isNull()))
+            & ~((F.col("kind") == "booster") & F.col("intensity").isNull()))
 
 
 def valence_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
@@ -39,13 +51,15 @@ def valence_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "text")
     words = (words.withColumn("stripped", T.strip_edge_punctuation(F.col("piece")))
              .withColumn("key", F.lower("stripped"))
              .withColumn("caps", (F.col("stripped") == F.upper("stripped")) & (F.col("stripped") != F.lower("stripped"))))
-    joined = words.join(_lexicon_side(lexicon), "key", "left")
+    joined = words.join(_lexicon_side(lexicon, _valence_usable()), "key", "left")
     entry = F.when(F.col("kind").isNotNull(), F.struct("pos", "kind", "valence", "intensity", "caps"))
     grouped = joined.groupBy("id").agg(
         F.first("has_lower").alias("has_lower"), F.first("excl").alias("excl"),
         F.min(F.when(F.col("key") == "but", F.col("pos"))).alias("but_pos"),
-        F.collect_list(entry).alias("entries"))
+        F.array_sort(F.collect_list(entry)).alias("entries"))
 
+    # Entries are in text order (structs sort by position first), so the sum
+    # runs word by word as the rules read.
     entries = F.col("entries")
 
     def contribution(e: Column) -> Column:
@@ -74,9 +88,9 @@ def polarity_subjectivity(posts: DataFrame, lexicon: DataFrame, text_col: str =
     """``(id, polarity, subjectivity)``: mean over matched words of the cleaned text."""
     words = posts.select("id", F.posexplode_outer(F.split(F.lower(T.clean_text(F.col(text_col))), " "))
                          .alias("pos", "key"))
-    joined = words.join(_lexicon_side(lexicon), "key", "left")
+    joined = words.join(_lexicon_side(lexicon, _polarity_usable()), "key", "left")
     entry = F.when(F.col("kind").isNotNull(), F.struct("pos", "kind", "polarity", "subjectivity", "intensity"))
-    grouped = joined.groupBy("id").agg(F.collect_list(entry).alias("entries"))
+    grouped = joined.groupBy("id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
     entries = F.col("entries")
 
     def at(pos: Column, kind: str) -> Column:

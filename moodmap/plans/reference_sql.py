@@ -597,6 +597,92 @@ STREAM_WORD_COUNTS = f"""SELECT date_trunc('hour', stored_at) AS window_start, w
 REPLAY_ARCHIVE_STREAM = """SELECT row_number() OVER (ORDER BY stored_at, id) AS seq, id, stored_at, user_id, lang, text
 FROM archived_posts"""
 
+PUNCT = r"""!"#$%&''()*+,\-./:;<=>?@\[\\\]^_`{|}~"""
+VALENCE = f"""v_words AS (
+  SELECT id, text, list_filter(regexp_split_to_array(text, '[{WS}]+'), lambda x: x <> '') AS w FROM corpus
+), v_tok AS (
+  SELECT id, unnest(w) AS piece, generate_subscripts(w, 1) AS pos FROM v_words
+), v_keyed AS (
+  SELECT id, pos, regexp_replace(piece, '^[{PUNCT}]+|[{PUNCT}]+$', '', 'g') AS stripped FROM v_tok
+), v_key AS (
+  SELECT id, pos, lower(stripped) AS key, (stripped = upper(stripped) AND stripped <> lower(stripped)) AS caps
+  FROM v_keyed
+), v_post AS (
+  SELECT c.id, regexp_matches(c.text, '\\p{{Ll}}') AS has_lower,
+         least(4, length(c.text) - length(replace(c.text, '!', ''))) AS excl,
+         (SELECT min(k.pos) FROM v_key k WHERE k.id = c.id AND k.key = 'but') AS but_pos
+  FROM corpus c
+), v_match AS (
+  SELECT k.id, k.pos, k.caps, l.valence FROM v_key k
+  JOIN lexicon l ON l.term = k.key AND l.kind = 'word' AND l.valence IS NOT NULL
+), v_boost AS (
+  SELECT m.id, m.pos, SUM(CASE WHEN l.intensity > 1 THEN 0.293 WHEN l.intensity < 1 THEN -0.293 ELSE 0 END) AS b
+  FROM v_match m JOIN v_key k ON k.id = m.id AND k.pos BETWEEN m.pos - 3 AND m.pos - 1
+  JOIN lexicon l ON l.term = k.key AND l.kind = 'booster' GROUP BY m.id, m.pos
+), v_neg AS (
+  SELECT DISTINCT m.id, m.pos FROM v_match m JOIN v_key k ON k.id = m.id AND k.pos BETWEEN m.pos - 3 AND m.pos - 1
+  JOIN lexicon l ON l.term = k.key AND l.kind = 'negator'
+), v_contrib AS (
+  SELECT m.id, m.pos, sign(m.valence) * (abs(m.valence) + COALESCE(b.b, 0)
+           + CASE WHEN m.caps AND p.has_lower THEN 0.733 ELSE 0 END)
+         * CASE WHEN n.id IS NOT NULL THEN -0.74 ELSE 1 END
+         * CASE WHEN p.but_pos IS NULL THEN 1 WHEN m.pos < p.but_pos THEN 0.5 WHEN m.pos > p.but_pos THEN 1.5
+                ELSE 1 END AS c
+  FROM v_match m JOIN v_post p ON p.id = m.id
+  LEFT JOIN v_boost b ON b.id = m.id AND b.pos = m.pos LEFT JOIN v_neg n ON n.id = m.id AND n.pos = m.pos
+), v_agg AS (
+  SELECT p.id, p.excl, COUNT(c.c) AS matched,
+         CASE WHEN COUNT(c.c) = 0 THEN 0.0
+              ELSE list_reduce(list(c.c ORDER BY c.pos) FILTER (WHERE c.c IS NOT NULL), lambda a, b: a + b) END AS s
+  FROM v_post p LEFT JOIN v_contrib c ON c.id = p.id GROUP BY p.id, p.excl
+), valence AS (
+  SELECT id, matched::BIGINT AS matched,
+         CASE WHEN matched = 0 THEN 0.0 ELSE s2 / sqrt(s2 * s2 + 15) END AS compound
+  FROM (SELECT *, CASE WHEN s > 0 THEN s + 0.292 * excl WHEN s < 0 THEN s - 0.292 * excl ELSE s END AS s2
+        FROM v_agg)
+)"""
+VALENCE_SCORES = _with(CORPUS, VALENCE) + "SELECT id, compound, matched FROM valence"
+LABEL_BY_THRESHOLD = _with(CORPUS, VALENCE) + """SELECT id, compound,
+  CASE WHEN compound <= -0.8 THEN 'negative' WHEN compound > 0.8 THEN 'positive' ELSE 'neutral' END AS sentiment
+FROM valence"""
+EVAL_ROWS = """ev AS (
+  SELECT l.sentiment AS gold, v.compound,
+         CASE WHEN v.compound <= -0.8 THEN 'negative' WHEN v.compound > 0.8 THEN 'positive' ELSE 'neutral' END AS pred
+  FROM labelled l JOIN valence v ON v.id = l.id WHERE l.sentiment IN ('positive', 'negative', 'neutral')
+)"""
+CLASSIFIER_ACCURACY = _with(CORPUS, LABELLED, VALENCE, EVAL_ROWS) + """SELECT COUNT(*)::BIGINT AS n,
+  COUNT(*) FILTER (WHERE pred = gold)::BIGINT AS correct,
+  CASE WHEN COUNT(*) = 0 THEN NULL ELSE COUNT(*) FILTER (WHERE pred = gold) / COUNT(*) END AS accuracy FROM ev"""
+CLASS_METRICS = _with(CORPUS, LABELLED, VALENCE, EVAL_ROWS) + """, c AS (
+  SELECT g.sentiment, COUNT(*) FILTER (WHERE ev.gold = g.sentiment) AS support,
+         COUNT(*) FILTER (WHERE ev.pred = g.sentiment) AS predicted,
+         COUNT(*) FILTER (WHERE ev.gold = g.sentiment AND ev.pred = g.sentiment) AS correct
+  FROM (VALUES ('positive'), ('negative'), ('neutral')) g(sentiment) LEFT JOIN ev ON TRUE GROUP BY g.sentiment
+), r AS (
+  SELECT *, CASE WHEN predicted = 0 THEN NULL ELSE correct / predicted END AS precision,
+            CASE WHEN support = 0 THEN NULL ELSE correct / support END AS recall FROM c
+)
+SELECT sentiment, support::BIGINT AS support, predicted::BIGINT AS predicted, correct::BIGINT AS correct,
+  precision, recall,
+  CASE WHEN precision + recall = 0 THEN NULL ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM r"""
+GOLD_VS_PREDICTED = _with(CORPUS, LABELLED, VALENCE, EVAL_ROWS) + """SELECT g.sentiment,
+  COUNT(*) FILTER (WHERE ev.gold = g.sentiment)::BIGINT AS gold_n,
+  CASE WHEN (SELECT COUNT(*) FROM ev) = 0 THEN NULL
+       ELSE COUNT(*) FILTER (WHERE ev.gold = g.sentiment) / (SELECT COUNT(*) FROM ev) END AS gold_share,
+  COUNT(*) FILTER (WHERE ev.pred = g.sentiment)::BIGINT AS pred_n,
+  CASE WHEN (SELECT COUNT(*) FROM ev) = 0 THEN NULL
+       ELSE COUNT(*) FILTER (WHERE ev.pred = g.sentiment) / (SELECT COUNT(*) FROM ev) END AS pred_share
+FROM (VALUES ('positive'), ('negative'), ('neutral')) g(sentiment) LEFT JOIN ev ON TRUE GROUP BY g.sentiment"""
+THRESHOLD_SWEEP = _with(CORPUS, LABELLED, VALENCE, EVAL_ROWS) + """, sweep AS (
+  SELECT t.t, COUNT(*) FILTER (WHERE (CASE WHEN ev.compound <= -t.t THEN 'negative'
+                                          WHEN ev.compound > t.t THEN 'positive' ELSE 'neutral' END) = ev.gold) AS correct
+  FROM (SELECT round(range * 0.05, 2)::DOUBLE AS t FROM range(20)) t LEFT JOIN ev ON TRUE GROUP BY t.t
+)
+SELECT t, correct::BIGINT AS correct,
+  CASE WHEN (SELECT COUNT(*) FROM ev) = 0 THEN NULL ELSE correct / (SELECT COUNT(*) FROM ev) END AS accuracy,
+  row_number() OVER (ORDER BY correct DESC, t) = 1 AS best
+FROM sweep"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -664,4 +750,11 @@ def oracle_queries() -> dict[str, str]:
         "arrival_rate": ARRIVAL_RATE,
         "stream_word_counts": STREAM_WORD_COUNTS,
         "replay_archive_stream": REPLAY_ARCHIVE_STREAM,
+        "valence_scores": VALENCE_SCORES,
+        "label_by_threshold": LABEL_BY_THRESHOLD,
+        "classifier_accuracy": CLASSIFIER_ACCURACY,
+        "class_metrics": CLASS_METRICS,
+        "gold_vs_predicted": GOLD_VS_PREDICTED,
+        "threshold_sweep": THRESHOLD_SWEEP,
+        "save_load_model_bundle": FIT_MULTINOMIAL_NB,
     }
