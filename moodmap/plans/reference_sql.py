@@ -683,6 +683,35 @@ SELECT t, correct::BIGINT AS correct,
   row_number() OVER (ORDER BY correct DESC, t) = 1 AS best
 FROM sweep"""
 
+POLARITY = """p_tok AS (
+  SELECT id, unnest(string_split(lower(clean), ' ')) AS key, generate_subscripts(string_split(lower(clean), ' '), 1) AS pos
+  FROM cleaned
+), p_lex AS (
+  SELECT * FROM lexicon WHERE NOT (kind = 'word' AND (polarity IS NULL OR subjectivity IS NULL))
+                          AND NOT (kind = 'booster' AND intensity IS NULL)
+), p_k AS (
+  SELECT t.id, t.pos, l.kind, l.polarity, l.subjectivity, l.intensity FROM p_tok t JOIN p_lex l ON l.term = t.key
+), p_m AS (
+  SELECT m.id, m.pos,
+    CASE WHEN b.id IS NOT NULL THEN greatest(-1.0, least(1.0, m.polarity * b.intensity)) ELSE m.polarity END AS p0,
+    CASE WHEN b.id IS NOT NULL THEN greatest(0.0, least(1.0, m.subjectivity * b.intensity)) ELSE m.subjectivity END AS s0,
+    (n1.id IS NOT NULL) OR (b.id IS NOT NULL AND n2.id IS NOT NULL) AS negated
+  FROM p_k m
+  LEFT JOIN p_k b ON b.id = m.id AND b.pos = m.pos - 1 AND b.kind = 'booster'
+  LEFT JOIN p_k n1 ON n1.id = m.id AND n1.pos = m.pos - 1 AND n1.kind = 'negator'
+  LEFT JOIN p_k n2 ON n2.id = m.id AND n2.pos = m.pos - 2 AND n2.kind = 'negator'
+  WHERE m.kind = 'word'
+), p_agg AS (
+  SELECT c.id, COUNT(m.pos) AS n,
+    list_reduce(list(CASE WHEN m.negated THEN m.p0 * -0.5 ELSE m.p0 END ORDER BY m.pos)
+                FILTER (WHERE m.pos IS NOT NULL), lambda a, b: a + b) AS sp,
+    list_reduce(list(m.s0 ORDER BY m.pos) FILTER (WHERE m.pos IS NOT NULL), lambda a, b: a + b) AS ss
+  FROM corpus c LEFT JOIN p_m m ON m.id = c.id GROUP BY c.id
+)"""
+POLARITY_SUBJECTIVITY = _with(CORPUS, CLEAN, POLARITY) + """SELECT id,
+  CASE WHEN n = 0 THEN 0.0 ELSE sp / n END AS polarity, CASE WHEN n = 0 THEN 0.0 ELSE ss / n END AS subjectivity
+FROM p_agg"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -757,4 +786,5 @@ def oracle_queries() -> dict[str, str]:
         "gold_vs_predicted": GOLD_VS_PREDICTED,
         "threshold_sweep": THRESHOLD_SWEEP,
         "save_load_model_bundle": FIT_MULTINOMIAL_NB,
+        "polarity_subjectivity": POLARITY_SUBJECTIVITY,
     }
