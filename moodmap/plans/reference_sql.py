@@ -712,6 +712,32 @@ POLARITY_SUBJECTIVITY = _with(CORPUS, CLEAN, POLARITY) + """SELECT id,
   CASE WHEN n = 0 THEN 0.0 ELSE sp / n END AS polarity, CASE WHEN n = 0 THEN 0.0 ELSE ss / n END AS subjectivity
 FROM p_agg"""
 
+UNIGRAM = """u_rows AS (
+  SELECT row_number() OVER () AS r, l.sentiment, t.tokens FROM labelled l JOIN tokenized t ON t.id = l.id
+), u_neg AS (SELECT list(term) AS n FROM lexicon WHERE kind = 'negator'
+), u_first AS (
+  SELECT r, sentiment, tokens, list_min(list_filter(list_transform(tokens,
+           lambda x, i: CASE WHEN list_contains(u_neg.n, x) OR contains(x, 'n''t') THEN i END),
+           lambda i: i IS NOT NULL)) AS f
+  FROM u_rows, u_neg
+), u_marked AS (
+  SELECT r, sentiment,
+         list_transform(tokens, lambda x, i: CASE WHEN f IS NOT NULL AND i > f THEN x || '_NEG' ELSE x END) AS m
+  FROM u_first
+), u_vocab AS (
+  SELECT term FROM (SELECT unnest(m) AS term FROM u_marked) GROUP BY term HAVING COUNT(*) >= 2
+), u_feat AS (
+  SELECT DISTINCT r, sentiment, term FROM (SELECT r, sentiment, unnest(m) AS term FROM u_marked)
+  WHERE term IN (SELECT term FROM u_vocab)
+), u_nc AS (SELECT sentiment, COUNT(*) AS n FROM u_marked GROUP BY sentiment
+), u_d AS (SELECT sentiment, term, COUNT(*) AS d FROM u_feat GROUP BY sentiment, term
+)"""
+FIT_UNIGRAM_CLASSIFIER = _with(CORPUS, CLEAN, TOKENS, LABELLED, UNIGRAM) + """SELECT n.sentiment, v.term,
+  ln((n.n + 0.5) / ((SELECT SUM(n) FROM u_nc) + 0.5 * (SELECT COUNT(*) FROM u_nc))) AS log_prior,
+  ln((COALESCE(d.d, 0) + 0.5) / (n.n + 1.0)) AS log_p,
+  ln(1 - (COALESCE(d.d, 0) + 0.5) / (n.n + 1.0)) AS log_absent
+FROM u_nc n CROSS JOIN u_vocab v LEFT JOIN u_d d ON d.sentiment = n.sentiment AND d.term = v.term"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -787,4 +813,5 @@ def oracle_queries() -> dict[str, str]:
         "threshold_sweep": THRESHOLD_SWEEP,
         "save_load_model_bundle": FIT_MULTINOMIAL_NB,
         "polarity_subjectivity": POLARITY_SUBJECTIVITY,
+        "fit_unigram_classifier": FIT_UNIGRAM_CLASSIFIER,
     }
