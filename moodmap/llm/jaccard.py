@@ -23,7 +23,7 @@ from moodmap.llm.words import shingle_sets
 #: 64-bit words of a set's bitmap.
 BITMAP = 16
 #: Slots of the table of common shingles, which has this size for any input.
-SLOTS = 1 << 20
+SLOTS = 1 << 22
 #: Documents that in a tile all others are compared with first.
 PIVOTS = 8
 
@@ -43,19 +43,18 @@ def prefix(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray
     return np.concatenate([shingles[~late], shingles[late]])[:size]
 
 
-def _common_slots(texts: DataFrame, words: int, sample: int) -> np.ndarray:
-    """Slots of shingles that many of about ``sample`` documents share. They only steer the order, never the result."""
-    fraction = min(1.0, sample / max(1, texts.count()))
-
+def _common_slots(texts: DataFrame, words: int, fraction: float) -> np.ndarray:
+    """Slots of shingles that several documents of a sample share. They only steer the order, never the result."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in shingle_sets(batch.column(1), words):
-                yield pa.record_batch([pa.array((found % np.uint64(SLOTS)).astype(np.int32))], ["slot"])
+            for at in range(0, batch.num_rows, 200):
+                found = np.concatenate([*shingle_sets(batch.column(1).slice(at, 200), words)])
+                yield pa.record_batch([pa.array(found.view(np.int64))], ["shingle"])
 
-    counts = texts.sample(fraction, seed=1).mapInArrow(shingles, "slot int").groupBy("slot").count()
-    slots = [r.slot for r in counts.where(F.col("count") >= max(20, sample // 250)).collect()]
+    counts = texts.sample(fraction, seed=1).mapInArrow(shingles, "shingle long").groupBy("shingle").count()
+    slot = F.col("shingle").bitwiseAND(F.lit(SLOTS - 1).cast("long")).alias("slot")
     common = np.zeros(SLOTS, bool)
-    common[slots] = True
+    common[counts.where(F.col("count") >= 4).select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
     return common
 
 
@@ -75,14 +74,20 @@ def _sketches(texts: DataFrame, words: int, percent: int, common: np.ndarray) ->
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, set_key long, bits array<long>, first array<long>")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether two sets ``a`` and ``b`` can reach the similarity, by their sizes and bitmaps."""
+def _may_link(percent: int, differ: Column) -> Column:
+    """Whether sets ``a`` and ``b`` can reach the similarity, by their sizes and the bits in which they differ."""
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differ = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(BITMAP)), F.lit(0))
     return ((100 * F.least(a, b) >= percent * F.greatest(a, b))
             & ((100 + percent) * (a + b - differ) >= 2 * percent * (a + b)))
 
 
+def _possible(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (low, high) that sizes and bitmaps don't rule out."""
+    differ = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(BITMAP)), F.lit(0))
+    return (pairs.join(facts.alias("a"), F.col("low") == F.col("a.doc_id"))
+            .join(facts.alias("b"), F.col("high") == F.col("b.doc_id")).where(_may_link(percent, differ)).select("low", "high"))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (low, high) whose shingle sets reach the similarity."""
     pairs = stored(pairs, "jaccard-pairs")
@@ -113,13 +118,14 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return stored(both.mapInArrow(intersect, "low long, high long"), "jaccard-links")
 
 
-def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, sample: int = 5000) -> DataFrame:
+def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, sample: float = 0.05) -> DataFrame:
     """Classes of documents that are linked, directly or by way of others.
 
     Two documents link when their sets of ``words``-word shingles have a
     Jaccard similarity of ``percent`` or more. Every link between different
-    sets is accounted for, whatever their number; ``sample`` documents are
-    looked at to order shingles well, which changes the speed alone.
+    sets is accounted for, whatever their number; a share ``sample`` of the
+    documents is looked at first to order shingles well, which changes the
+    speed alone.
 
     Returns one row per row of ``docs``: doc_id, n_shingles (size of the set)
     and component_id (smallest doc_id of the class, itself included). A text
@@ -144,23 +150,26 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, sample:
                    "jaccard-facts")
     pairs = shared.where("doc_id != pivot").select(
         F.least("doc_id", "pivot").alias("low"), F.greatest("doc_id", "pivot").alias("high")).distinct()
-    pairs = (pairs.join(facts.alias("a"), F.col("low") == F.col("a.doc_id"))
-             .join(facts.alias("b"), F.col("high") == F.col("b.doc_id")).where(_may_link(percent)).select("low", "high"))
-    links = _linked(pairs, texts, words, percent)
+    links = _linked(_possible(pairs, facts, percent), texts, words, percent)
     classes = connected_components(links)
 
-    # Now only documents that are still in different classes remain to be compared.
+    # Now only documents that are still in different classes remain to be compared, so most shingles are done.
+    mixed = (shared.select("shingle", "doc_id").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+             .withColumn("class", F.coalesce("component_id", "doc_id")).drop("component_id")
+             .withColumn("low", F.expr("min(class) over (partition by shingle)"))
+             .withColumn("high", F.expr("max(class) over (partition by shingle)")).where("low < high").drop("low", "high"))
     band = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
-    tiles = (shared.select("shingle", "doc_id").join(facts, "doc_id")
-             .join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-             .withColumn("class", F.coalesce("component_id", "doc_id")).withColumn("band", band))
+    # Tiles carry a bitmap of a quarter of the size, folded from the whole one.
+    folded = [F.expr(" ^ ".join(f"bits[{k + j}]" for j in range(0, BITMAP, 4))).alias(f"bits{k}") for k in range(4)]
+    tiles = stored(mixed, "jaccard-open").join(facts.select("doc_id", "n_shingles", *folded), "doc_id").withColumn("band", band)
+    differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(4)), F.lit(0))
     lower = tiles.withColumn("tile", F.explode(F.array("band", F.col("band") + 1)))
     rest = (tiles.alias("a").join(lower.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.tile"))
                                   & (F.col("a.class") != F.col("b.class"))
                                   & ((F.col("a.band") > F.col("b.band")) | (F.col("a.doc_id") < F.col("b.doc_id")))
-                                  & _may_link(percent))
+                                  & _may_link(percent, differ))
             .select(F.least("a.doc_id", "b.doc_id").alias("low"), F.greatest("a.doc_id", "b.doc_id").alias("high")).distinct())
-    links = links.union(_linked(rest, texts, words, percent))
+    links = links.union(_linked(_possible(rest, facts, percent), texts, words, percent))
 
     copies = members.select("doc_id", "set_key", "n_shingles").join(
         same.withColumnRenamed("doc_id", "first_id"), ["set_key", "n_shingles"]).where("doc_id != first_id")
