@@ -20,7 +20,7 @@ from moodmap.llm.common import stored
 from moodmap.llm.components import connected_components
 from moodmap.llm.words import shingle_sets
 
-#: 64-bit words of a set's bitmap.
+#: Fewest 64-bit words of a set's bitmap; a power of two.
 BITMAP = 16
 #: Slots of the table of common shingles, which has this size for any input.
 SLOTS = 1 << 22
@@ -29,8 +29,13 @@ PIVOTS = 8
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Each bit is the parity of the shingles that fall on it, so two bitmaps differ in no more bits than their sets in shingles."""
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * BITMAP), minlength=64 * BITMAP) % 2
+    """Each bit is the parity of the shingles that fall on it, so two bitmaps differ in no more bits than their sets in shingles.
+
+    Large sets have a bit per shingle or more. The exclusive or of a bitmap's
+    halves is the bitmap of half the size.
+    """
+    bits = 64 * max(BITMAP, 1 << (len(shingles) // 64).bit_length())
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -83,9 +88,13 @@ def _may_link(percent: int, differ: Column) -> Column:
 
 def _possible(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (low, high) that sizes and bitmaps don't rule out."""
-    differ = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(BITMAP)), F.lit(0))
+    differ = F.expr("""aggregate(sequence(0, least(size(a.bits), size(b.bits)) - 1), 0, (n, i) -> n + bit_count(
+        if(size(a.bits) > size(b.bits), a.bits[i] ^ a.bits[i + size(b.bits)], a.bits[i])
+        ^ if(size(b.bits) > size(a.bits), b.bits[i] ^ b.bits[i + size(a.bits)], b.bits[i])))""")
+    sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
     return (pairs.join(facts.alias("a"), F.col("low") == F.col("a.doc_id"))
-            .join(facts.alias("b"), F.col("high") == F.col("b.doc_id")).where(_may_link(percent, differ)).select("low", "high"))
+            .join(facts.alias("b"), F.col("high") == F.col("b.doc_id")).where(sizes)
+            .where(_may_link(percent, differ)).select("low", "high"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,8 +168,8 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, sample:
              .withColumn("low", F.expr("min(class) over (partition by shingle)"))
              .withColumn("high", F.expr("max(class) over (partition by shingle)")).where("low < high").drop("low", "high"))
     band = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
-    # Tiles carry a bitmap of a quarter of the size, folded from the whole one.
-    folded = [F.expr(" ^ ".join(f"bits[{k + j}]" for j in range(0, BITMAP, 4))).alias(f"bits{k}") for k in range(4)]
+    # Tiles carry bitmaps of four words, folded from the whole ones.
+    folded = [F.expr(f"aggregate(filter(bits, (b, i) -> i % 4 = {k}), 0L, (x, b) -> x ^ b)").alias(f"bits{k}") for k in range(4)]
     tiles = stored(mixed, "jaccard-open").join(facts.select("doc_id", "n_shingles", *folded), "doc_id").withColumn("band", band)
     differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(4)), F.lit(0))
     lower = tiles.withColumn("tile", F.explode(F.array("band", F.col("band") + 1)))
