@@ -10,6 +10,7 @@ resumes where it stopped.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,25 +103,23 @@ def replay_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select("seq", "id", "stored_at", "user_id", "lang", "text")
 
 
-def _windowed(spark: SparkSession, agg: DataFrame, name: str) -> DataFrame:
+def count_feed(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The counts of all micro-batches of a feed, not yet added up."""
     out = output_dir(spark, name)
-    q = (agg.writeStream.outputMode("update").foreachBatch(SF.batch_writer(os.path.join(out, "updates")))
-         .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(processingTime="1 second").start())
-    _run(q)
-    return SF.read_batches(spark, os.path.join(out, "updates"))
+    _run(A.count_stream(stream, count, os.path.join(out, "counts"), os.path.join(out, "_checkpoint")))
+    return SF.read_batches(spark, os.path.join(out, "counts"))
 
 
 def arrival_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per session and hour of arrival, empty hours included."""
-    updates = _windowed(spark, A.arrival_counts(_feed_stream(spark, base_dir)), "arrival_rate")
-    latest = updates.groupBy("stream_id", "window_start").agg(F.max("n").alias("n"))
-    return A.fill_empty_windows(latest)
+    counts = count_feed(spark, _feed_stream(spark, base_dir), A.arrival_counts, "arrival_rate")
+    return A.fill_empty_windows(counts.groupBy("stream_id", "window_start").agg(F.sum("n").alias("n")))
 
 
 def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per hour of arrival over the feed."""
-    updates = _windowed(spark, A.word_counts(_feed_stream(spark, base_dir)), "stream_word_counts")
-    return updates.groupBy("window_start", "word").agg(F.max("n").cast("long").alias("n"))
+    counts = count_feed(spark, _feed_stream(spark, base_dir), A.word_counts, "stream_word_counts")
+    return counts.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
 
 
 def publish_posts(spark: SparkSession, base_dir: str, topic: str = "replay", sink: str = "parquet",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.sources import feed
-from moodmap.streaming.feed import file_stream
+from moodmap.streaming.feed import batch_writer, file_stream
 
 
 def replay_archive(spark: SparkSession, path: str, schema: str, out_path: str, checkpoint: str,
@@ -22,12 +24,10 @@ def replay_archive(spark: SparkSession, path: str, schema: str, out_path: str, c
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def arrival_counts(messages: DataFrame, width: str = "1 hour", lateness: str = "2 days") -> DataFrame:
-    """Posts per session and tumbling window of arrival time; state is bounded by the watermark."""
-    posts = feed.accepted_posts(messages.transform(feed.with_parse_outcome)).withColumnRenamed(
-        "stored_at", "arrived_at")
-    return (posts.withWatermark("arrived_at", lateness)
-            .groupBy(F.window("arrived_at", width).alias("w"), F.col("topic").alias("stream_id"))
+def arrival_counts(messages: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Posts per session and tumbling window of arrival time."""
+    posts = feed.accepted_posts(messages.transform(feed.with_parse_outcome))
+    return (posts.groupBy(F.window("stored_at", width).alias("w"), F.col("topic").alias("stream_id"))
             .agg(F.count(F.lit(1)).alias("n"))
             .select("stream_id", F.col("w.start").alias("window_start"), "n"))
 
@@ -41,12 +41,20 @@ def fill_empty_windows(counts: DataFrame, width_hours: int = 1) -> DataFrame:
             .select("stream_id", "window_start", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
-def word_counts(messages: DataFrame, width: str = "1 hour", lateness: str = "2 days") -> DataFrame:
+def word_counts(messages: DataFrame, width: str = "1 hour") -> DataFrame:
     """Words (split on spaces, empty pieces dropped) per tumbling window of arrival time."""
-    posts = feed.accepted_posts(messages.transform(feed.with_parse_outcome)).withColumnRenamed(
-        "stored_at", "arrived_at")
-    words = posts.select("arrived_at", F.explode(F.split("text", " ")).alias("word")).filter(F.col("word") != "")
-    return (words.withWatermark("arrived_at", lateness)
-            .groupBy(F.window("arrived_at", width).alias("w"), "word")
+    posts = feed.accepted_posts(messages.transform(feed.with_parse_outcome))
+    words = posts.select("stored_at", F.explode(F.split("text", " ")).alias("word")).filter(F.col("word") != "")
+    return (words.groupBy(F.window("stored_at", width).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), "word", "n"))
+
+
+def count_stream(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str):
+    """Write every micro-batch's own counts; readers add them up.
+
+    Nothing is kept between batches, so no message comes too late to count.
+    """
+    write = batch_writer(path)
+    return (stream.writeStream.foreachBatch(lambda batch, batch_id: write(count(batch), batch_id))
+            .option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start())

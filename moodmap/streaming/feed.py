@@ -17,6 +17,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ ARCHIVE_SCHEMA = ("id bigint, created_at string, text string, lang string, user_
                   "stored_at timestamp")
 
 
+#: Records of completed attempts.
+COMMIT_SCHEMA = "batch long, attempt string"
+
+
 def read_post_stream(spark: SparkSession, source: str = "parquet", path: str | None = None,
                      options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of broker messages ``(topic, partition, offset, arrived_at, key, value)``.
@@ -70,29 +75,41 @@ def file_stream(spark: SparkSession, source: str, path: str, schema: str, option
 
 
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """Writes each attempt of a micro-batch into a new ``path/batch=<id>/attempt=<uuid>`` folder."""
+    """Writes each attempt of a micro-batch into a new ``path/batch=<id>/attempt=<uuid>`` folder.
+
+    An attempt is recorded in ``path-committed`` once its write has returned.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").format(fmt).save(
-            os.path.join(path, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").format(fmt).save(os.path.join(path, f"batch={batch_id}", f"attempt={attempt}"))
+        record = df.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{path}-committed")
     return write
 
 
+def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """One complete attempt ``(batch, attempt)`` per batch; none before the first batch."""
+    try:
+        records = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}-committed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        records = spark.createDataFrame([], COMMIT_SCHEMA)
+    return records.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+
+
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", empty_schema: str | None = None) -> DataFrame:
     """Rows written by ``batch_writer``, one complete attempt per batch.
 
-    A failed attempt leaves only uncommitted files, which readers skip; a batch
-    replayed after its output was committed has two identical attempts, of
-    which the one with the greatest name is kept. When no batch wrote anything
-    yet, ``empty_schema`` (if given) describes the empty result.
+    What a broken attempt left behind isn't recorded, so it isn't read; of a
+    batch that was replayed after its output was recorded, one attempt is
+    read. When no batch wrote anything yet, ``empty_schema`` (if given)
+    describes the empty result.
     """
-    try:
-        rows = spark.read.format(fmt).load(path)
-    except Exception:
-        if empty_schema is None:
-            raise
+    chosen = committed_attempts(spark, path)
+    if empty_schema is not None and chosen.isEmpty():
         return spark.createDataFrame([], empty_schema)
-    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("batch", "attempt")
+    return spark.read.format(fmt).load(path).join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
 
 
 def archive_feed(stream: DataFrame, archive_path: str, reject_path: str, checkpoint: str,

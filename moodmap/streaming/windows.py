@@ -13,7 +13,6 @@ dropped from the state.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from moodmap.operators import analysis, windows as W
 from moodmap.operators.analysis import TOPIC_MAP_TYPE, Models
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
-from moodmap.streaming.feed import batch_writer, read_batches
+from moodmap.streaming.feed import batch_writer, committed_attempts, read_batches
 
 STATE_SCHEMA = (f"stream_id string, seq bigint, arrived_at timestamp, sentiment string, "
                 f"topics {TOPIC_MAP_TYPE}, batch bigint")
@@ -39,23 +38,15 @@ def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataF
     Every batch writes its state as a new version and nothing is overwritten,
     so a replayed batch reads exactly the input it read the first time.
     """
-    empty = spark.createDataFrame([], STATE_SCHEMA).drop("batch")
-    try:
-        versions = spark.read.parquet(state_path).select("batch", "attempt").distinct()
-        last = versions.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    except Exception:
-        return empty
+    last = committed_attempts(spark, state_path).filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
     if last is None:
-        return empty
-    attempt = versions.filter(F.col("batch") == last).agg(F.max("attempt")).first()[0]
-    one = spark.read.parquet(os.path.join(state_path, f"batch={last}", f"attempt={attempt}"))
+        return spark.createDataFrame([], STATE_SCHEMA).drop("batch")
+    one = spark.read.parquet(os.path.join(state_path, f"batch={last.batch}", f"attempt={last.attempt}"))
     return one.select("stream_id", "seq", "arrived_at", "sentiment", "topics")
 
 
 def _write_state(state: DataFrame, state_path: str, batch_id: int) -> None:
-    (state.select("stream_id", "seq", "arrived_at", "sentiment", "topics")
-     .write.mode("errorifexists")
-     .parquet(os.path.join(state_path, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")))
+    batch_writer(state_path)(state.select("stream_id", "seq", "arrived_at", "sentiment", "topics"), batch_id)
 
 
 def window_tail(combined: DataFrame, size: int) -> DataFrame:

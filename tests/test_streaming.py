@@ -112,3 +112,24 @@ def test_replayed_batch_is_read_once(spark):
     write(rows, 0)          # the same batch replayed after a failure
     write(rows.limit(1), 1)
     assert sorted(tuple(r) for r in SF.read_batches(spark, path).collect()) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_counts_lose_nothing_when_files_come_out_of_order(spark, small_dir, feed_parts):
+    """Later files may bring much earlier posts; all of them count."""
+    from moodmap.plans import stream_jobs
+    from moodmap.sources import feed
+    from moodmap.streaming import archive as A
+    _, files = feed_parts
+    source = tempfile.mkdtemp(prefix="moodmap-src-")
+    _copy_parts(files[::-1], source, len(files))
+    stream = SF.read_post_stream(spark, "parquet", source, max_files_per_trigger=1)
+    posts = feed.accepted_posts(read_table(spark, small_dir, "feed_messages").transform(feed.with_parse_outcome))
+    counts = stream_jobs.count_feed(spark, stream, A.arrival_counts, "test_arrivals")
+    assert counts.agg(F.sum("n")).first()[0] == posts.count()
+
+
+def test_broken_attempt_is_not_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="moodmap-batches-"), "rows")
+    SF.batch_writer(path)(spark.createDataFrame([(1,), (2,)], "x int"), 0)
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(path, "batch=0", "attempt=zzz"))  # never recorded
+    assert sorted(r.x for r in SF.read_batches(spark, path).collect()) == [1, 2]
