@@ -70,8 +70,8 @@ class Kept:
         """The distinct words without a result. Call it before reading results, which it keeps."""
         if len(self._now) >= KEPT_WORDS:
             self._now, self._before = {}, self._now
-        found = set(words)
-        found.difference_update(self._now)
+        # ``difference`` looks the words up; ``difference_update`` would walk through all that is kept.
+        found = set(words).difference(self._now)
         old = found & self._before.keys()
         self._now.update((w, self._before[w]) for w in old)
         return list(found - old)
