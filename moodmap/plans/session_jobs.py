@@ -21,16 +21,21 @@ log = logging.getLogger(__name__)
 _SESSIONS: dict = {}
 
 
-def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed posts from the raw broker messages (the rejects are a separate table)."""
+def session_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed posts of all sessions from the raw broker messages."""
     posts, _ = feed.parse_posts(spread(tables(spark, base_dir).feed_messages))
     return posts
 
 
-def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages refused by ``parse_posts`` with the reason."""
-    _, rejects = feed.parse_posts(spread(tables(spark, base_dir).feed_messages))
-    return rejects
+def parse_posts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Typed posts from the raw broker messages.
+
+    Refused messages are appended, with the reason, to the table ``rejects`` in
+    the folder ``out`` (by default a new one).
+    """
+    posts, rejects = feed.parse_posts(spread(tables(spark, base_dir).feed_messages))
+    rejects.write.mode("append").parquet(os.path.join(out or output_dir(spark, "parsed_posts"), "rejects"))
+    return posts
 
 
 def route_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def analyzed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _SESSIONS:
         m = models(spark, base_dir)
-        numbered = numbered_session_posts(parse_posts(spark, base_dir)).withColumn("_k", F.struct("stream_id", "seq"))
+        numbered = numbered_session_posts(session_posts(spark, base_dir)).withColumn("_k", F.struct("stream_id", "seq"))
         out = analysis.analyze(numbered, m, key="_k", extra=["stream_id", "seq", "stored_at"])
         _SESSIONS[key] = checkpointed(out.drop("_k").withColumnRenamed("stored_at", "ts"))
     return _SESSIONS[key]
@@ -78,13 +83,13 @@ def _sums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members of each session's last-200 window after every post."""
-    seqs = numbered_session_posts(parse_posts(spark, base_dir)).select("stream_id", "seq")
+    seqs = numbered_session_posts(session_posts(spark, base_dir)).select("stream_id", "seq")
     return W.window_members(seqs, WINDOW)
 
 
 def recent_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each session's 200 newest posts, newest first."""
-    return W.recent(numbered_session_posts(parse_posts(spark, base_dir)), WINDOW)
+    return W.recent(numbered_session_posts(session_posts(spark, base_dir)), WINDOW)
 
 
 def rolling_sentiment_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +122,14 @@ def metric_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.shifts(W.polarity(_sums(spark, base_dir)), WINDOW, 25.0)
 
 
-def metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chart points per post: polarity, topic shares and topic polarities."""
+def metric_series(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Chart points per post: polarity, topic shares and topic polarities.
+
+    The points are appended to the table ``series`` in the folder ``out`` (by
+    default a new one), which feeds the live charts; the table is returned.
+    """
     analyzed = analyzed_sessions(spark, base_dir)
-    return W.series(_sums(spark, base_dir), analyzed.select("stream_id", "seq", "ts"), models(spark, base_dir).k)
+    points = W.series(_sums(spark, base_dir), analyzed.select("stream_id", "seq", "ts"), models(spark, base_dir).k)
+    path = os.path.join(out or output_dir(spark, "metric_series"), "series")
+    points.write.mode("append").parquet(path)
+    return spark.read.schema(points.schema).parquet(path)

@@ -3,8 +3,9 @@
 Each job starts a Structured Streaming query with a checkpoint in the shared
 checkpoint folder, processes everything available (a one-second trigger for
 the live jobs, ``availableNow`` for replay), stops, and returns the table the
-query wrote (one attempt per micro-batch). Rerunning from the same checkpoint
-resumes where it stopped.
+query wrote (one attempt per micro-batch). ``out`` names the job's folder for
+output and checkpoint: a job that is given the same one again resumes where it
+stopped. Without it, each call starts anew in its own folder.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return SF.read_post_stream(spark, "parquet", table_path(base_dir, "feed_messages"), max_files_per_trigger=1)
 
 
-def archive_feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_feed_posts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Append-only typed archive of every post arriving on the feed; rejects kept apart."""
-    out = output_dir(spark, "feed_archive")
+    out = out or output_dir(spark, "feed_archive")
     q = SF.archive_feed(_feed_stream(spark, base_dir), os.path.join(out, "posts"), os.path.join(out, "rejects"),
                         os.path.join(out, "_checkpoint"))
     _run(q)
@@ -46,21 +47,21 @@ def archive_feed_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 ANALYZED_COLUMNS = ["topic", "partition", "offset", "id", "sentiment", "topics", "text", "user_name"]
 
 
-def analyze_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def analyze_feed_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Every feed post analysed with frozen models in one-second micro-batches."""
     m = models(spark, base_dir)
-    out = output_dir(spark, "feed_analysis")
+    out = out or output_dir(spark, "feed_analysis")
     q = SF.analyze_feed(_feed_stream(spark, base_dir), m, os.path.join(out, "analyzed"),
                         os.path.join(out, "rejects"), os.path.join(out, "_checkpoint"))
     _run(q)
     return SF.read_batches(spark, os.path.join(out, "analyzed")).select(*ANALYZED_COLUMNS)
 
 
-def emit_session_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+def emit_session_updates(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Analysed posts kept by each session's settings in force, delivered once per session."""
     t = tables(spark, base_dir)
     m = models(spark, base_dir)
-    out = output_dir(spark, "session_updates")
+    out = out or output_dir(spark, "session_updates")
     keep = SF.settings_filter(spark, table_path(base_dir, "subscriptions"), t.follows)
     q = SF.analyze_feed(_feed_stream(spark, base_dir), m, os.path.join(out, "delivered"),
                         os.path.join(out, "rejects"), os.path.join(out, "_checkpoint"), keep=keep)
@@ -70,21 +71,21 @@ def emit_session_updates(spark: SparkSession, base_dir: str) -> DataFrame:
                        "text", "user_name")
 
 
-def stream_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_window_metrics(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Each session's last-200 window kept in state; the final metrics per session."""
     m = models(spark, base_dir)
-    out = output_dir(spark, "window_metrics")
+    out = out or output_dir(spark, "window_metrics")
     q = SW.window_metrics_stream(_feed_stream(spark, base_dir), m, os.path.join(out, "metrics"),
                                  os.path.join(out, "state"), os.path.join(out, "_checkpoint"))
     _run(q)
     return SW.final_metrics(spark, os.path.join(out, "metrics"))
 
 
-def live_session_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_session_dashboard(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Route each session's posts by its settings, analyse them and keep the window charts current."""
     t = tables(spark, base_dir)
     m = models(spark, base_dir)
-    out = output_dir(spark, "dashboard")
+    out = out or output_dir(spark, "dashboard")
     keep = SF.settings_filter(spark, table_path(base_dir, "subscriptions"), t.follows)
     q = SW.window_metrics_stream(_feed_stream(spark, base_dir), m, os.path.join(out, "metrics"),
                                  os.path.join(out, "state"), os.path.join(out, "_checkpoint"), keep=keep)
@@ -92,9 +93,9 @@ def live_session_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return SW.final_metrics(spark, os.path.join(out, "metrics"))
 
 
-def replay_archive_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def replay_archive_stream(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Stored posts replayed as a bounded stream until caught up, numbered in (stored_at, id) order."""
-    out = output_dir(spark, "replay")
+    out = out or output_dir(spark, "replay")
     q = A.replay_archive(spark, table_path(base_dir, "archived_posts"), SF.ARCHIVE_SCHEMA,
                          os.path.join(out, "rows"), os.path.join(out, "_checkpoint"))
     q.awaitTermination()

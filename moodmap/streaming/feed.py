@@ -34,7 +34,7 @@ ARCHIVE_SCHEMA = ("id bigint, created_at string, text string, lang string, user_
 
 
 #: Records of completed attempts.
-COMMIT_SCHEMA = "batch long, attempt string"
+COMMIT_SCHEMA = "attempt string, batch long"
 
 
 def read_post_stream(spark: SparkSession, source: str = "parquet", path: str | None = None,
@@ -77,16 +77,22 @@ def file_stream(spark: SparkSession, source: str, path: str, schema: str, option
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """Writes each attempt of a micro-batch into a new ``path/batch=<id>/attempt=<uuid>`` folder.
 
-    An attempt is recorded in ``path-committed`` once its write has returned.
+    An attempt is recorded in ``path-committed/batch=<id>`` once its write has returned.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         df.write.mode("errorifexists").format(fmt).save(os.path.join(path, f"batch={batch_id}", f"attempt={attempt}"))
-        record = df.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{path}-committed")
+        record = df.sparkSession.createDataFrame([(attempt,)], "attempt string")
+        record.coalesce(1).write.mode("append").parquet(f"{path}-committed/batch={batch_id}")
     return write
 
 
+def committed_attempt(spark: SparkSession, path: str, batch_id: int) -> str:
+    """The complete attempt of one batch that readers use; an error if there is none."""
+    records = spark.read.schema("attempt string").parquet(f"{path}-committed/batch={batch_id}")
+    return records.agg(F.max("attempt")).first()[0]
+
+
 def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
     """One complete attempt ``(batch, attempt)`` per batch; none before the first batch."""
     try:

@@ -1,13 +1,16 @@
 """Count-window metrics on a live feed, with the window kept as versioned state.
 
-Each micro-batch analyses its posts, numbers them after the session's last
-``seq``, and computes the metrics of each session's current window from the
-previous state (at most ``size`` posts per session) plus the new posts. The
-new state and the batch's metrics are written as new versions, never over
-older ones: a replayed batch reads the same previous state and writes the same
-output again, and readers keep one attempt per batch, so restarts neither lose
-nor repeat anything. Sessions idle longer than ``idle_timeout_hours`` are
-dropped from the state.
+The state holds, per session, how many posts have arrived and the posts of its
+current window (at most ``size``). Posts are ordered by arrival, partition and
+offset, never by batch, so any split of the feed into micro-batches ends in the
+same windows. Of a batch, only each session's newest ``size`` posts are
+analysed; the others can't be in the window. The new state and the batch's
+metrics are written as new versions, never over older ones: a replayed batch
+reads the same previous state, and readers keep one attempt per batch, so
+restarts neither lose nor repeat anything.
+
+When a session was idle for longer than ``idle_timeout_hours``, its window
+starts anew with the next post, while ``last_seq`` counts on.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from moodmap.operators import analysis, windows as W
 from moodmap.operators.analysis import TOPIC_MAP_TYPE, Models
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
-from moodmap.streaming.feed import batch_writer, committed_attempts, read_batches
+from moodmap.streaming.feed import batch_writer, committed_attempt, read_batches
 
-STATE_SCHEMA = (f"stream_id string, seq bigint, arrived_at timestamp, sentiment string, "
-                f"topics {TOPIC_MAP_TYPE}, batch bigint")
+#: The order of a session's posts.
+ARRIVAL = ["arrived_at", "partition", "offset"]
+WINDOW_POST = [*ARRIVAL, "sentiment", "topics"]
+STATE_SCHEMA = (f"stream_id string, total bigint, posts array<struct<arrived_at: timestamp, partition: int, "
+                f"offset: bigint, sentiment: string, topics: {TOPIC_MAP_TYPE}>>")
 METRICS_SCHEMA = ("stream_id string, last_seq bigint, n bigint, pct_positive double, pct_negative double, "
                   "pct_neutral double, pct_irrelevant double, polarity double, topic_share map<int,double>, "
                   "topic_polarity map<int,bigint>")
@@ -33,26 +39,33 @@ METRICS_COLUMNS = ["stream_id", "last_seq", "n", "pct_positive", "pct_negative",
 
 
 def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """The state written by the latest batch before ``batch_id`` (empty at the start).
+    """The state that the batch before ``batch_id`` wrote: one row per session; empty at the start.
 
     Every batch writes its state as a new version and nothing is overwritten,
     so a replayed batch reads exactly the input it read the first time.
     """
-    last = committed_attempts(spark, state_path).filter(F.col("batch") < batch_id).orderBy(F.desc("batch")).first()
-    if last is None:
-        return spark.createDataFrame([], STATE_SCHEMA).drop("batch")
-    one = spark.read.parquet(os.path.join(state_path, f"batch={last.batch}", f"attempt={last.attempt}"))
-    return one.select("stream_id", "seq", "arrived_at", "sentiment", "topics")
+    if batch_id == 0:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    attempt = committed_attempt(spark, state_path, batch_id - 1)
+    path = os.path.join(state_path, f"batch={batch_id - 1}", f"attempt={attempt}")
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
-def _write_state(state: DataFrame, state_path: str, batch_id: int) -> None:
-    batch_writer(state_path)(state.select("stream_id", "seq", "arrived_at", "sentiment", "topics"), batch_id)
+def newest_posts(posts: DataFrame, size: int) -> DataFrame:
+    """Each session's ``size`` newest posts, with ``age`` 1 for the newest. Spark cuts before it shuffles."""
+    newest = Window.partitionBy("stream_id").orderBy(*[F.desc(c) for c in ARRIVAL])
+    return posts.withColumn("age", F.row_number().over(newest)).filter(F.col("age") <= size)
 
 
-def window_tail(combined: DataFrame, size: int) -> DataFrame:
-    """Each session's last ``size`` posts: its current window."""
-    last = combined.groupBy("stream_id").agg(F.max("seq").alias("_m"))
-    return combined.join(last, "stream_id").filter(F.col("seq") > F.col("_m") - size).drop("_m")
+def since_idle(posts: DataFrame, idle_timeout_hours: float) -> DataFrame:
+    """The posts since their session was last idle for longer than the timeout."""
+    order = Window.partitionBy("stream_id").orderBy(*ARRIVAL)
+    idle = F.expr(f"INTERVAL {int(idle_timeout_hours * 3600)} SECONDS")
+    anew = F.coalesce(F.col("arrived_at") > F.lag("arrived_at").over(order) + idle, F.lit(False))
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    return (posts.withColumn("_anew", anew.cast("int"))
+            .withColumn("_later", F.coalesce(F.sum("_anew").over(later), F.lit(0)))
+            .filter("_later = 0").drop("_anew", "_later"))
 
 
 def window_end_metrics(window: DataFrame, k: int) -> DataFrame:
@@ -93,45 +106,46 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
     spark = stream.sparkSession
     out_w = batch_writer(out_path)
 
+    write_state = batch_writer(state_path)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        outcome = spread(batch).transform(feed.with_parse_outcome)
-        posts = feed.accepted_posts(outcome)
+        posts = feed.accepted_posts(spread(batch).transform(feed.with_parse_outcome))
         if keep is not None:
             posts = keep(posts)
-        keyed = posts.withColumn("_k", F.struct("topic", "partition", "offset"))
-        analyzed = analysis.analyze(keyed, models, key="_k", extra=["topic", "partition", "offset", "stored_at"])
-        analyzed = analyzed.select(F.col("topic").alias("stream_id"), "partition", "offset",
-                                   F.col("stored_at").alias("arrived_at"), "sentiment", "topics").persist()
-        prev = previous_state(spark, state_path, batch_id).persist()
-        if analyzed.count() == 0:
-            _write_state(prev, state_path, batch_id)
-            prev.unpersist()
-            analyzed.unpersist()
+        posts = posts.select(F.col("topic").alias("stream_id"), F.col("stored_at").alias("arrived_at"),
+                             "partition", "offset", "text", "user_name").persist()
+        previous = previous_state(spark, state_path, batch_id)
+        if posts.isEmpty():
+            write_state(previous, batch_id)
+            posts.unpersist()
             return
-        last = prev.groupBy("stream_id").agg(F.max("seq").alias("_last"))
-        order = Window.partitionBy("stream_id").orderBy("arrived_at", "partition", "offset")
-        new = (analyzed.withColumn("_r", F.row_number().over(order)).join(last, "stream_id", "left")
-               .select("stream_id", (F.coalesce("_last", F.lit(0)) + F.col("_r")).alias("seq"),
-                       "arrived_at", "sentiment", "topics"))
-        combined = prev.unionByName(new)
-        window = window_tail(combined, size).persist()
-        out_w(window_end_metrics(window.join(new.select("stream_id").distinct(), "stream_id"), models.k),
-              batch_id)
-        newest = window.agg(F.max("arrived_at")).first()[0]
-        recent = window.groupBy("stream_id").agg(F.max("arrived_at").alias("_t"))
+        totals = (posts.groupBy("stream_id").agg(F.count(F.lit(1)).alias("arrived"))
+                  .join(previous.select("stream_id", "total"), "stream_id", "full")
+                  .select("stream_id", F.col("arrived").isNotNull().alias("updated"),
+                          (F.coalesce("total", F.lit(0)) + F.coalesce("arrived", F.lit(0))).alias("total")))
+        newest = newest_posts(posts, size).withColumn("_k", F.struct("stream_id", "partition", "offset"))
+        analyzed = analysis.analyze(newest, models, key="_k", extra=["stream_id", *ARRIVAL])
+        both = (previous.select("stream_id", F.inline("posts"))
+                .unionByName(analyzed.select("stream_id", *WINDOW_POST)))
+        window = (since_idle(newest_posts(both, size), idle_timeout_hours).join(totals, "stream_id")
+                  .withColumn("seq", F.col("total") - F.col("age") + 1).persist())
+        out_w(window_end_metrics(window.filter("updated"), models.k), batch_id)
+        # Sessions that are idle now keep their count only.
+        latest = window.agg(F.max("arrived_at")).first()[0]
         idle = F.expr(f"INTERVAL {int(idle_timeout_hours * 3600)} SECONDS")
-        kept = window.join(recent, "stream_id").filter(F.col("_t") >= F.lit(newest) - idle).drop("_t")
-        _write_state(kept, state_path, batch_id)
+        kept = window.groupBy("stream_id").agg(F.collect_list(F.struct(*WINDOW_POST)).alias("posts"),
+                                               F.max("arrived_at").alias("last"))
+        kept = kept.filter(F.col("last") >= F.lit(latest) - idle)
+        write_state(totals.join(kept, "stream_id", "left").select("stream_id", "total", "posts"), batch_id)
         window.unpersist()
-        prev.unpersist()
-        analyzed.unpersist()
+        posts.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def final_metrics(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest metrics row of every session."""
+    """The latest metrics row of every session; ``last_seq`` grows with every update."""
     rows = read_batches(spark, out_path, empty_schema=METRICS_SCHEMA)
     latest = rows.groupBy("stream_id").agg(F.max("last_seq").alias("last_seq"))
     return rows.join(latest, ["stream_id", "last_seq"]).select(*METRICS_COLUMNS)

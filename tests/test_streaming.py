@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from moodmap.operators import analysis, windows as W
 from moodmap.plans import session_jobs
@@ -133,3 +133,57 @@ def test_broken_attempt_is_not_read(spark):
     SF.batch_writer(path)(spark.createDataFrame([(1,), (2,)], "x int"), 0)
     spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(path, "batch=0", "attempt=zzz"))  # never recorded
     assert sorted(r.x for r in SF.read_batches(spark, path).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("timeout_hours", [1.0, 720.0])
+def test_window_does_not_depend_on_batches(spark, small_dir, timeout_hours):
+    """Posts dealt to batches at random end in the windows of the whole feed; idle sessions go on counting."""
+    m = models(spark, small_dir)
+    source, out = (tempfile.mkdtemp(prefix="moodmap-test-") for _ in range(2))
+    messages = read_table(spark, small_dir, "feed_messages")
+    # A short timeout only promises this for batches in arrival order.
+    deal = F.ntile(3).over(Window.orderBy("arrived_at" if timeout_hours < 720 else F.xxhash64("topic", "offset")))
+    dealt = messages.withColumn("part", deal).persist()
+    size = 40
+    for part in (1, 2, 3):
+        dealt.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(source)
+        stream = SF.read_post_stream(spark, "parquet", source)
+        query = SW.window_metrics_stream(stream, m, f"{out}/m", f"{out}/s", f"{out}/ck", size=size,
+                                         idle_timeout_hours=timeout_hours)
+        query.processAllAvailable()
+        query.stop()
+    got = {r.stream_id: r for r in SW.final_metrics(spark, f"{out}/m").collect()}
+    sessions: dict = {}
+    for r in session_jobs.analyzed_sessions(spark, small_dir).orderBy("stream_id", "seq").collect():
+        sessions.setdefault(r.stream_id, []).append(r)
+    assert set(got) == set(sessions)
+    for name, posts in sessions.items():
+        start = max([0] + [i for i in range(1, len(posts))
+                           if (posts[i].ts - posts[i - 1].ts).total_seconds() > timeout_hours * 3600])
+        window = posts[max(start, len(posts) - size):]
+        assert (got[name].last_seq, got[name].n) == (len(posts), len(window))
+        for label in ("positive", "negative", "neutral", "irrelevant"):
+            share = 100 * sum(p.sentiment == label for p in window) / len(window)
+            assert got[name][f"pct_{label}"] == pytest.approx(share)
+
+
+def test_job_resumes_in_its_folder(spark, small_dir):
+    """A second run over the same folder adds nothing, and a broken attempt left there isn't read."""
+    from moodmap.plans import stream_jobs
+    out = tempfile.mkdtemp(prefix="moodmap-test-")
+    first = stream_jobs.archive_feed_posts(spark, small_dir, out).collect()
+    broken = SF.read_batches(spark, f"{out}/posts").limit(3)
+    broken.write.parquet(f"{out}/posts/batch=0/attempt=zzz")  # never recorded
+    assert_same_rows(stream_jobs.archive_feed_posts(spark, small_dir, out).collect(), first)
+    assert len(first) == session_jobs.session_posts(spark, small_dir).count()
+
+
+def test_side_tables_are_appended(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="moodmap-test-")
+    accepted = session_jobs.parse_posts(spark, small_dir, out).count()
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert accepted + rejects.count() == read_table(spark, small_dir, "feed_messages").count()
+    assert rejects.filter("reason IS NULL").isEmpty()
+    once = session_jobs.metric_series(spark, small_dir, out).count()
+    assert once > 0
+    assert session_jobs.metric_series(spark, small_dir, out).count() == 2 * once

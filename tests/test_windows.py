@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmap.operators import windows as W
-from moodmap.streaming.windows import window_end_metrics, window_tail
+from moodmap.streaming.windows import window_end_metrics
 
 MAP = "map<int,struct<probability:double,terms:array<string>>>"
 
@@ -85,7 +85,7 @@ def test_window_members_and_recent(spark):
 
 def test_window_end_metrics_equal_batch(spark):
     analyzed = _analyzed(spark, FIXTURE)
-    row = window_end_metrics(window_tail(analyzed.filter("seq <= 4"), 3), 2).collect()[0]
+    row = window_end_metrics(analyzed.filter("seq BETWEEN 2 AND 4"), 2).collect()[0]
     assert row.last_seq == 4
     assert row.n == 3 and row.pct_irrelevant == pytest.approx(100 / 3)
     assert row.topic_polarity == {0: 0, 1: 0}
