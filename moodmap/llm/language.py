@@ -104,16 +104,30 @@ class LanguageModel:
         return names, np.clip(cosines.max(axis=1), 0, 1).astype(np.float64)
 
 
+def smallest_hashes(keys: DataFrame, per_language: int) -> DataFrame:
+    """For each lang of ``keys`` (doc_id, lang), the ``per_language`` rows whose ids have the smallest hashes.
+
+    Counts by the hash's first 12 bits tell how far to look, so that only
+    about one in 4,096 rows of a common language, and not all, is sorted in a task.
+    """
+    keys = keys.withColumn("hash", F.xxhash64("doc_id")).withColumn("first_bits", F.shiftright("hash", 52))
+    upwards = Window.partitionBy("lang").orderBy("first_bits")
+    counts = keys.groupBy("lang", "first_bits").count()
+    last = stored(counts.withColumn("before", F.sum("count").over(upwards) - F.col("count"))
+                  .where(F.col("before") < per_language).groupBy("lang").agg(F.max("first_bits").alias("last")), "language-cuts")
+    rank = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    return (keys.join(last, "lang").where("first_bits <= last").withColumn("rank", F.row_number().over(rank))
+            .where(F.col("rank") <= per_language).select("doc_id", "lang").distinct())
+
+
 def fit_languages(docs: DataFrame, per_language: int = 1500, dimensions: int = 512) -> LanguageModel:
     """Learn the languages of ``docs`` from text and lang; rows without lang are ignored.
 
     Each language is learned from at most ``per_language`` documents, those
     whose ids have the smallest hashes.
     """
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     keys = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string")).dropna()
-    chosen = stored(keys.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language)
-                    .drop("rank").distinct(), "language-sample")
+    chosen = stored(smallest_hashes(keys, per_language), "language-sample")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
     sample = stored(texts.join(chosen, ["doc_id", "lang"]).select("lang", "text"), "language-texts")
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from moodmap.llm import language, packing, quality
 from moodmap.llm.token_counts import LongestMatchCounter, count_tokens
 from moodmap.llm.word_bpe import encoder, read_tokenizer
@@ -118,3 +120,13 @@ def test_language(spark):
     assert names == [r[2] for r in rows[100:]] + ["und"] * 3
     assert (scores >= 0).all() and (scores <= 1).all()
     assert language.fit_languages(docs.limit(0)).predict(["lora"])[0] == ["und"]
+
+
+def test_language_sample_is_the_smallest_hashes(spark):
+    from pyspark.sql import Window
+    from moodmap.llm.language import smallest_hashes
+    keys = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 50 = 0, 'rare', 'common') AS lang")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    plain = keys.withColumn("rank", rank).where("rank <= 300").select("doc_id", "lang")
+    assert {*smallest_hashes(keys, 300).collect()} == {*plain.collect()}
+    assert smallest_hashes(keys.limit(0), 300).count() == 0
