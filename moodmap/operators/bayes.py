@@ -141,3 +141,46 @@ def predict_bernoulli(docs: DataFrame, model: DataFrame, features: str = "term_i
     scores = {l: F.lit(p + absent[l]) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0))
               for i, (l, p) in enumerate(labels)}
     return sums.select(key, _argmax_label(scores).alias("sentiment"))
+
+
+def predict_across_groups(rows: DataFrame, labels: list[str], vocab_size: int, group: str,
+                          label: str = "sentiment", features: str = "term_ids", doc: str = "id") -> DataFrame:
+    """``(held, doc, predicted)``: each row's label under the multinomial model of all other groups.
+
+    ``held`` is a struct of the group, so that rows without one form a group
+    too. The model of a group is fitted on every row but those whose document
+    occurs in the group. No model is built per group: the counts of the left-out
+    rows are taken off the counts of all rows, for just the terms that the
+    group's documents hold. ``predicted`` is NULL where no row is left to learn from.
+    """
+    base = rows.select(F.struct(F.col(group)).alias("held"), doc, F.col(label).alias("label"),
+                       F.array_distinct(features).alias("f"))
+
+    def stats(prefix: str) -> list[Column]:
+        return [c for i, l in enumerate(labels) for c in (
+            F.count_if(F.col("label") == l).alias(f"{prefix}n{i}"),
+            F.sum(F.when(F.col("label") == l, F.size("f")).otherwise(0)).alias(f"{prefix}t{i}"))]
+
+    def term_stats(prefix: str) -> list[Column]:
+        return [F.count_if(F.col("label") == l).alias(f"{prefix}{i}") for i, l in enumerate(labels)]
+
+    total = base.agg(*stats("")).first()
+    members = base.select("held", doc, "f").dropDuplicates(["held", doc])
+    left_out = members.select("held", doc).join(base.select(doc, "label", "f"), doc)
+    by_term = base.select("label", F.explode("f").alias("w")).groupBy("w").agg(*term_stats("d"))
+    out_term = (left_out.select("held", "label", F.explode("f").alias("w"))
+                .groupBy("held", "w").agg(*term_stats("e")))
+    terms = (members.select("held", doc, F.explode_outer("f").alias("w"))
+             .join(by_term, "w", "left").join(out_term, ["held", "w"], "left"))
+    sums = terms.groupBy("held", doc).agg(
+        F.count("w").alias("m"),
+        *[F.sum(F.log(F.col(f"d{i}") - F.col(f"e{i}") + 1.0)).alias(f"s{i}") for i in range(len(labels))])
+    scored = sums.join(left_out.groupBy("held").agg(*stats("x")), "held")
+    seen = [F.lit(total[f"n{i}"] or 0) - F.col(f"xn{i}") for i in range(len(labels))]
+    n = sum(seen[1:], seen[0])
+    scores = {}
+    for i, l in enumerate(labels):
+        size = F.lit(total[f"t{i}"] or 0) - F.col(f"xt{i}") + F.lit(float(vocab_size))
+        words = F.when(F.col("m") > 0, F.col(f"s{i}") - F.col("m") * F.log(size)).otherwise(0.0)
+        scores[l] = F.when(seen[i] > 0, F.log(seen[i] / n) + words)
+    return scored.select("held", doc, _argmax_label(scores).alias("predicted"))

@@ -86,16 +86,37 @@ def constant_baseline(df: DataFrame, label: str = "neutral", gold: str = "gold")
 def threshold_sweep(df: DataFrame, grid: list[float], score: str = "compound", gold: str = "gold") -> DataFrame:
     """Accuracy of the symmetric neutral band for each threshold; the best (smallest on ties) is flagged."""
     from moodmap.operators.lexicon import label_by_threshold
-    n = df.count()
     exploded = df.select(score, gold, F.explode(F.array(*[F.lit(float(t)) for t in grid])).alias("t"))
     ok = F.coalesce(label_by_threshold(F.col(score), F.col("t")) == F.col(gold), F.lit(False))
-    counts = exploded.groupBy("t").agg(F.count_if(ok).cast("long").alias("correct"))
+    counts = exploded.groupBy("t").agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).cast("long").alias("correct"))
     spark = df.sparkSession
     all_t = spark.createDataFrame([(float(t),) for t in grid], "t double")
-    out = all_t.join(counts, "t", "left").select("t", F.coalesce("correct", F.lit(0)).cast("long").alias("correct"))
+    out = all_t.join(counts, "t", "left").select("t", "n", F.coalesce("correct", F.lit(0)).cast("long").alias("correct"))
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("correct").desc(), F.col("t").asc()))
     return out.select("t", "correct",
-                      F.try_divide(F.col("correct").cast("double"), F.nullif(F.lit(n), F.lit(0))).alias("accuracy"),
+                      F.try_divide(F.col("correct").cast("double"), F.col("n")).alias("accuracy"),
+                      (rank == 1).alias("best"))
+
+
+def magnitude_sweep(scored: DataFrame, gold: str = "sentiment") -> DataFrame:
+    """Accuracy of calling scores below a magnitude neutral, for every magnitude that occurs.
+
+    Rows count once per magnitude first; the running sums then go over the
+    distinct magnitudes, which the scoring service rounds to one decimal. Rows
+    without a score or magnitude are left out.
+    """
+    from moodmap.operators.lexicon import label_by_sign
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("score", "magnitude")]
+    per = scored.filter(known[0] & known[1]).groupBy(F.col("magnitude").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(gold) == "neutral").alias("neutral"),
+        F.count_if(F.col(gold) == label_by_sign(F.col("score"))).alias("signed"))
+    whole = Window.partitionBy(F.lit(0))
+    below = whole.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    correct = (F.coalesce(F.sum("neutral").over(below), F.lit(0)) + F.sum("signed").over(whole)
+               - F.coalesce(F.sum("signed").over(below), F.lit(0)))
+    out = per.select("t", correct.cast("long").alias("correct"), F.sum("n").over(whole).alias("n"))
+    rank = F.row_number().over(whole.orderBy(F.col("correct").desc(), F.col("t").asc()))
+    return out.select("t", "correct", (F.col("correct").cast("double") / F.col("n")).alias("accuracy"),
                       (rank == 1).alias("best"))
 
 

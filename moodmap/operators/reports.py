@@ -147,3 +147,66 @@ def keyword_topic_map(hits: DataFrame, doc_topics: DataFrame) -> DataFrame:
     kw = Window.partitionBy("keyword")
     return per.select("keyword", F.col("topic_id").cast("int"), "posts", "weight",
                       F.try_divide(F.col("weight"), F.sum("weight").over(kw)).alias("share"))
+
+
+def topic_drift(baseline: DataFrame, current: DataFrame, k: int) -> DataFrame:
+    """Topic shares of two sets of post-topic weights and their difference; NULL shares for a side without posts."""
+    b = topic_prevalence(baseline, k).select("topic_id", F.col("share").alias("baseline_share"))
+    c = topic_prevalence(current, k).select("topic_id", F.col("share").alias("current_share"))
+    return b.join(c, "topic_id").select("topic_id", "baseline_share", "current_share",
+                                        (F.col("current_share") - F.col("baseline_share")).alias("change"))
+
+
+def topic_opinion_map(top: DataFrame, scaled: DataFrame) -> DataFrame:
+    """Vertices of the topic map: topics in their display scales, and their top terms, white and of one size."""
+    edges = top.groupBy("topic_id").agg(F.count(F.lit(1)).alias("degree"))
+    topics = scaled.join(edges, "topic_id", "left").select(
+        F.col("topic_id").cast("string").alias("vertex"), F.lit("topic").alias("kind"),
+        F.coalesce("degree", F.lit(0)).cast("long").alias("degree"), "size", "hue", "saturation")
+    terms = top.groupBy(F.col("term").alias("vertex")).agg(F.count(F.lit(1)).cast("long").alias("degree")).select(
+        "vertex", F.lit("term").alias("kind"), "degree", F.lit(1000.0).alias("size"),
+        F.lit(None).cast("double").alias("hue"), F.lit(0.0).alias("saturation"))
+    return topics.unionByName(terms)
+
+
+def session_topic_report(rows: DataFrame, sessions: DataFrame, archive: DataFrame, k: int) -> DataFrame:
+    """Sentiment per session and topic beside the archive's percentages for the topic.
+
+    ``rows`` has ``(stream_id, sentiment, topic_id, weight)`` per post and topic,
+    ``sessions`` ``(stream_id, posts)``, and ``archive`` is a ``sentiment_topic_report``.
+    """
+    sums = rows.groupBy("stream_id", "topic_id").pivot("sentiment", REPORT_LABELS).agg(F.sum("weight"))
+    grid = sessions.select("stream_id", "posts", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("topic_id"))
+    ws = [F.coalesce(F.col(l), F.lit(0.0)) for l in REPORT_LABELS]
+    out = grid.join(sums, ["stream_id", "topic_id"], "left").select(
+        "stream_id", "topic_id", F.col("posts").cast("long").alias("posts"),
+        *[w.alias(f"w_{l}") for l, w in zip(REPORT_LABELS, ws)], (ws[0] + ws[1] + ws[2] + ws[3]).alias("total"))
+    shares = [f"pct_{l}" for l in REPORT_LABELS] + ["pct_posts"]
+    known = archive.select("topic_id", "terms", *[F.col(c).alias(f"archive_{c}") for c in shares])
+    return out.join(known, "topic_id").select(
+        "stream_id", "topic_id", "terms", "posts", *[f"w_{l}" for l in REPORT_LABELS], "total",
+        *[F.try_divide(F.col(f"w_{l}") * 100.0, F.col("total")).alias(f"pct_{l}") for l in REPORT_LABELS],
+        (F.col("total") * 100.0 / F.col("posts")).alias("pct_posts"), *[f"archive_{c}" for c in shares])
+
+
+def account_sentiment_trend(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and day: the posts that address the account, by label, and their polarity.
+
+    A post addresses the accounts it replies to or mentions, each once, but not
+    its own author or the author of the post it repeats. ``posts`` has ``day``,
+    ``sentiment``, ``user_id``, ``retweeted_user_id``, ``in_reply_to_user_id`` and
+    ``mention_ids``; posts without a day are left out.
+    """
+    mentioned = F.coalesce("mention_ids", F.array().cast("array<bigint>"))
+    named = F.array_distinct(F.concat(mentioned, F.array("in_reply_to_user_id")))
+    addressed = (posts.filter(F.col("day").isNotNull())
+                 .select("day", "sentiment", "user_id", "retweeted_user_id", F.explode(named).alias("account_id"))
+                 .join(accounts.select("account_id"), "account_id")
+                 .filter(~F.col("account_id").eqNullSafe(F.col("user_id"))
+                         & ~F.col("account_id").eqNullSafe(F.col("retweeted_user_id"))))
+    order = ["positive", "negative", "neutral", "irrelevant"]
+    counts = addressed.groupBy("account_id", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("posts"),
+        *[F.count_if(F.col("sentiment") == l).cast("long").alias(l) for l in order])
+    both = F.nullif(F.col("positive") + F.col("negative"), F.lit(0))
+    return counts.select("*", F.try_divide(F.col("positive") * 100.0, both).alias("polarity"))

@@ -156,3 +156,42 @@ def topic_overlap(top: DataFrame, k: int) -> DataFrame:
     return (grid.join(shared, ["topic_a", "topic_b"], "left")
             .select(F.col("topic_a").cast("int"), F.col("topic_b").cast("int"),
                     F.coalesce(F.col("shared"), F.lit(0)).cast("long").alias("shared")))
+
+
+def top_term_lists(model: DataFrame, k: int, n: int = 5) -> DataFrame:
+    """``(topic_id, terms)`` for topics 0 to ``k - 1``, highest weight first; [] for a topic without terms."""
+    grid = model.sparkSession.range(k).select(F.col("id").cast("int").alias("topic_id"))
+    return (grid.join(topic_labels(top_terms(model, n)), "topic_id", "left")
+            .select("topic_id", F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
+
+
+def shared_top_terms(a: DataFrame, b: DataFrame, k: int, n: int = 5) -> DataFrame:
+    """For every pair of a topic of model ``a`` and one of model ``b``: both top-term lists and how many they share."""
+    left = top_term_lists(a, k, n).select(F.col("topic_id").alias("topic_a"), F.col("terms").alias("terms_a"),
+                                          F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("topic_b"))
+    right = top_term_lists(b, k, n).select(F.col("topic_id").alias("topic_b"), F.col("terms").alias("terms_b"))
+    return (left.join(right, "topic_b")
+            .select("topic_a", "topic_b", "terms_a", "terms_b",
+                    F.size(F.array_intersect("terms_a", "terms_b")).cast("long").alias("shared")))
+
+
+def topic_coherence(docs: DataFrame, lists: DataFrame, tokens: str = "topic_tokens") -> DataFrame:
+    """Adds ``coherence`` to rows with ``terms``: how often a topic's top terms occur in the same posts.
+
+    It is the mean of ``ln((D(a, b) + 1) / D(a))`` over the pairs of terms with
+    ``a`` before ``b``, where ``D`` counts the posts holding a term or both.
+    Only posts and terms that a list names are paired, within each post. NULL
+    for lists of fewer than two terms.
+    """
+    ranked = lists.withColumn("_list", F.xxhash64(*[c for c in lists.columns]))
+    pairs = (ranked.select("_list", "terms", F.posexplode("terms").alias("i", "a"))
+             .select("_list", "a", F.explode(F.slice("terms", F.col("i") + 1, F.size("terms"))).alias("b")))
+    wanted = pairs.select("a", "b").distinct()
+    words = F.array_distinct(tokens)
+    held = docs.select(words.alias("words"), F.explode(words).alias("a"))
+    counts = (held.join(wanted, "a").filter(F.array_contains("words", F.col("b")))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("d")))
+    single = counts.filter(F.col("a") == F.col("b")).select("a", F.col("d").alias("da"))
+    scored = (pairs.filter(F.col("a") != F.col("b")).join(counts, ["a", "b"], "left").join(single, "a")
+              .groupBy("_list").agg(F.avg(F.log((F.coalesce("d", F.lit(0)) + 1.0) / F.col("da"))).alias("coherence")))
+    return ranked.join(scored, "_list", "left").drop("_list")

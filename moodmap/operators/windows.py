@@ -134,6 +134,25 @@ def shifts(pol: DataFrame, lag: int = 200, threshold: float = 25.0) -> DataFrame
             .select("stream_id", "seq", "polarity", "previous", "change"))
 
 
+def topic_shifts(sums: DataFrame, times: DataFrame, k: int, size: int = 200, lag: int = 200,
+                 threshold: float = 5.0) -> DataFrame:
+    """Topics whose share of a full window moved by at least ``threshold`` points since ``lag`` posts earlier.
+
+    A topic absent from a window has share 0 there, so topics that appear or
+    vanish are reported too. ``times`` gives ``ts`` per ``(stream_id, seq)``.
+    """
+    shares = F.array(*[_fixed(f"w_{t}") * 100.0 / F.col("n") for t in range(k)])
+    full = sums.filter(F.col("seq") >= size).select("stream_id", "seq", shares.alias("shares"))
+    earlier = full.select("stream_id", (F.col("seq") + lag).alias("seq"), F.col("shares").alias("before"))
+    moved = (full.join(earlier, ["stream_id", "seq"])
+             .select("stream_id", "seq", "before", F.posexplode("shares").alias("topic_id", "share"))
+             .withColumn("previous", F.col("before")[F.col("topic_id")])
+             .withColumn("change", F.col("share") - F.col("previous"))
+             .filter(F.abs(F.round("change", 9)) >= threshold))
+    return (moved.join(times, ["stream_id", "seq"])
+            .select("stream_id", "seq", "ts", "topic_id", "share", "previous", "change"))
+
+
 def series(sums: DataFrame, times: DataFrame, k: int) -> DataFrame:
     """Long table of chart points: polarity, topic share and topic polarity per post."""
     pol = polarity(sums).filter(F.col("polarity").isNotNull()).select(

@@ -22,6 +22,8 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
 
 
 _DOCS: dict = {}
+#: Analysed session posts, kept by the session jobs; they hold labels and topics of the models above.
+ANALYZED_SESSIONS: dict = {}
 
 
 def corpus_docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,3 +57,4 @@ def clear_models() -> None:
         docs.unpersist()
     _MODELS.clear()
     _DOCS.clear()
+    ANALYZED_SESSIONS.clear()

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from moodmap.operators import analysis, factorization as NMF, lda as LDA
-from moodmap.operators import reports as R, topics as TP, vocabulary as V
-from moodmap.plans.common import corpus_docs, models
+from moodmap.operators import reports as R, subscriptions as S, topics as TP, vocabulary as V
+from moodmap.plans.common import corpus_docs, models, tables
+from moodmap.plans.session_jobs import session_posts
 from moodmap.session import checkpointed, output_dir
 
 LDA_SEED = 42
@@ -67,21 +69,55 @@ def fit_nmf_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     return spark.read.parquet(os.path.join(out, "topics"))
 
 
+def _archive_report(spark: SparkSession, base_dir: str, fitted: LDA.FittedLDA) -> DataFrame:
+    """Sentiment per fitted topic over the English archive."""
+    m = models(spark, base_dir)
+    docs = corpus_docs(spark, base_dir)
+    doc_topics = LDA.infer_topics_lda(docs, fitted, LDA.vocabulary_list(m.vocab), m.min_prob)
+    analyzed = checkpointed(doc_topics.join(analysis.post_sentiment(docs, m), "id"))
+    return R.sentiment_topic_report(R.sentiment_by_topic(analyzed, len(fitted.doc_prior)),
+                                    TP.topic_labels(TP.top_terms(fitted.topics, 5)), docs.count())
+
+
 def topic_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What people talk about and how they feel: fitted topics, predicted labels, per-topic report."""
     m = models(spark, base_dir)
-    docs = corpus_docs(spark, base_dir)
     fitted = fit_topic_model(spark, base_dir)
     _save_lda(spark, fitted, m.vocab, "report_topic_model")
     out = output_dir(spark, "topic_sentiment_report")
     m.classifier.write.parquet(os.path.join(out, "classifier"))
-    terms = LDA.vocabulary_list(m.vocab)
-    doc_topics = LDA.infer_topics_lda(docs, fitted, terms, m.min_prob)
-    sentiment = analysis.post_sentiment(docs, m)
-    analyzed = checkpointed(doc_topics.join(sentiment, "id"))
-    n = docs.count()
-    top = TP.top_terms(fitted.topics, 5)
-    report = R.sentiment_topic_report(R.sentiment_by_topic(analyzed, len(fitted.doc_prior)),
-                                      TP.topic_labels(top), n)
-    report.write.parquet(os.path.join(out, "report"))
+    _archive_report(spark, base_dir, fitted).write.parquet(os.path.join(out, "report"))
     return spark.read.parquet(os.path.join(out, "report"))
+
+
+def session_topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment per topic over each viewer session's kept posts, beside the archive's, under the archive's models."""
+    t = tables(spark, base_dir)
+    m = models(spark, base_dir)
+    fitted = fit_topic_model(spark, base_dir)
+    kept = S.kept_by_settings(session_posts(spark, base_dir), t.subscriptions, t.follows)
+    docs = checkpointed(analysis.tokenized(
+        kept.select(F.struct("topic", "partition", "offset").alias("message"), "text"), m.stop_words))
+    doc_topics = LDA.infer_topics_lda(docs, fitted, LDA.vocabulary_list(m.vocab), m.min_prob, key="message")
+    rows = doc_topics.join(analysis.post_sentiment(docs, m, key="message"), "message")
+    sessions = docs.groupBy(F.col("message.topic").alias("stream_id")).agg(F.count(F.lit(1)).alias("posts"))
+    return R.session_topic_report(rows.withColumn("stream_id", F.col("message.topic")), sessions,
+                                  checkpointed(_archive_report(spark, base_dir, fitted)), len(fitted.doc_prior))
+
+
+def compare_topic_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top terms that each LDA topic of the archive shares with each topic of its factorisation."""
+    return TP.shared_top_terms(train_topic_model(spark, base_dir), fit_nmf_topics(spark, base_dir), k=10)
+
+
+def choose_topic_count(spark: SparkSession, base_dir: str, counts: tuple = (3, 5, 10, 20)) -> DataFrame:
+    """Coherence of the topic model's topics for several topic counts; the most coherent count is marked."""
+    lists = None
+    for k in counts:
+        fitted = TP.top_term_lists(fit_topic_model(spark, base_dir, k=k).topics, k).select(
+            F.lit(k).alias("k"), "topic_id", "terms")
+        lists = fitted if lists is None else lists.unionByName(fitted)
+    scored = TP.topic_coherence(corpus_docs(spark, base_dir), checkpointed(lists))
+    means = scored.select("*", F.avg("coherence").over(Window.partitionBy("k")).alias("mean_coherence"))
+    best = F.first("k").over(Window.partitionBy(F.lit(0)).orderBy(F.col("mean_coherence").desc_nulls_last(), "k"))
+    return means.select("k", "topic_id", "terms", "coherence", "mean_coherence", (F.col("k") == best).alias("best"))

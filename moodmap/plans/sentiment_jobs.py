@@ -13,6 +13,7 @@ from moodmap.plans.common import corpus_docs, models, tables
 from moodmap.plans.corpus_jobs import labelled_rows
 from moodmap.session import LABELS, output_dir
 from moodmap.sources import bundle
+from moodmap.sources.feed import utc_day
 
 THREE = ["positive", "negative", "neutral"]
 TWO = ["positive", "negative"]
@@ -145,6 +146,32 @@ def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.threshold_sweep(valence_evaluation_rows(spark, base_dir), grid)
 
 
+def magnitude_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the outside scores for every magnitude below which they could count as neutral."""
+    return E.magnitude_sweep(C.filter_labelled(_scored(spark, base_dir), THREE))
+
+
+def cross_keyword_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search keyword: accuracy on its posts of a classifier that learned from all other keywords' posts."""
+    rows = _train_rows(spark, base_dir)
+    predicted = bayes.predict_across_groups(rows, LABELS, models(spark, base_dir).vocab.count(), "keyword")
+    right = F.count_if(F.col("sentiment") == F.col("predicted"))
+    counts = (rows.select(F.struct("keyword").alias("held"), "id", "sentiment").join(predicted, ["held", "id"])
+              .groupBy("held").agg(F.count(F.lit(1)).cast("long").alias("n"),
+                                   F.when(F.count("predicted") > 0, right).cast("long").alias("correct")))
+    return counts.select("held.keyword", "n", "correct", (F.col("correct").cast("double") / F.col("n")).alias("accuracy"))
+
+
+def account_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment per day of the English posts that reply to or mention each followed account."""
+    t = tables(spark, base_dir)
+    accounts = t.subscriptions.select(F.explode("follow").alias("account_id")).filter("account_id IS NOT NULL").distinct()
+    posts = C.english_corpus(t.archived_posts, ("id", "created_at", "user_id", "retweeted_user_id",
+                                                "in_reply_to_user_id", "mention_ids"))
+    labelled = posts.withColumn("day", utc_day(F.col("created_at"))).join(predict_sentiment(spark, base_dir), "id")
+    return R.account_sentiment_trend(labelled, accounts)
+
+
 def score_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread of outside scores and magnitudes per gold label."""
     return E.score_profile(_scored(spark, base_dir))

@@ -5,20 +5,18 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.functions.ranking import grouped_index
 from moodmap.operators import analysis, windows as W
-from moodmap.plans.common import models, tables
+from moodmap.plans.common import ANALYZED_SESSIONS, models, tables
 from moodmap.session import checkpointed, output_dir
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
 
 WINDOW = 200
 log = logging.getLogger(__name__)
-_SESSIONS: dict = {}
 
 
 def session_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,25 +58,18 @@ def numbered_session_posts(posts: DataFrame) -> DataFrame:
 def analyzed_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every session post with its seq, arrival time, label and topic map."""
     key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _SESSIONS:
+    if key not in ANALYZED_SESSIONS:
         m = models(spark, base_dir)
         numbered = numbered_session_posts(session_posts(spark, base_dir)).withColumn("_k", F.struct("stream_id", "seq"))
         out = analysis.analyze(numbered, m, key="_k", extra=["stream_id", "seq", "stored_at"])
-        _SESSIONS[key] = checkpointed(out.drop("_k").withColumnRenamed("stored_at", "ts"))
-    return _SESSIONS[key]
-
-
-_SUMS: dict = {}
+        ANALYZED_SESSIONS[key] = checkpointed(out.drop("_k").withColumnRenamed("stored_at", "ts"))
+    return ANALYZED_SESSIONS[key]
 
 
 def _sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window sums after every post, shared by the rolling metrics of one application."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _SUMS:
-        m = models(spark, base_dir)
-        sums = W.rolling_sums(W.window_inputs(analyzed_sessions(spark, base_dir), m.k), WINDOW)
-        _SUMS[key] = sums.persist(StorageLevel.MEMORY_AND_DISK)
-    return _SUMS[key]
+    """Window sums after every post; a metric computes only the sums that it reads."""
+    m = models(spark, base_dir)
+    return W.rolling_sums(W.window_inputs(analyzed_sessions(spark, base_dir), m.k), WINDOW)
 
 
 def window_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,6 +113,12 @@ def metric_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.shifts(W.polarity(_sums(spark, base_dir)), WINDOW, 25.0)
 
 
+def topic_share_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topics that gained or lost 5 points or more of a session's window against 200 posts earlier."""
+    times = analyzed_sessions(spark, base_dir).select("stream_id", "seq", "ts")
+    return W.topic_shifts(_sums(spark, base_dir), times, models(spark, base_dir).k, WINDOW, WINDOW, 5.0)
+
+
 def metric_series(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Chart points per post: polarity, topic shares and topic polarities.
 

@@ -11,6 +11,7 @@ stopped. Without it, each call starts anew in its own folder.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,18 @@ def archive_feed_posts(spark: SparkSession, base_dir: str, out: str | None = Non
     return SF.read_batches(spark, os.path.join(out, "posts")).select(*feed.POST_COLUMNS)
 
 
+def purge_deleted_posts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The feed archive without the posts that a delete notice names, written as a new table.
+
+    A notice removes every copy of the post, on all topics, whenever it arrived.
+    """
+    out = out or output_dir(spark, "purged_archive")
+    deleted = feed.deleted_post_ids(tables(spark, base_dir).feed_messages)
+    path = os.path.join(out, f"remaining-{uuid.uuid4().hex[:12]}")
+    archive_feed_posts(spark, base_dir, os.path.join(out, "archive")).join(deleted, "id", "left_anti").write.parquet(path)
+    return spark.read.parquet(path).select("topic", "partition", "offset", "id")
+
+
 ANALYZED_COLUMNS = ["topic", "partition", "offset", "id", "sentiment", "topics", "text", "user_name"]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmap.operators import analysis, reports as R, topics as TP
 from moodmap.plans.common import corpus_docs, models, tables
+from moodmap.plans.session_jobs import session_posts
 from moodmap.session import output_dir
 
 
@@ -103,18 +104,29 @@ def scale_topic_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.scale_topic_metrics(topic_opinion(spark, base_dir))
 
 
+def topic_opinion_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices of the topic map with degree, size, hue and saturation."""
+    return R.topic_opinion_map(models(spark, base_dir).top, scale_topic_metrics(spark, base_dir))
+
+
+def topic_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic shares of the archive against those of the English posts of the live feed."""
+    m = models(spark, base_dir)
+    feed = session_posts(spark, base_dir).filter(F.col("lang") == "en").select(
+        F.struct("topic", "partition", "offset").alias("message"), "text")
+    current = analysis.post_topics(analysis.tokenized(feed, m.stop_words), m, key="message")
+    return R.topic_drift(infer_topics(spark, base_dir), current, m.k)
+
+
 def topic_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of posting and topic: sentiment weights and the topic's share of that day's posts."""
     from moodmap.operators.corpus import distinct_posts
-    from moodmap.sources.feed import created_at_timestamp
+    from moodmap.sources.feed import utc_day
     m = models(spark, base_dir)
     docs = corpus_docs(spark, base_dir)
     rows, _ = _analyzed_topics(spark, base_dir)
     t = tables(spark, base_dir)
-    # The UTC calendar day, independent of the session's time zone.
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(created_at_timestamp(F.col("created_at"))) / 86400)
-                                    .cast("int"))
-    days = distinct_posts(t.archived_posts.select("id", utc_day.alias("day")))
+    days = distinct_posts(t.archived_posts.select("id", utc_day(F.col("created_at")).alias("day")))
     dated = rows.join(days, "id")
     per_day = docs.select("id").join(days, "id").groupBy("day").agg(F.count(F.lit(1)).alias("posts"))
     return R.topic_sentiment_trend(dated, per_day, m.k)

@@ -28,6 +28,11 @@ def created_at_timestamp(created_at: Column) -> Column:
     return F.try_to_timestamp(F.substring(created_at, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
+def utc_day(created_at: Column) -> Column:
+    """The UTC calendar day of a time in the platform form, independent of the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(created_at_timestamp(created_at)) / 86400).cast("int"))
+
+
 def with_message_kind(raw: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``_v`` (parsed body), ``_keys`` and ``kind``.
 
@@ -49,14 +54,21 @@ def route_messages(raw: DataFrame) -> DataFrame:
     return with_message_kind(raw).select("topic", "partition", "offset", "kind")
 
 
-def _post_id() -> Column:
-    id_str = _get("$.id_str", "string")
-    from_str = F.when(id_str.rlike(r"^[0-9]+$"), F.expr("try_cast(try_variant_get(_v, '$.id_str', 'string') as bigint)"))
-    id_any = _get("$.id", "string")
-    from_id = F.when(id_any.rlike(r"^-?[0-9]+$"), F.expr("try_cast(try_variant_get(_v, '$.id', 'string') as bigint)"))
+def _post_id(path: str = "$") -> Column:
+    """The id of the post object at ``path``: ``id_str`` if it holds digits, else ``id``."""
+    id_str = _get(f"{path}.id_str", "string")
+    from_str = F.when(id_str.rlike(r"^[0-9]+$"), id_str.try_cast("bigint"))
+    id_any = _get(f"{path}.id", "string")
+    from_id = F.when(id_any.rlike(r"^-?[0-9]+$"), id_any.try_cast("bigint"))
     return F.coalesce(from_str, from_id)
 
 
+def deleted_post_ids(raw: DataFrame) -> DataFrame:
+    """Distinct ``id`` of the posts that delete notices name; notices without a usable id name none."""
+    notices = with_message_kind(raw).filter(F.col("kind") == "delete")
+    return notices.select(_post_id("$.delete.status").alias("id")).filter(F.col("id").isNotNull()).distinct()
+
+
 def _decoded(df: DataFrame) -> DataFrame:
     text_type = F.expr("schema_of_variant(try_variant_get(_v, '$.text', 'variant'))")
     coords = _get("$.coordinates.coordinates", "array<double>")
