@@ -1,17 +1,14 @@
-"""Near-duplicate vectors by search in a robust-pruned flat graph.
+"""Near-duplicate vectors: every pair whose cosine reaches a bound, by blocks of a sharded table.
 
-Vectors are dealt to the shards of their nearest centres, so shards overlap.
-Every shard's task links its vectors to a few near and diverse neighbours; the
-lists of all shards are united. Then each shard is searched from its medoid for
-the neighbours of every vector, going on as long as matches turn up. Matches
-are verified in double precision, and each shard checks a part of its vectors
-against all others, searching more widely until enough matches are found.
+Each vector lives in the shard of its nearest centre. It also visits every
+shard where a vector near enough to it can live, which follows from its
+distance to the plane halfway between the two centres. So each pair meets in
+exactly one shard, and there it is compared in a product of two blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,165 +20,9 @@ from pyspark.sql import types as T
 from moodmap.llm.common import stored
 from moodmap.llm.components import connected_components
 
-#: Neighbours a vector keeps; near ones that lie much nearer to a kept one are left out by this factor.
-DEGREE, SPREAD = 20, 1.2
-#: How far below the sought cosine the search still goes on, to cross gaps between matches.
-SLACK = 0.05
 _BLOCK = 256
 
 
-@dataclass
-class Graph:
-    """Neighbour lists over unit vectors ``rows``; -1 fills unused places. Node ``start`` is the medoid."""
-
-    rows: np.ndarray
-    near: np.ndarray
-    start: int
-
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query the ``beam`` best nodes that a greedy walk from the medoid meets, and their cosines."""
-        n = len(queries)
-        all_rows, line = np.arange(n), np.arange(n)[:, None]
-        seen = np.zeros((n, len(self.rows) + 1), bool)
-        seen[:, [self.start, -1]] = True
-        ids = np.full((n, beam), -1)
-        cosines = np.full((n, beam), -np.inf, np.float32)
-        open_ = np.zeros((n, beam), bool)
-        ids[:, 0], cosines[:, 0], open_[:, 0] = self.start, queries @ self.rows[self.start], True
-        while (active := open_.any(axis=1)).any():
-            best = np.where(open_, cosines, -np.inf).argmax(axis=1)
-            open_[all_rows, best] = False
-            new = np.where(active[:, None], self.near[ids[all_rows, best]], -1)
-            fresh = ~seen[line, new]
-            seen[line, new] = True
-            found = np.where(fresh, np.einsum("brd,bd->br", self.rows[new], queries), -np.inf)
-            ids, cosines = np.hstack([ids, np.where(fresh, new, -1)]), np.hstack([cosines, found])
-            open_ = np.hstack([open_, fresh])
-            keep = np.argpartition(-cosines, beam - 1, axis=1)[:, :beam]
-            ids, cosines, open_ = ids[line, keep], cosines[line, keep], open_[line, keep]
-        return ids, cosines
-
-    def pruned(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """``DEGREE`` neighbours for each node out of its candidates: the nearest first, and none that a kept one stands for."""
-        out = np.full((len(nodes), DEGREE), -1)
-        for at in range(0, len(nodes), 64):
-            own, some = nodes[at:at + 64], candidates[at:at + 64]
-            rows = self.rows[some]
-            far = 1 - np.einsum("bcd,bd->bc", rows, self.rows[own])
-            between = 1 - rows @ rows.transpose(0, 2, 1)
-            far[(some < 0) | (some == own[:, None])] = np.inf
-            line = np.arange(len(own))
-            for k in range(DEGREE):
-                best = far.argmin(axis=1)
-                some_left = np.isfinite(far[line, best])
-                out[at + line[some_left], k] = some[line, best][some_left]
-                far[SPREAD * between[line, best] <= far] = np.inf
-                far[line, best] = np.inf
-        return out
-
-
-def build_graph(rows: np.ndarray, seed: int = 0, beam: int = 32) -> Graph:
-    """Insert the vectors in random order, in batches that at most double the graph; then all once more."""
-    n = len(rows)
-    mean = rows.mean(axis=0)
-    graph = Graph(rows, np.full((n + 1, DEGREE), -1), int((rows @ mean).argmax()))
-    order = np.random.default_rng(seed).permutation(n)
-    for pass_ in range(2):
-        at = 0
-        while at < n:
-            batch = order[at:at + min(_BLOCK, max(1, at) if pass_ == 0 else n)]
-            found, _ = graph.search(rows[batch], beam)
-            graph.near[batch] = graph.pruned(batch, np.hstack([found, graph.near[batch]]))
-            _link_back(graph, batch)
-            at += len(batch)
-    _connect(graph, beam)
-    return graph
-
-
-def _connect(graph: Graph, beam: int) -> None:
-    """Make every node reachable from the medoid: in one more place, its nearest reachable node leads to it."""
-    graph.near = np.hstack([graph.near, np.full((len(graph.near), 1), -1)])
-    while True:
-        seen = np.zeros(len(graph.near), bool)
-        front = np.array([graph.start])
-        while len(front):
-            seen[front] = True
-            front = np.unique(graph.near[front])
-            front = front[(front >= 0) & ~seen[front]]
-        lost = np.flatnonzero(~seen[:-1])[:_BLOCK]
-        if not len(lost):
-            return
-        found, cosines = graph.search(graph.rows[lost], beam)
-        nearest = found[np.arange(len(lost)), cosines.argmax(axis=1)]
-        for node, first in zip(*np.unique(nearest, return_index=True), strict=True):
-            while graph.near[node, -1] >= 0:
-                node = graph.near[node, -1]
-            graph.near[node, -1] = lost[first]
-
-
-def _link_back(graph: Graph, batch: np.ndarray) -> None:
-    """Offer each node of the batch to its neighbours; full lists are pruned."""
-    ends, begins = graph.near[batch].ravel(), np.repeat(batch, DEGREE)
-    order = np.argsort(ends, kind="stable")
-    ends, begins = ends[order], begins[order]
-    nodes, first, counts = np.unique(ends, return_index=True, return_counts=True)
-    nodes, first, counts = nodes[nodes >= 0], first[nodes >= 0], counts[nodes >= 0]
-    width = int(min(counts.max(initial=0), 2 * DEGREE))
-    offered = np.full((len(nodes), width), -1)
-    for k in range(width):
-        more = counts > k
-        offered[more, k] = begins[first[more] + k]
-    offered[(offered[:, :, None] == graph.near[nodes][:, None, :]).any(axis=2)] = -1
-    graph.near[nodes] = graph.pruned(nodes, np.hstack([graph.near[nodes], offered]))
-
-
-def in_range(graph: Graph, exact: np.ndarray, least: float, beam: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Nodes whose search found others at a cosine of ``least`` or more, with those others.
-
-    From the nodes a greedy search ends at, the range is widened along the
-    graph while near nodes turn up. ``exact`` has the vectors in double precision.
-    """
-    for at in range(0, len(exact), _BLOCK):
-        ids, cosines = graph.search(graph.rows[at:at + _BLOCK], beam)
-        for k in np.flatnonzero((cosines >= least - SLACK).sum(axis=1) > 1):
-            node = at + int(k)
-            front = ids[k][cosines[k] >= least - SLACK]
-            seen = np.zeros(len(exact) + 1, bool)
-            seen[front] = seen[-1] = True
-            found = [front]
-            while len(front):
-                new = np.unique(graph.near[front])
-                new = new[~seen[new]]
-                seen[new] = True
-                front = new[graph.rows[new] @ graph.rows[node] >= least - SLACK]
-                found.append(front)
-            near = np.concatenate(found)
-            near = near[(near != node) & (exact[near] @ exact[node] >= least)]
-            if len(near):
-                yield node, near
-
-
-def _matches(graph: Graph, exact: np.ndarray, least: float, recall: float, audited: int = 64) -> np.ndarray:
-    """All pairs (a, b), a < b, that the search finds from either side.
-
-    While an audit against all vectors misses too many, the search widens; in
-    the end it compares all, block by block.
-    """
-    n = len(exact)
-    checked = np.random.default_rng(1).choice(n, min(n, audited), replace=False)
-    truth = exact[checked] @ exact.T >= least
-    truth[np.arange(len(checked)), checked] = False
-    a, b = np.nonzero(truth)
-    wanted = np.minimum(checked[a], b) * n + np.maximum(checked[a], b)
-    for beam in (32, 128):
-        pairs = [np.minimum(node, near) * n + np.maximum(node, near) for node, near in in_range(graph, exact, least, min(beam, n))]
-        codes = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-        if np.isin(wanted, codes).sum() >= recall * len(wanted):
-            return np.stack([codes // n, codes % n], axis=1)
-    blocks = [np.argwhere(np.triu(exact[at:at + _BLOCK] @ exact.T >= least, at + 1)) + [at, 0] for at in range(0, n, _BLOCK)]
-    return np.concatenate(blocks)
-
-
 def _centres(sample: np.ndarray, count: int) -> np.ndarray:
     """Centres of a sample of unit vectors by a few rounds of spherical k-means."""
     centres = sample[np.random.default_rng(0).choice(len(sample), count, replace=False)]
@@ -194,6 +35,67 @@ def _centres(sample: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def shards_of(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shard where each unit vector lives, and a table of the shards that it is dealt to.
+
+    Those are its own and all earlier ones where a vector at a cosine of
+    ``least`` or more can live. Such a vector is at most sqrt(2 - 2 least) away,
+    so the plane between the two centres is no farther.
+    """
+    cosines = rows @ centres.T
+    home = cosines.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, (centres ** 2).sum(axis=1)[home][:, None] + (centres ** 2).sum(axis=1) - 2 * centres[home] @ centres.T))
+    behind = cosines[np.arange(len(rows)), home][:, None] - cosines
+    meets = behind <= np.sqrt(max(0.0, 2 - 2 * least)) * apart + 1e-6
+    return home, meets & (np.arange(len(centres)) <= home[:, None])
+
+
+def _choose_centres(sample: np.ndarray, count: int, most: float, least: float) -> np.ndarray:
+    """``count`` centres, or fewer if vectors would be dealt to more than ``most`` shards on average."""
+    while True:
+        centres = _centres(sample, count)
+        if count == 1 or shards_of(sample[:1000], centres, least)[1].sum(axis=1).mean() <= most:
+            return centres
+        count //= 2
+
+
+def near_pairs(a: np.ndarray, b: np.ndarray | None, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a row of ``a`` and one of ``b`` with a cosine of ``least`` or more, block by block.
+
+    Without ``b``, the pairs within ``a``, each once. Single precision decides
+    where its error can't matter, double precision the rest.
+    """
+    small_a = a.astype(np.float32)
+    small_b, other = (small_a, a) if b is None else (b.astype(np.float32), b)
+    error = (a.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    for at in range(0, len(a), _BLOCK):
+        first = at if b is None else 0
+        cosines = small_a[at:at + _BLOCK] @ small_b[first:].T
+        i, j = np.divmod(np.flatnonzero(cosines >= least - error), cosines.shape[1])
+        unsure = np.flatnonzero(cosines[i, j] < least + error)
+        i, j = i + at, j + first
+        keep = np.ones(len(i), bool) if b is not None else i < j
+        for k in range(0, len(unsure), 10_000):
+            some = unsure[k:k + 10_000]
+            keep[some] &= np.einsum("nd,nd->n", a[i[some]], other[j[some]]) >= least
+        if keep.any():
+            yield i[keep], j[keep]
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each place's class, after the classes of every pair (a, b) became one."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        parent = np.arange(len(root))
+        np.minimum.at(parent, high[apart], low[apart])
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        root = parent[root]
+    return root
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def unit_vector(vectors: pa.Array) -> pa.Array:
     """A vector divided by its length; null if it is null, zero, or has null or non-finite components."""
@@ -207,8 +109,8 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.float64()))
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.9, shard_rows: int = 2000, overlap: int = 2, sample: int = 20_000,
-                    largest_part: int = 10_000, recall: float = 0.98) -> DataFrame:
+def near_duplicates(vectors: DataFrame, least: float = 0.9, shard_rows: int = 2000, sample: int = 20_000,
+                    largest_part: int = 10_000) -> DataFrame:
     """Link vectors whose cosine is ``least`` or more.
 
     ``vectors`` holds vec_id and embedding. Returns one row per row: vec_id,
@@ -216,11 +118,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, shard_rows: int = 20
     reachable by links, itself included) and kept (whether it is that one).
     Null, zero and non-finite vectors and rows with a null id link with
     nothing; shorter vectors count as padded with zeros; other columns are
-    ignored. Every linked pair has the cosine; a few pairs may be missed.
+    ignored. Every pair that has the cosine is linked, and no other.
 
-    Equal vectors are searched for once. Centres come from about ``sample``
-    vectors, everything else from all. A shard of more than ``largest_part``
-    vectors is searched part against part, so no task grows with the input.
+    Equal vectors are compared once. Centres come from about ``sample``
+    vectors and change the speed alone: the better vectors cluster, the fewer
+    shards of about ``shard_rows`` each one visits. Without clusters all are
+    compared with all. A task compares two parts of at most about
+    ``largest_part`` vectors, so none grows with the input.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), unit_vector(F.col("embedding").cast("array<double>")).alias("unit"))
     rows = stored(rows, "unit-vectors")
@@ -239,66 +143,42 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, shard_rows: int = 20
         return out
 
     picked = distinct.orderBy(F.xxhash64("vec_id")).select("unit").limit(sample).toPandas()["unit"]
-    centres = _centres(matrix(picked), max(1, min(len(picked) // 10, size.n // shard_rows)))
-    homes = min(overlap, len(centres))
+    centres = _choose_centres(matrix(picked), max(1, min(len(picked) // 10, size.n // shard_rows)), size.n / largest_part, least)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            near = np.argsort(-(matrix(batch["unit"]) @ centres.T), axis=1, kind="stable")[:, :homes]
-            yield pd.DataFrame({"vec_id": batch["vec_id"], "copies": batch["copies"], "unit": batch["unit"],
-                                "homes": list(np.sort(near, axis=1))})
-
-    dealt = distinct.mapInPandas(deal, "vec_id long, copies long, unit array<double>, homes array<int>")
-    dealt = stored(dealt.withColumn("shard", F.explode("homes")), "vector-shards")
-    # Large shards are cut into parts by hash; a task gets one part or a pair of them.
-    parts = {r.shard: -(-r["count"] // largest_part) for r in dealt.groupBy("shard").count().collect()}
-    known = F.create_map(*[F.lit(x) for item in parts.items() for x in item])[F.col("shard")]
-    dealt = dealt.withColumn("parts", known).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
-    tasks = dealt.withColumn("other", other).withColumn("task", F.struct("shard", F.least("part", "other").alias("low"),
-                                                                        F.greatest("part", "other").alias("high")))
-
-    def link(group: pd.DataFrame) -> pd.DataFrame:
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.iloc[at:at + 1000]
+                home, dealt = shards_of(matrix(batch["unit"]), centres, least)
+                yield batch.assign(home=home, shards=[np.flatnonzero(row) for row in dealt])
+
+    dealt = stored(distinct.select("vec_id", "copies", "unit").mapInPandas(
+        deal, "vec_id long, copies long, unit array<double>, home int, shards array<int>"), "vector-shards")
+    dealt = dealt.withColumn("shard", F.explode("shards")).withColumn("lives", F.col("home") == F.col("shard")).drop("home", "shards")
+    # Residents and visitors of a shard are cut into parts by hash; a task gets one part of residents, or it and another part.
+    parts = dealt.groupBy("shard").agg(*[F.ceil(F.count_if(who) / largest_part).alias(name)
+                                         for name, who in (("own", F.col("lives")), ("visiting", ~F.col("lives")))])
+    place = F.xxhash64("vec_id")
+    part = F.when(F.col("lives"), F.pmod(place, "own")).otherwise(F.col("own") + F.pmod(place, "visiting"))
+    meets = F.when(F.col("lives"), F.col("own") + F.col("visiting")).otherwise(F.col("own"))
+    tasks = (dealt.join(F.broadcast(parts.where("own > 0")), "shard").withColumn("part", part)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+             .select("vec_id", "copies", "unit", "part", F.struct("shard", F.least("part", "other").alias("low"),
+                                                                  F.greatest("part", "other").alias("high")).alias("task")))
+
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id")
-        ids, graph = group["vec_id"].to_numpy(), build_graph(matrix(group["unit"]).astype(np.float32))
-        lists = [ids[near[near >= 0]] for near in graph.near[:-1]]
-        return pd.DataFrame({"vec_id": ids, "near": lists})
-
-    lists = tasks.groupBy("task").applyInPandas(link, "vec_id long, near array<long>")
-    union = stored(lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "vector-graph")
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id").reset_index(drop=True)
-        ids, exact, n = group["vec_id"].to_numpy(), matrix(group["unit"]), len(group)
-        degree = max(map(len, group["near"]), default=1) or 1
-        near = np.full((n + 1, degree), -1)
-        for k, row in enumerate(group["near"]):
-            place = np.searchsorted(ids, row).clip(max=n - 1)
-            place = place[ids[place] == row]
-            near[k, :len(place)] = place
-        compact = exact.astype(np.float32)
-        pairs = _matches(Graph(compact, near, int((compact @ compact.mean(axis=0)).argmax())), exact, least, recall)
-        a, b = pairs[:, 0], pairs[:, 1]
-        # A pair counts in the first shard that both belong to, and between the two parts they belong to.
-        of, part = np.stack(group["homes"].to_list()), group["part"].to_numpy()
-        both = np.where((of[a][:, :, None] == of[b][:, None, :]).any(axis=2), of[a], np.iinfo(np.int32).max).min(axis=1)
-        shard, low, high = (group["task"].iloc[0][k] for k in ("shard", "low", "high"))
-        own = (both == shard) & (np.minimum(part[a], part[b]) == low) & (np.maximum(part[a], part[b]) == high)
-        copies = group["copies"].to_numpy()
-        links = (np.bincount(a[own], copies[b[own]], n) + np.bincount(b[own], copies[a[own]], n)).astype(np.int64)
-        root = np.arange(n)
-        while True:  # every vector takes the smallest root among its matches until none changes
-            new = root.copy()
-            np.minimum.at(new, a, root[b])
-            np.minimum.at(new, b, root[a])
-            new = new[new]
-            if (new == root).all():
-                break
-            root = new
-        found = (links > 0) | (root != np.arange(n))
+        ids, copies, units, n = group["vec_id"].to_numpy(), group["copies"].to_numpy(), matrix(group["unit"]), len(group)
+        low, high = (np.flatnonzero(group["part"] == key[0][k]) for k in ("low", "high"))
+        links, root = np.zeros(n, np.int64), np.arange(n)
+        for a, b in near_pairs(units[low], None if key[0]["low"] == key[0]["high"] else units[high], least):
+            a, b = low[a], high[b]
+            links += (np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)).astype(np.int64)
+            root = _joined(root, a, b)
+        found = links > 0
         return pd.DataFrame({"vec_id": ids[found], "links": links[found], "root": ids[root[found]]})
 
-    found = stored(tasks.join(union, "vec_id").groupBy("task").applyInPandas(search, "vec_id long, links long, root long"), "vector-links")
+    found = stored(tasks.groupBy("task").applyInPandas(compare, "vec_id long, links long, root long"), "vector-links")
     classes = connected_components(found.select("vec_id", "root")).withColumnRenamed("id", "vec_id")
     facts = (distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(classes, "vec_id", "left")
              .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
