@@ -131,10 +131,11 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, sample:
     """Classes of documents that are linked, directly or by way of others.
 
     Two documents link when their sets of ``words``-word shingles have a
-    Jaccard similarity of ``percent`` or more. Every link between different
-    sets is accounted for, whatever their number; a share ``sample`` of the
-    documents is looked at first to order shingles well, which changes the
-    speed alone.
+    Jaccard similarity of ``percent`` or more. The classes are exact, whatever
+    the number of links. The links themselves are neither listed nor counted:
+    documents that others have already joined in one class are not compared. A
+    share ``sample`` of the documents is looked at first to order shingles well,
+    which changes the speed alone.
 
     Returns one row per row of ``docs``: doc_id, n_shingles (size of the set)
     and component_id (smallest doc_id of the class, itself included). A text
