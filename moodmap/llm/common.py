@@ -27,6 +27,6 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document belongs to the quarter that no model learns from."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
+    """Whether a document belongs to the part that no model learns from, one of ``parts`` dealt by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmap.llm import hamming, jaccard, language, mixing, packing, quality, secrets, token_counts, vector_graph, warc
+from moodmap.llm import (hamming, infilling, jaccard, language, mixing, packing, quality, secrets, token_counts, toxicity,
+                         vector_graph, warc, whitening)
 from moodmap.llm.common import held_out, stored
 from moodmap.llm.word_bpe import read_tokenizer
 from moodmap.session import output_dir
@@ -88,3 +89,27 @@ def search_nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors: how many others each links with, and the one that is kept for them."""
     return vector_graph.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, with checksums of the result and of the text rebuilt from it."""
+    found = infilling.rearrange(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first 32 whitened components. Entries are taken in steps of 1/64; vectors with non-finite ones are left out."""
+    entry = F.col("embedding").cast("array<double>")
+    # Far beyond any embedding, entries no longer fit a 64-bit number; they count as infinite.
+    finite = F.forall(entry, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 1e15))
+    vectors = _table(spark, folder, "embeddings").where(finite)
+    return whitening.whiten(vectors.select("vec_id", F.transform(entry, lambda c: F.floor(c * 64) + 1_000_000).alias("x")))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and where its toxic words stand, learned from labels outside the held-out third."""
+    docs, apart = _table(spark, folder, "documents"), held_out(parts=3, part=1)
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~apart))
+    return toxicity.find_toxic(docs, model).select("doc_id", apart.alias("held_out"), "score",
+                                                   F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"), "spans")

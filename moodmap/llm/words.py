@@ -35,17 +35,32 @@ def _byte_codes() -> np.ndarray:
 _CODES = _byte_codes()
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the step and of its inverse modulo 2**64, up to ``n``."""
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step and of its inverse modulo 2**64, up to ``CHUNK_BYTES``."""
     both = []
     for base in (_STEP, pow(_STEP, -1, 1 << 64)):
-        row = np.full(n, base, dtype=np.uint64)
+        row = np.full(CHUNK_BYTES, base, dtype=np.uint64)
         row[0] = 1
         both.append(np.multiply.accumulate(row))
     return both[0], both[1]
 
 
+def _word_hashes(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the words that begin at ``starts``, block by block; a word may go on in the next block."""
+    power, inverse = _powers()
+    sums, shifts = np.zeros(len(starts), np.uint64), np.ones(len(starts), np.uint64)
+    for at in range(0, len(raw), CHUNK_BYTES):
+        codes = _CODES[raw[at:at + CHUNK_BYTES]]
+        going_on = max(0, int(np.searchsorted(starts, at, side="right")) - 1)
+        here, end = np.searchsorted(starts, [at, at + len(codes)])
+        if going_on < end:
+            lead = np.uint64(pow(_STEP, at, 1 << 64))
+            sums[going_on:end] += np.add.reduceat(codes * power[:len(codes)], np.maximum(starts[going_on:end] - at, 0)) * lead
+            shifts[here:end] = inverse[starts[here:end] - at] * np.uint64(pow(_STEP, -at, 1 << 64))
+    return _mixed(sums * shifts)
+
+
 def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into chunks of whole texts: first row, bytes, text bounds within them.
 
@@ -72,10 +87,7 @@ def hashed_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, np.uint64), starts, np.zeros(len(bounds), np.int64)
-    size = CHUNK_BYTES if len(raw) <= CHUNK_BYTES else 1 << int(len(raw) - 1).bit_length()
-    power, inverse = _powers(size)
-    sums = np.add.reduceat(_CODES[raw] * power[:len(raw)], starts)
-    return _mixed(sums * inverse[starts]), starts, np.searchsorted(starts, bounds)
+    return _word_hashes(raw, starts), starts, np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
