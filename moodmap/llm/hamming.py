@@ -1,14 +1,16 @@
 """Exact nearest binary codes by multi-index hashing.
 
-Codes are cut into segments, and each segment's value is a hash key. A query
-looks up keys at a growing radius r in every segment. After radius r in all m
-segments, every code within distance m * (r + 1) - 1 has been seen, so a query
-is done as soon as its k-th nearest code lies within that distance.
+Codes are cut into m segments, and each segment's value is a hash key. A query
+looks up keys at a growing radius in one segment after the other. After radius
+r in a segments, and r - 1 in the others, every code within distance
+m * r + a - 1 has been seen, so a query is done as soon as its k-th nearest
+code lies within that distance.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -65,22 +67,29 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     waiting = stored(queries.select(F.col("code").alias("asked")).distinct(), "asked-codes")
     nearest = Window.partitionBy("asked").orderBy("distance", F.col("ids")[0])
     best = done = None
-    for radius in range(max(high - low for low, high in bounds) + 1):
-        flips = [F.expr(f"filter(sequence(0L, {(1 << (high - low)) - 1}L), x -> bit_count(x) = {radius})") for low, high in bounds]
-        values = F.array(*[F.transform(flip, _segment(F.col("asked"), *bound).bitwiseXOR)
-                           for flip, bound in zip(flips, bounds, strict=True)])
-        probes = (waiting.select("asked", F.posexplode(values).alias("segment", "values"))
-                  .select("asked", "segment", F.explode("values").alias("value")))
+    widths = [high - low for low, high in bounds]
+    steps = [(radius, j) for radius in range(max(widths) + 1) for j in range(m) if radius <= widths[j]]
+    # The nearest keys are few, so they are looked up in all segments at once.
+    for _, group in groupby(steps, key=lambda step: step if step[0] > 1 else 0):
+        group = list(group)
+        radius, last = group[-1]
+        probes = None
+        for r, j in group:
+            flips = [sum(1 << bit for bit in bits) for bits in combinations(range(widths[j]), r)]
+            value = F.explode(F.transform(F.expr(f"array({', '.join(f'{f}L' for f in flips)})"), _segment(F.col("asked"), *bounds[j]).bitwiseXOR))
+            part = waiting.select("asked", F.lit(j).alias("segment"), F.lit(r).alias("radius"), value.alias("value"))
+            probes = part if probes is None else probes.union(part)
         differ = F.col("asked").bitwiseXOR(F.col("code"))
         apart = F.array(*[F.bit_count(_segment(differ, *b)) for b in bounds])
         # A code is taken in the segment where it is nearest, the first of them: once in all rounds.
-        first = (F.array_min(apart) == radius) & (F.array_position(apart, radius) == F.col("segment") + 1)
-        found = (probes.join(keys, ["segment", "value"]).where(first).select("asked", "code", F.bit_count(differ).alias("distance"))
+        first = (F.array_min(apart) == F.col("radius")) & (F.array_position(apart, F.col("radius")) == F.col("segment") + 1)
+        # There are far more probes than queries, which the planner can't know; only a shuffle is safe.
+        found = (probes.join(keys.hint("merge"), ["segment", "value"]).where(first).select("asked", "code", F.bit_count(differ).alias("distance"))
                  .join(distinct, "code").select("asked", "distance", "ids"))
         if best is not None:
             found = found.union(best.join(waiting, "asked", "left_semi"))
         best = stored(found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1).drop("n"), "nearest-codes")
-        seen = F.sum(F.when(F.col("distance") <= m * (radius + 1) - 1, F.size("ids")).otherwise(0))
+        seen = F.sum(F.when(F.col("distance") <= m * radius + last, F.size("ids")).otherwise(0))
         complete = best.groupBy("asked").agg(seen.alias("seen")).where(F.col("seen") > k)
         waiting = stored(waiting.join(complete, "asked", "left_anti"), "asked-codes")
         ready = best.join(waiting, "asked", "left_anti")

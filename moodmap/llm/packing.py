@@ -12,19 +12,16 @@ from pyspark.sql import functions as F
 from moodmap.llm.word_bpe import encoder
 
 _OUT = "doc_id long, start long, length long, doc_tokens long, tokens binary"
-#: Texts encoded at once, and bytes of tokens in a batch of results; both bound a task's memory.
-TEXTS, BATCH_BYTES = 200, 8 << 20
+#: Texts encoded at once; bounds a task's memory.
+TEXTS = 200
 
 
-def binary_pieces(n_tokens: int, max_length: int) -> list[tuple[int, int]]:
-    """(start, length) of the pieces of a document: full sequences first, then one for each set bit of the rest."""
-    pieces = [(at, max_length) for at in range(0, n_tokens - max_length + 1, max_length)]
-    at, rest = n_tokens - n_tokens % max_length, n_tokens % max_length
-    while rest:
-        length = 1 << (rest.bit_length() - 1)
-        pieces.append((at, length))
-        at, rest = at + length, rest - length
-    return pieces
+def binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's document and length: full sequences first, then one for each set bit of the rest."""
+    lengths = 1 << np.arange(max_length.bit_length() - 1, -1, -1)
+    counts = (sizes[:, None] & lengths) != 0
+    counts = np.concatenate([sizes[:, None] // max_length, counts[:, 1:]], axis=1)
+    return np.repeat(np.arange(len(sizes)), counts.sum(axis=1)), np.repeat(np.tile(lengths, len(sizes)), counts.ravel())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -48,30 +45,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, max_length: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        rows: list[tuple] = []
-        size = 0
         for batch in batches:
             for k in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(k, TEXTS)
                 ids = encode([t or "" for t in part.column(1).to_pylist()])
-                for doc_id, packed in zip(part.column(0).to_pylist(), ids, strict=True):
-                    packed += end
-                    n = len(packed) // 4
-                    rows += [(doc_id, a, m, n, packed[4 * a:4 * (a + m)]) for a, m in binary_pieces(n, max_length)]
-                    size += len(packed)
-                    if size >= BATCH_BYTES:
-                        yield _batch(rows)
-                        rows, size = [], 0
-        if rows:
-            yield _batch(rows)
+                yield _pieces(part.column(0), np.array([len(i) // 4 + 1 for i in ids]), end.join([*ids, b""]), max_length)
 
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, _OUT)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+def _pieces(doc_ids: pa.Array, sizes: np.ndarray, ids: bytes, max_length: int) -> pa.RecordBatch:
+    """Cut documents of the given sizes, whose ids follow each other in ``ids``."""
+    document, lengths = binary_pieces(sizes, max_length)
+    ends = np.cumsum(lengths)
+    starts = ends - lengths - (np.cumsum(sizes) - sizes)[document]
+    # Pieces follow each other too, so they need only offsets into the same bytes.
+    offsets = pa.py_buffer(4 * np.concatenate([[0], ends]).astype(np.int64))
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, offsets, pa.py_buffer(ids)])
+    return pa.record_batch([doc_ids.take(pa.array(document)), pa.array(starts), pa.array(lengths), pa.array(sizes[document]), tokens.cast(pa.binary())],
                            ["doc_id", "start", "length", "doc_tokens", "tokens"])
 
 

@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 from moodmap.llm.common import fresh, stored
 from moodmap.llm.words import byte_chunks, hashed_words
 
-_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
-_UPPER = np.isin(np.arange(256), range(65, 91))
-_DIGIT = np.isin(np.arange(256), range(48, 58))
-_STOP = np.isin(np.arange(256), [ord(c) for c in ".,;:?'-\""])
-_LINE = np.arange(256) == 10
-_OTHER = ~(_LETTER | _DIGIT | _STOP) & (np.arange(256) > 32)
+_UPPER, _LOWER, _DIGIT, _STOP, _OTHER, _LINE, _BLANK = range(7)
+
+
+def _kinds() -> np.ndarray:
+    kinds = np.where(np.arange(256) > 32, _OTHER, _BLANK).astype(np.uint8)
+    kinds[[*range(97, 123), *range(128, 256)]] = _LOWER
+    kinds[65:91], kinds[48:58], kinds[10] = _UPPER, _DIGIT, _LINE
+    kinds[[ord(c) for c in ".,;:?'-\""]] = _STOP
+    return kinds
+
+
+_KINDS = _kinds()
 #: What is measured of a text, in this order.
 STATISTICS = ("log words", "letters a word", "upper case", "digits", "stops", "symbols", "lines", "repeats of the last word",
               "repeated words", "spread of word lengths")
@@ -34,15 +40,17 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     rows = []
     for _, raw, bounds in byte_chunks(texts):
         hashes, starts, at = hashed_words(raw, bounds)
-        sums = [np.concatenate([[0], np.cumsum(kind[raw])]) for kind in (_LETTER, _UPPER, _DIGIT, _STOP, _OTHER, _LINE)]
-        letters, upper, digits, stops, symbols, lines = (s[bounds[1:]] - s[bounds[:-1]] for s in sums)
+        kinds = _KINDS[raw]
         again = np.concatenate([[0], np.cumsum(np.concatenate([[False], hashes[1:] == hashes[:-1]]))])[:len(hashes) + 1]
-        per_word = np.diff(np.append(sums[0][starts], sums[0][-1]))
+        per_word = np.add.reduceat(kinds <= _LOWER, starts, dtype=np.int64) if len(starts) else starts
         for k, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-            n, size = max(1, b - a), max(1, letters[k] + digits[k] + stops[k] + symbols[k])
-            shares = (upper[k] / max(1, letters[k]), digits[k] / size, stops[k] / size, symbols[k] / size, lines[k] / n,
+            own = kinds[bounds[k]:bounds[k + 1]]
+            upper, lower, digits, stops, symbols, lines = (np.count_nonzero(own == kind) for kind in range(_BLANK))
+            letters = upper + lower
+            n, size = max(1, b - a), max(1, letters + digits + stops + symbols)
+            shares = (upper / max(1, letters), digits / size, stops / size, symbols / size, lines / n,
                       (again[b] - again[min(a + 1, b)]) / n, 1 - len(np.unique(hashes[a:b])) / n if b > a else 0.0)
-            rows.append((np.log1p(b - a), letters[k] / n, *np.sqrt(shares), np.log1p(per_word[a:b].std()) if b > a else 0.0))
+            rows.append((np.log1p(b - a), letters / n, *np.sqrt(shares), np.log1p(per_word[a:b].std()) if b > a else 0.0))
     return np.array(rows, dtype=np.float64).reshape(-1, len(STATISTICS))
 
 

@@ -1,7 +1,7 @@
 """Fast use of a tokenizer file that lower-cases, drops white space and splits words by one pattern.
 
 White space never joins a token, so a text's ids are those of its words in
-order. Words repeat, so each worker encodes a word once and keeps the result.
+order. Words repeat, so each worker keeps the results of recent ones.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-#: Recent words that a worker keeps, twice at most; bounds its memory.
-KEPT_WORDS = 250_000
+#: Recent words that a worker keeps, twice at most, and the longest of them in characters; both bound its memory.
+KEPT_WORDS, KEPT_LENGTH = 200_000, 100
 #: What Python and the tokenizers library split and lower-case alike: printable Latin text.
 _PLAIN = regex.compile(r"[ -~¡-\u012F\u0131-\u024F]*").fullmatch
 
@@ -69,7 +69,7 @@ class Kept:
     def lacks(self, words: Iterable[str]) -> list[str]:
         """The distinct words without a result. Call it before reading results, which it keeps."""
         if len(self._now) >= KEPT_WORDS:
-            self._now, self._before = {}, self._now
+            self._now, self._before = {}, {w: r for w, r in self._now.items() if len(w) <= KEPT_LENGTH}
         # ``difference`` looks the words up; ``difference_update`` would walk through all that is kept.
         found = set(words).difference(self._now)
         old = found & self._before.keys()
@@ -95,11 +95,12 @@ class WordEncoder:
         vocabulary = self._joined.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for t, i in vocabulary.items() if t.endswith(self.split.word_end)]] = True
-        self._chunks, self._words = Kept(), Kept()
+        self._kept = Kept()
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for k in range(0, len(words), 4000):
-            ids = np.array(self._joined.encode(" ".join(words[k:k + 4000]), add_special_tokens=False).ids, "<u4")
+            joined = self._joined.encode_batch_fast([" ".join(words[k:k + 4000])], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, "<u4")
             ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
             packed = ids.tobytes()
             at = 0
@@ -110,13 +111,13 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         special = [any(s in t for s in self.split.specials) for t in texts]
         chunks = [[] if s else t.replace("\n", " ").split(" ") for t, s in zip(texts, special, strict=True)]
-        if new := self._chunks.lacks(chain.from_iterable(chunks)):
+        if new := self._kept.lacks(chain.from_iterable(chunks)):
             split = [self.split(c) for c in new]
-            words = self._words.lacks(chain.from_iterable(split))
-            self._words.add(words, self._encode_words(words))
-            self._chunks.add(new, (b"".join(self._words.of(s)) for s in split))
+            words = list(set(chain.from_iterable(split)))
+            ids = dict(zip(words, self._encode_words(words), strict=True))
+            self._kept.add(new, (b"".join(map(ids.__getitem__, s)) for s in split))
         return [np.array(self.split.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if s
-                else b"".join(self._chunks.of(c)) for t, s, c in zip(texts, special, chunks, strict=True)]
+                else b"".join(self._kept.of(c)) for t, s, c in zip(texts, special, chunks, strict=True)]
 
 
 @lru_cache(maxsize=1)
