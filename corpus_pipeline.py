@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmap.llm import jaccard, mixing, packing, quality, secrets
-from moodmap.llm.common import stored
+from moodmap.llm.common import held_out, stored
 from moodmap.llm.queries import END_ID
 from moodmap.llm.word_bpe import read_tokenizer
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; it learns from the folder's ``labels``."""
-    model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop the documents that the quality classifier rejects; it learns from the folder's ``labels`` outside the held-out quarter."""
+    model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()))
     return quality.keep_good(docs, model)
 
 
