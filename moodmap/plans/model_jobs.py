@@ -19,7 +19,7 @@ LDA_SEED = 42
 
 def _save_lda(spark: SparkSession, fitted: LDA.FittedLDA, vocab: DataFrame, name: str) -> str:
     out = output_dir(spark, name)
-    fitted.model.write().save(os.path.join(out, "lda_model"))
+    fitted.weights.write.parquet(os.path.join(out, "weights"))
     fitted.topics.write.parquet(os.path.join(out, "topics"))
     vocab.write.parquet(os.path.join(out, "vocabulary"))
     meta = dict(doc_prior=fitted.doc_prior, seconds=fitted.seconds, iterations=fitted.iterations,
@@ -28,7 +28,7 @@ def _save_lda(spark: SparkSession, fitted: LDA.FittedLDA, vocab: DataFrame, name
     return out
 
 
-def fit_topic_model(spark: SparkSession, base_dir: str, k: int = 10, max_iter: int = 20) -> LDA.FittedLDA:
+def fit_topic_model(spark: SparkSession, base_dir: str, k: int = 10, max_iter: int = 8) -> LDA.FittedLDA:
     docs = corpus_docs(spark, base_dir)
     vocab = models(spark, base_dir).vocab
     return LDA.fit_lda(docs, vocab, k=k, optimizer="online", max_iter=max_iter, seed=LDA_SEED,
@@ -73,7 +73,7 @@ def _archive_report(spark: SparkSession, base_dir: str, fitted: LDA.FittedLDA) -
     """Sentiment per fitted topic over the English archive."""
     m = models(spark, base_dir)
     docs = corpus_docs(spark, base_dir)
-    doc_topics = LDA.infer_topics_lda(docs, fitted, LDA.vocabulary_list(m.vocab), m.min_prob)
+    doc_topics = LDA.infer_topics_lda(docs, fitted, m.vocab, m.min_prob)
     analyzed = checkpointed(doc_topics.join(analysis.post_sentiment(docs, m), "id"))
     return R.sentiment_topic_report(R.sentiment_by_topic(analyzed, len(fitted.doc_prior)),
                                     TP.topic_labels(TP.top_terms(fitted.topics, 5)), docs.count())
@@ -98,7 +98,7 @@ def session_topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = S.kept_by_settings(session_posts(spark, base_dir), t.subscriptions, t.follows)
     docs = checkpointed(analysis.tokenized(
         kept.select(F.struct("topic", "partition", "offset").alias("message"), "text"), m.stop_words))
-    doc_topics = LDA.infer_topics_lda(docs, fitted, LDA.vocabulary_list(m.vocab), m.min_prob, key="message")
+    doc_topics = LDA.infer_topics_lda(docs, fitted, m.vocab, m.min_prob, key="message")
     rows = doc_topics.join(analysis.post_sentiment(docs, m, key="message"), "message")
     sessions = docs.groupBy(F.col("message.topic").alias("stream_id")).agg(F.count(F.lit(1)).alias("posts"))
     return R.session_topic_report(rows.withColumn("stream_id", F.col("message.topic")), sessions,

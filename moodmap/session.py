@@ -72,6 +72,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "moodmap-out", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    Cuts the lineage, survives lost executors, and tells the planner the
+    table's real size.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a table that is small by construction, refusing if it is not."""
     rows = df.limit(max_rows + 1).collect()
