@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmap.operators import bayes, corpus, topics, vocabulary
-from moodmap.session import checkpointed
+from moodmap.session import checkpointed, collect_bounded
 
 TOPIC_MAP_TYPE = "map<int,struct<probability:double,terms:array<string>>>"
 
@@ -33,14 +33,16 @@ class Models:
     _derived: dict | None = None
 
     def derived(self) -> dict:
-        """Scoring tables derived from the models once: the wide classifier with its
-        priors, the per-term topic posterior and the topic labels (all small)."""
+        """What the models say of each term, derived once: label scores (with the labels'
+        priors), topic posterior, and both side by side; and the terms that name each topic."""
         if self._derived is None:
             wide, priors = bayes.scoring_table(self.classifier)
-            self._derived = dict(
-                scoring=(checkpointed(wide), priors),
-                posterior=checkpointed(topics.term_topic_posterior(self.topic_model, self.k)),
-                labels=checkpointed(topics.topic_labels(self.top)))
+            wide, posterior = checkpointed(wide), checkpointed(topics.term_topic_posterior(self.topic_model, self.k))
+            scores = F.array(*[F.col(f"`{label}`") for label, _ in priors])
+            terms = (self.vocab.select("term_id", "term").join(wide, "term_id", "left").join(posterior, "term", "left")
+                     .select("term", scores.alias("scores"), "q"))
+            names = {r.topic_id: r.terms for r in collect_bounded(topics.topic_labels(self.top), topics.MAX_TOPICS, "topics")}
+            self._derived = dict(scoring=(wide, priors), posterior=posterior, terms=checkpointed(terms), names=names)
         return self._derived
 
 
@@ -51,22 +53,11 @@ def prepared_corpus(archived: DataFrame, lexicon: DataFrame) -> tuple[DataFrame,
     return docs, stops
 
 
-def labelled_features(labels: DataFrame, archived: DataFrame, vocab: DataFrame,
-                      docs: DataFrame | None = None) -> DataFrame:
-    """Hydrated labelled rows with their presence features (``term_ids``).
-
-    With ``docs`` (the tokenized English corpus) the labelled ids reuse its
-    tokens instead of reading and tokenizing the archive again.
-    """
-    if docs is None:
-        rows = corpus.hydrate_labels(labels, archived)
-        texts = corpus.with_tokens(rows.select("id", "text").dropDuplicates(["id"]))
-    else:
-        distinct_labels = labels.select(F.col("post_id").alias("id"), "keyword", "sentiment").distinct()
-        rows = distinct_labels.join(docs.select("id", "text"), "id").select("keyword", "sentiment", "id", "text")
-        texts = docs.join(distinct_labels.select("id").distinct(), "id").select("id", "tokens")
-    feats = vocabulary.presence_features(texts, vocab)
-    return rows.join(feats, "id")
+def labelled_features(labels: DataFrame, archived: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Hydrated labelled rows with their presence features (``term_ids``); only labelled posts are tokenized."""
+    rows = corpus.hydrate_labels(labels, archived)
+    texts = corpus.with_tokens(rows.select("id", "text").dropDuplicates(["id"]))
+    return rows.join(vocabulary.presence_features(texts, vocab), "id")
 
 
 def fit_models(archived: DataFrame, labels: DataFrame, lexicon: DataFrame, k: int = 10,
@@ -75,7 +66,7 @@ def fit_models(archived: DataFrame, labels: DataFrame, lexicon: DataFrame, k: in
     prepared, stops = prepared_corpus(archived, lexicon)
     docs = prepared if docs is None else docs
     vocab = checkpointed(vocabulary.build_vocabulary(docs))
-    train = labelled_features(labels, archived, vocab, docs).persist()
+    train = labelled_features(labels, archived, vocab).persist()
     classifier = checkpointed(bayes.fit_multinomial_nb(train, vocab))
     train.unpersist()
     model = checkpointed(topics.fixed_topic_model(vocab, k=k))
@@ -97,24 +88,29 @@ def post_topics(docs: DataFrame, models: Models, key: str = "id") -> DataFrame:
                                        posterior=models.derived()["posterior"])
 
 
-def topic_map(doc_topics: DataFrame, top: DataFrame, key: str = "id", labels: DataFrame | None = None) -> DataFrame:
-    """``(key, topics)``: topic id to probability and the topic's top terms."""
-    labels = topics.topic_labels(top) if labels is None else labels
-    joined = doc_topics.join(F.broadcast(labels.select("topic_id", "terms")), "topic_id", "left")
-    entry = F.struct(F.col("topic_id"), F.struct(F.col("weight").alias("probability"), F.col("terms")))
-    return (joined.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("topics"))
-            .select(key, F.col("topics").cast(TOPIC_MAP_TYPE).alias("topics")))
-
-
 def analyze(posts: DataFrame, models: Models, key: str = "id", extra: list[str] | None = None) -> DataFrame:
     """Analysis records: ``key, sentiment, topics, text, user_name`` (plus ``extra`` columns).
 
     ``posts`` must be unique on ``key`` and carry ``text`` and ``user_name``.
     """
     extra = extra or []
+    known = models.derived()
+    labels = known["scoring"][1]
     docs = tokenized(posts.select(key, "text", "user_name", *extra), models.stop_words)
-    sentiment = post_sentiment(docs, models, key)
-    tmap = topic_map(post_topics(docs, models, key), models.top, key, models.derived()["labels"])
+    # Repeats count for topics but not for sentiment; sorted, a token's first occurrence differs from the one before it.
+    ordered = docs.select(key, F.sort_array("topic_tokens").alias("ordered"))
+    tokens = F.transform("ordered", lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get("ordered", i - 1))).alias("first")))
+    sums = (ordered.select(key, F.explode_outer(tokens).alias("token")).select(key, "token.term", "token.first")
+            .join(known["terms"], "term", "left").groupBy(key)
+            .agg(F.array(*[F.sum(F.when(F.col("first"), F.col("scores")[i])) for i in range(len(labels))]).alias("scores"),
+                 F.array(*[F.sum(F.col("q")[t]) for t in range(models.k)]).alias("shares"), F.count("q").alias("n")))
+    sentiment = bayes.best_label({label: F.lit(prior) + F.coalesce(F.col("scores")[i], F.lit(0.0))
+                                  for i, (label, prior) in enumerate(labels)})
+    names = [F.array(*map(F.lit, known["names"].get(t, []))).cast("array<string>") for t in range(models.k)]
+    weights = [F.when(F.col("n") > 0, F.col("shares")[t] / F.col("n")).otherwise(1.0 / models.k) for t in range(models.k)]
+    entries = F.array(*[F.struct(F.lit(t).alias("topic_id"), F.struct(w.alias("probability"), name.alias("terms")).alias("topic"))
+                        for t, (w, name) in enumerate(zip(weights, names, strict=True))])
+    mixture = F.map_from_entries(F.filter(entries, lambda e: e["topic"]["probability"] >= models.min_prob)).cast(TOPIC_MAP_TYPE)
     return (docs.select(key, "text", "user_name", *extra)
-            .join(sentiment, key).join(tmap, key)
+            .join(sums.select(key, sentiment.alias("sentiment"), mixture.alias("topics")), key)
             .select(key, *[c for c in extra if c != key], "sentiment", "topics", "text", "user_name"))

@@ -81,7 +81,7 @@ def fit_bernoulli_nb(train: DataFrame, vocab: DataFrame, label: str = "sentiment
                     F.log(p).alias("log_p"), F.log(1.0 - p).alias("log_absent")))
 
 
-def _argmax_label(scores: dict[str, Column]) -> Column:
+def best_label(scores: dict[str, Column]) -> Column:
     """Label of the highest score after rounding to 9 places; ties alphabetical."""
     rounded = {l: F.round(s, 9) for l, s in scores.items()}
     best = F.greatest(*rounded.values()) if len(rounded) > 1 else list(rounded.values())[0]
@@ -123,7 +123,7 @@ def predict_multinomial(docs: DataFrame, model: DataFrame, features: str = "term
     joined = exploded.join(wide, id_col, "left")
     sums = joined.groupBy(key).agg(*[F.sum(F.col(f"`{l}`")).alias(f"s_{i}") for i, l in enumerate(names)])
     scores = {l: F.lit(p) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) for i, (l, p) in enumerate(labels)}
-    return sums.select(key, _argmax_label(scores).alias("sentiment"))
+    return sums.select(key, best_label(scores).alias("sentiment"))
 
 
 def predict_bernoulli(docs: DataFrame, model: DataFrame, features: str = "term_ids",
@@ -140,7 +140,7 @@ def predict_bernoulli(docs: DataFrame, model: DataFrame, features: str = "term_i
     sums = joined.groupBy(key).agg(*[F.sum(F.col(f"`{l}`")).alias(f"s_{i}") for i, l in enumerate(names)])
     scores = {l: F.lit(p + absent[l]) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0))
               for i, (l, p) in enumerate(labels)}
-    return sums.select(key, _argmax_label(scores).alias("sentiment"))
+    return sums.select(key, best_label(scores).alias("sentiment"))
 
 
 def predict_across_groups(rows: DataFrame, labels: list[str], vocab_size: int, group: str,
@@ -183,4 +183,4 @@ def predict_across_groups(rows: DataFrame, labels: list[str], vocab_size: int, g
         size = F.lit(total[f"t{i}"] or 0) - F.col(f"xt{i}") + F.lit(float(vocab_size))
         words = F.when(F.col("m") > 0, F.col(f"s{i}") - F.col("m") * F.log(size)).otherwise(0.0)
         scores[l] = F.when(seen[i] > 0, F.log(seen[i] / n) + words)
-    return scored.select("held", doc, _argmax_label(scores).alias("predicted"))
+    return scored.select("held", doc, best_label(scores).alias("predicted"))

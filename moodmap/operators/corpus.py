@@ -101,14 +101,16 @@ def mark_negation(tokens: Column, negators: list[str], suffix: str = "_NEG") ->
                                                   F.concat(t, F.lit(suffix))).otherwise(t))
 
 
-def hydrate_labels(labels: DataFrame, archived: DataFrame, english: DataFrame | None = None) -> DataFrame:
+def hydrate_labels(labels: DataFrame, archived: DataFrame) -> DataFrame:
     """Attach stored text to labelled ids, by id, keeping English posts with text.
 
     Identical label rows collapse; an id labelled twice differently keeps both.
-    ``english`` may pass an already prepared English corpus (``id``, ``text``).
+    Posts without a label drop out first, so that only labelled ones are
+    deduplicated and joined.
     """
     distinct_labels = labels.select("post_id", "keyword", "sentiment").distinct()
-    corpus = (english_corpus(archived, ("id", "text")) if english is None else english).select("id", "text")
+    labelled = archived.join(labels.select(F.col("post_id").alias("id")), "id", "left_semi")
+    corpus = english_corpus(labelled, ("id", "text"))
     return (distinct_labels.join(corpus, distinct_labels.post_id == corpus.id)
             .select("keyword", "sentiment", "id", "text"))
 

@@ -130,6 +130,24 @@ def score_profile(scored: DataFrame) -> DataFrame:
         F.max("magnitude").alias("max_magnitude"))
 
 
+def score_distribution(rows: DataFrame, measures: list[str], label: str = "sentiment",
+                       quantiles: tuple = (0.05, 0.25, 0.5, 0.75, 0.95)) -> DataFrame:
+    """``(measure, sentiment, q, n, value)``: quantiles of each measure within each gold label.
+
+    NULL and NaN values don't count. A quantile is one of the values; its rank
+    is off by a ten-thousandth of the rows at most. Tasks merge summaries of
+    bounded size, so one label may hold most rows.
+    """
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    values = (rows.select(F.col(label).alias("sentiment"), F.explode(each).alias("x")).select("sentiment", "x.measure", "x.value")
+              .where(F.col("value").isNotNull() & ~F.isnan("value")))
+    found = values.groupBy("measure", "sentiment").agg(F.count("value").alias("n"),
+                                                       F.percentile_approx("value", list(quantiles), 10_000).alias("values"))
+    q = F.array(*[F.lit(x) for x in quantiles])
+    return (found.select("measure", "sentiment", "n", F.explode(F.arrays_zip(q.alias("q"), "values")).alias("x"))
+            .select("measure", "sentiment", "x.q", "n", F.col("x.values").alias("value")))
+
+
 def sample_rows(rows: DataFrame, key: list[str], n: int = 200, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, N)`` rows chosen by a seeded hash of their key."""
     h = seeded_hash(seed, *key)

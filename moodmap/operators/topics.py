@@ -7,6 +7,7 @@ the term side grows with the vocabulary, so term-level work stays in joins.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,6 +131,38 @@ def topic_distances(model: DataFrame, k: int) -> DataFrame:
             .select(F.col("topic_a").cast("int"), F.col("topic_b").cast("int"), "jsd"))
 
 
+def principal_coordinates(distances: np.ndarray, axes: int = 2) -> np.ndarray:
+    """Points, one per row, whose distances are as close as possible to the given ones.
+
+    On each axis the coordinate largest in absolute value is positive, the
+    first on ties. An axis without a positive eigenvalue is 0.
+    """
+    centring = np.eye(len(distances)) - 1 / len(distances)
+    values, vectors = np.linalg.eigh(centring @ (-0.5 * np.square(distances)) @ centring)
+    points = vectors[:, ::-1][:, :axes] * np.sqrt(np.maximum(values[::-1][:axes], 0))
+    largest = points[np.round(np.abs(points), 12).argmax(axis=0), np.arange(points.shape[1])]
+    return points * np.where(largest < 0, -1, 1)
+
+
+def topic_map(model: DataFrame, vocab: DataFrame, shares: DataFrame, k: int, n: int = 5) -> DataFrame:
+    """Each topic's ``n`` most relevant terms, share, distances to all topics and place on a map of them.
+
+    ``shares`` holds ``(topic_id, share)``. Only the k * k distances between
+    topics reach the driver.
+    """
+    spark = model.sparkSession
+    distances = np.zeros((k, k))
+    for a, b, jsd in collect_bounded(topic_distances(model, k), MAX_TOPICS, "topic pairs"):
+        distances[a, b] = distances[b, a] = jsd
+    points = np.pad(principal_coordinates(distances), ((0, 0), (0, max(0, 2 - k))))
+    places = spark.createDataFrame([(t, distances[t].tolist(), float(points[t, 0]), float(points[t, 1])) for t in range(k)],
+                                   "topic_id int, distances array<double>, x double, y double")
+    terms = (term_relevance(model, vocab).where(F.col("rank") <= n).groupBy("topic_id")
+             .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda s: s["term"]).alias("terms")))
+    return (places.join(terms, "topic_id", "left").join(shares, "topic_id", "left")
+            .select("topic_id", "terms", F.coalesce("share", F.lit(0.0)).alias("share"), "distances", "x", "y"))
+
+
 def topic_term_graph(model: DataFrame, top: DataFrame, scale: float = 100.0) -> tuple[DataFrame, DataFrame]:
     """Edges topic -> top term (weight ``scale * phi``) and the vertex table."""
     edges = top.select("topic_id", "term", (F.col("weight") * scale).alias("weight"))

@@ -121,3 +121,11 @@ def choose_topic_count(spark: SparkSession, base_dir: str, counts: tuple = (3, 5
     means = scored.select("*", F.avg("coherence").over(Window.partitionBy("k")).alias("mean_coherence"))
     best = F.first("k").over(Window.partitionBy(F.lit(0)).orderBy(F.col("mean_coherence").desc_nulls_last(), "k"))
     return means.select("k", "topic_id", "terms", "coherence", "mean_coherence", (F.col("k") == best).alias("best"))
+
+
+def topic_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted topics on a map: similar ones close together, each with its size and most relevant terms."""
+    m = models(spark, base_dir)
+    fitted = fit_topic_model(spark, base_dir)
+    shares = R.topic_prevalence(LDA.infer_topics_lda(corpus_docs(spark, base_dir), fitted, m.vocab, m.min_prob), m.k)
+    return TP.topic_map(fitted.topics, m.vocab, shares.select("topic_id", "share"), m.k)

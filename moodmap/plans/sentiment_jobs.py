@@ -32,8 +32,7 @@ def fit_multinomial_nb(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
-    return analysis.labelled_features(t.sentiment_labels, t.archived_posts, models(spark, base_dir).vocab,
-                                      corpus_docs(spark, base_dir))
+    return analysis.labelled_features(t.sentiment_labels, t.archived_posts, models(spark, base_dir).vocab)
 
 
 def fit_bernoulli_nb(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,6 +176,16 @@ def score_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.score_profile(_scored(spark, base_dir))
 
 
+def score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantiles of five rule-based and hosted scores within each gold label, to see which ones tell labels apart."""
+    t = tables(spark, base_dir)
+    rows = _scored(spark, base_dir)
+    posts = rows.select("id", "text").dropDuplicates(["id"])
+    scored = (rows.join(L.valence_scores(posts, t.lexicon).select("id", "compound"), "id", "left")
+              .join(L.polarity_subjectivity(posts, t.lexicon).select("id", "polarity", "subjectivity"), "id", "left"))
+    return E.score_distribution(scored, ["compound", "polarity", "subjectivity", "score", "magnitude"])
+
+
 def split_train_test(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Seeded 90/10 split of the labelled rows with exact sizes."""
     rows = labelled_rows(spark, base_dir).select(*ROW_KEY)

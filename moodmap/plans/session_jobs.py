@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.functions.ranking import grouped_index
-from moodmap.operators import analysis, windows as W
+from moodmap.operators import analysis, change_points as CP, windows as W
 from moodmap.plans.common import ANALYZED_SESSIONS, models, tables
-from moodmap.session import checkpointed, output_dir
+from moodmap.session import append_new, checkpointed, output_dir
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
 
@@ -32,7 +32,7 @@ def parse_posts(spark: SparkSession, base_dir: str, out: str | None = None) -> D
     the folder ``out`` (by default a new one).
     """
     posts, rejects = feed.parse_posts(spread(tables(spark, base_dir).feed_messages))
-    rejects.write.mode("append").parquet(os.path.join(out or output_dir(spark, "parsed_posts"), "rejects"))
+    append_new(rejects, os.path.join(out or output_dir(spark, "parsed_posts"), "rejects"), ["topic", "partition", "offset"])
     return posts
 
 
@@ -122,11 +122,16 @@ def topic_share_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_series(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Chart points per post: polarity, topic shares and topic polarities.
 
-    The points are appended to the table ``series`` in the folder ``out`` (by
-    default a new one), which feeds the live charts; the table is returned.
+    Points that it lacks are appended to the table ``series`` in the folder
+    ``out`` (by default a new one), which feeds the live charts; the table is
+    returned.
     """
     analyzed = analyzed_sessions(spark, base_dir)
     points = W.series(_sums(spark, base_dir), analyzed.select("stream_id", "seq", "ts"), models(spark, base_dir).k)
     path = os.path.join(out or output_dir(spark, "metric_series"), "series")
-    points.write.mode("append").parquet(path)
-    return spark.read.schema(points.schema).parquet(path)
+    return append_new(points, path, ["stream_id", "seq", "metric", "topic_id"])
+
+
+def session_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each session's polarity and topic shares changed for good, and from what level to what level."""
+    return CP.change_points(CP.opinion_series(analyzed_sessions(spark, base_dir), models(spark, base_dir).k))

@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Sentiment labels of the hand-labelled corpus, in alphabetical order.
 LABELS = ["irrelevant", "negative", "neutral", "positive"]
@@ -83,6 +85,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` doesn't hold yet, and return the table."""
+    spark = df.sparkSession
+    try:
+        held = spark.read.schema(df.schema).parquet(path).select(F.struct(*key).alias("held"))
+        df = df.withColumn("held", F.struct(*key)).join(held, "held", "left_anti").drop("held")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a table that is small by construction, refusing if it is not."""
     rows = df.limit(max_rows + 1).collect()

@@ -186,4 +186,7 @@ def test_side_tables_are_appended(spark, small_dir):
     assert rejects.filter("reason IS NULL").isEmpty()
     once = session_jobs.metric_series(spark, small_dir, out).count()
     assert once > 0
-    assert session_jobs.metric_series(spark, small_dir, out).count() == 2 * once
+    # A second run finds its points in the table already.
+    assert session_jobs.metric_series(spark, small_dir, out).count() == once
+    session_jobs.parse_posts(spark, small_dir, out)
+    assert spark.read.parquet(f"{out}/rejects").count() == rejects.count()
