@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from moodmap.llm.common import stored
 
 BITS = 64
-#: Widest segment; a query looks up at most 2 to this power keys in each.
-WIDEST = 16
 
 
 @F.arrow_udf(T.LongType())
@@ -60,7 +58,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     distinct = stored(codes.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
                       .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "codes")
     count = distinct.count()
-    m = max(math.ceil(BITS / WIDEST), round(BITS / max(4.0, math.log2(max(2, count)))))
+    # As many values as codes: a key then finds one code on average, however many there are.
+    m = math.ceil(BITS / max(4.0, math.log2(max(2, count))))
     bounds = [(BITS * j // m, BITS * (j + 1) // m) for j in range(m)]
     keys = stored(distinct.select("code", F.posexplode(F.array(*[_segment(F.col("code"), *b) for b in bounds])).alias("segment", "value")),
                   "code-segments")
