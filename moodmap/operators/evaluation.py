@@ -6,6 +6,9 @@ the evaluated rows; ratios are then taken on those few numbers.
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +42,52 @@ def accuracy(df: DataFrame, gold: str = "gold", pred: str = "pred") -> DataFrame
         .select("n", "correct", F.try_divide(F.col("correct").cast("double"), F.col("n")).alias("accuracy"))
 
 
+def _interval(rng: np.random.Generator, counts: list[int], draws: int) -> tuple[float, float] | tuple[None, None]:
+    """95% interval of (first - second count) / n when the n counted rows are drawn anew with replacement.
+
+    The difference depends on the drawn rows only by their counts, and those
+    follow a multinomial distribution, so no row is drawn one by one.
+    """
+    n = sum(counts)
+    if not n:
+        return None, None
+    drawn = rng.multinomial(n, np.array(counts) / n, draws)
+    low, high = np.quantile((drawn[:, 0] - drawn[:, 1]) / n, [0.025, 0.975])
+    return float(low), float(high)
+
+
+def method_duels(rows: DataFrame, methods: list[str], gold: str = "gold", seed: int = 42,
+                 draws: int = 10_000) -> tuple[DataFrame, DataFrame]:
+    """Compare the labels that several methods give to the same rows.
+
+    ``rows`` has a column of labels per method; a missing label is wrong. The
+    first table has a row per pair of methods: how many rows only one of them
+    gets right, the difference in accuracy with its 95% interval, and which
+    method is ``better`` where the interval excludes 0. The second has each
+    method's accuracy with its interval. One aggregation by which methods are
+    right serves both; the driver sees at most 2 to the number of methods rows.
+    """
+    spark = rows.sparkSession
+    methods = sorted(methods)
+    right = [F.coalesce(F.col(m) == F.col(gold), F.lit(False)).alias(f"right{i}") for i, m in enumerate(methods)]
+    patterns = [(r[:-1], r[-1]) for r in rows.select(*right).groupBy(*[f"right{i}" for i in range(len(methods))]).count().collect()]
+    n = sum(count for _, count in patterns)
+    rng = np.random.default_rng(seed)
+    duels = []
+    for (i, a), (j, b) in combinations(enumerate(methods), 2):
+        only_a, only_b = (sum(c for p, c in patterns if p[x] and not p[y]) for x, y in ((i, j), (j, i)))
+        low, high = _interval(rng, [only_a, only_b, n - only_a - only_b], draws)
+        better = None if low is None or low <= 0 <= high else a if low > 0 else b
+        duels.append((a, b, n, only_a, only_b, (only_a - only_b) / n if n else None, low, high, better))
+    own = []
+    for i, method in enumerate(methods):
+        correct = sum(c for p, c in patterns if p[i])
+        own.append((method, n, correct, correct / n if n else None, *_interval(rng, [correct, 0, n - correct], draws)))
+    return (spark.createDataFrame(duels, "method_a string, method_b string, n long, only_a long, only_b long, difference double, "
+                                         "low double, high double, better string"),
+            spark.createDataFrame(own, "method string, n long, correct long, accuracy double, low double, high double"))
+
+
 def _label_counts(df: DataFrame, labels: list[str], gold: str, pred: str) -> DataFrame:
     """One pass: per label, rows with that gold label, that prediction, and both; plus ``n``."""
     g, p = F.col(gold), F.col(pred)

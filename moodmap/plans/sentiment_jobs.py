@@ -11,7 +11,7 @@ from moodmap.operators import analysis, bayes, corpus as C, lexicon as L, report
 from moodmap.operators import evaluation as E, vocabulary as V
 from moodmap.plans.common import corpus_docs, models, tables
 from moodmap.plans.corpus_jobs import labelled_rows
-from moodmap.session import LABELS, output_dir
+from moodmap.session import LABELS, checkpointed, output_dir
 from moodmap.sources import bundle
 from moodmap.sources.feed import utc_day
 
@@ -288,6 +288,38 @@ def compare_sentiment_methods(spark: SparkSession, base_dir: str, seed: int = 42
                                           "correct bigint, accuracy double")
 
 
+def sentiment_method_duels(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Which sentiment methods are really better than others, on the same three-label test rows.
+
+    Each method's own accuracy is written to the table ``accuracies``.
+    """
+    t = tables(spark, base_dir)
+    negators = C.lexicon_terms(t.lexicon, "negator")
+    split = _split_features(spark, base_dir, THREE, seed).withColumn("_row", F.struct(*ROW_KEY)).persist()
+    train, test = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "test")
+    vocab = checkpointed(V.build_vocabulary(train.select(F.col("_row").alias("id"), "topic_tokens")))
+    data = _features(split, vocab).persist()
+    d_train, d_test = data.filter(F.col("part") == "train"), data.filter(F.col("part") == "test")
+    marked = _negation_rows(test, negators).select("_row", F.array_distinct("marked").alias("terms"))
+    compound = L.valence_scores(test.select("id", "text").dropDuplicates(["id"]), t.lexicon)
+    hosted = C.attach_scores(test.select("id", "keyword", "sentiment", "text"), t.hosted_scores).withColumn("_row", F.struct(*ROW_KEY))
+    labels = {
+        "multinomial": bayes.predict_multinomial(d_test, bayes.fit_multinomial_nb(d_train, vocab), key="_row"),
+        "bernoulli": bayes.predict_bernoulli(d_test, bayes.fit_bernoulli_nb(d_train, vocab), key="_row"),
+        "unigram_negation": bayes.predict_bernoulli(marked, _fit_unigram_model(train, negators), features="terms", id_col="term", key="_row"),
+        "valence": test.join(compound, "id").select("_row", L.label_by_threshold(F.col("compound")).alias("sentiment")),
+        "hosted": hosted.select("_row", L.label_gated(F.col("score"), F.col("magnitude")).alias("sentiment")),
+    }
+    rows = test.select("_row", F.col("sentiment").alias("gold"))
+    for method, found in labels.items():
+        rows = rows.join(found.select("_row", F.col("sentiment").alias(method)), "_row", "left")
+    duels, accuracies = E.method_duels(rows, list(labels), seed=seed)
+    accuracies.write.parquet(os.path.join(output_dir(spark, "method_duels"), "accuracies"))
+    data.unpersist()
+    split.unpersist()
+    return duels
+
+
 def save_load_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saves the bundle, loads it in a fresh session and returns the loaded classifier."""
     m = models(spark, base_dir)

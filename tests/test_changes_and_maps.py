@@ -100,3 +100,25 @@ def test_one_pass_analysis_equals_separate_scoring(spark, small_dir):
     assert {(r.id, r.topic_id): r.probability for r in mine} == pytest.approx(topics)
     names = {r.topic_id: r.terms for r in TP.topic_labels(m.top).collect()}
     assert all(r.terms == names[r.topic_id] for r in mine)
+
+
+def test_method_duels_agree_with_plain_resampling(spark):
+    rng = np.random.default_rng(2)
+    gold = rng.choice(["positive", "negative"], 400)
+    other = {"positive": "negative", "negative": "positive"}
+    rows = [(g, g if rng.random() < 0.8 else other[g], g if rng.random() < 0.6 else None, g if rng.random() < 0.79 else other[g]) for g in gold]
+    table = spark.createDataFrame(rows, "gold string, good string, bad string, fine string")
+    duels, accuracies = E.method_duels(table, ["good", "bad", "fine"])
+    found = {(r.method_a, r.method_b): r for r in duels.collect()}
+    assert set(found) == {("bad", "fine"), ("bad", "good"), ("fine", "good")}
+    right = {m: np.array([r[i] == r[0] for r in rows]) for i, m in enumerate(["good", "bad", "fine"], 1)}
+    for (a, b), r in found.items():
+        apart = right[a].astype(int) - right[b]
+        drawn = apart[rng.integers(0, 400, (4000, 400))].mean(axis=1)
+        low, high = np.quantile(drawn, [0.025, 0.975])
+        assert (r.n, r.only_a, r.only_b) == (400, (apart > 0).sum(), (apart < 0).sum())
+        assert abs(r.low - low) <= (high - low) / 10 + 1 / 400 and abs(r.high - high) <= (high - low) / 10 + 1 / 400
+    assert found["bad", "good"].better == "good" and found["fine", "good"].better is None
+    assert all(r.low < r.accuracy < r.high for r in accuracies.collect())
+    empty = E.method_duels(table.limit(0), ["good", "bad"])[0].first()
+    assert (empty.n, empty.difference, empty.low, empty.better) == (0, None, None, None)
