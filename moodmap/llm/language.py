@@ -1,6 +1,7 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a random vector of +1 and -1. A run of three letters is the
+Every letter has a random vector of +1 and -1, drawn from a hash of its code
+point, so letters of any script have their own. A run of three letters is the
 product of its letters' vectors, each rotated by its place; a text is the sum
 of its runs, and a language the sum of its texts. A text's language is the one
 whose vector has the greatest cosine with the text's.
@@ -8,8 +9,8 @@ whose vector has the greatest cosine with the text's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,55 +21,58 @@ from pyspark.sql import functions as F
 from moodmap.llm.common import stored
 
 UNKNOWN = "und"
-#: Letters have numbers below this one; 0 is a word's border, the last one any letter that wasn't learned.
-SYMBOLS = 128
-#: Texts and characters handled at once; both bound a task's memory.
-TEXTS, CHARS = 128, 1 << 20
+#: Texts and characters handled at once, and runs turned into vectors at once; they bound a task's memory.
+TEXTS, CHARS, RUNS = 128, 1 << 20, 1 << 12
 
 
-def letter_numbers(letters: str) -> np.ndarray:
-    """The number of every code point. From the 127th letter on, letters share numbers."""
-    table = np.zeros(0x110000, np.uint8)
-    table[[c for c in range(0x110000) if chr(c).isalpha()]] = SYMBOLS - 1
-    for k, letter in enumerate(sorted(letters)):
-        table[ord(letter)] = 1 + k % (SYMBOLS - 2)
-    return table
+@cache
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
+
+
+def letter_vectors(codes: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
+    """A row of +1 and -1 per code point, the bits of a 64-bit mixing hash (splitmix64)."""
+    words = -(-dimensions // 64)
+    z = codes.astype(np.uint64)[:, None] * np.uint64(words) + np.arange(words, dtype=np.uint64) + (np.uint64(seed) << np.uint64(32))
+    z = (z + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    z ^= z >> np.uint64(31)
+    return 2 * np.unpackbits(z.view(np.uint8), axis=1)[:, :dimensions].astype(np.int8) - 1
 
 
 @dataclass(frozen=True)
 class TextVectors:
     """Turns texts into vectors; the seed fixes the letters' vectors."""
 
-    letters: str
     dimensions: int = 512
     seed: int = 7
 
-    def _setup(self) -> tuple[np.ndarray, np.ndarray]:
-        if "made" not in self.__dict__:
-            signs = np.random.default_rng(self.seed).integers(0, 2, (SYMBOLS, self.dimensions))
-            self.__dict__["made"] = letter_numbers(self.letters), (2 * signs - 1).astype(np.float32)
-        return self.__dict__["made"]
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "made"}
-
     def _part(self, texts: list[str]) -> np.ndarray:
-        numbers, vectors = self._setup()
         lengths = np.array([len(t) for t in texts])
         codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        letter = numbers[codes].astype(np.int32)
-        runs = (letter[:-2] * SYMBOLS + letter[1:-1]) * SYMBOLS + letter[2:]
-        owner = np.repeat(np.arange(len(texts)), lengths + 1)[:len(runs)]
-        inside = letter[1:-1] > 0
-        runs, owner = runs[inside], owner[inside]
-        place = np.zeros(SYMBOLS ** 3, np.int32)
-        place[runs] = 1
-        found = np.flatnonzero(place)
-        place[found] = np.arange(len(found))
-        counts = np.bincount(owner * len(found) + place[runs], minlength=len(texts) * len(found))
-        first, middle, last = found // SYMBOLS ** 2, found // SYMBOLS % SYMBOLS, found % SYMBOLS
-        bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[middle] * vectors[last]
-        return counts.reshape(len(texts), len(found)).astype(np.float32) @ bound
+        codes = np.where(letters()[codes], codes, 0)  # 0 is a word's border
+        seen = np.flatnonzero(np.bincount(codes))
+        number = np.zeros(seen[-1] + 1, np.int64)
+        number[seen] = np.arange(len(seen))
+        letter, n = number[codes], len(seen)
+        owner = np.repeat(np.arange(len(texts)), lengths + 1)[:len(codes) - 2]
+        inside = codes[1:-1] > 0
+        runs = ((letter[:-2] * n + letter[1:-1]) * n + letter[2:])[inside]
+        pairs, counts = np.unique(runs * len(texts) + owner[inside], return_counts=True)
+        runs, owner = np.divmod(pairs, len(texts))
+        last = letter_vectors(seen, self.dimensions, self.seed)
+        middle, first = np.roll(last, 1, axis=1), np.roll(last, 2, axis=1)
+        total = np.zeros((len(texts), self.dimensions), np.float32)
+        place = np.cumsum(np.diff(runs, prepend=-1) > 0) - 1  # of a run among the different ones
+        for low in range(0, place[-1] + 1 if len(place) else 0, RUNS):
+            part = slice(*np.searchsorted(place, [low, low + RUNS]))
+            found = np.unique(runs[part])
+            times = np.zeros((len(texts), len(found)), np.float32)
+            times[owner[part], place[part] - low] = counts[part]
+            total += times @ (first[found // n ** 2] * middle[found // n % n] * last[found % n]).astype(np.float32)
+        return total
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
         """One row per text, of length 1, or 0 for a text without letters."""
@@ -131,13 +135,7 @@ def fit_languages(docs: DataFrame, per_language: int = 1500, dimensions: int = 5
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
     sample = stored(texts.join(chosen, ["doc_id", "lang"]).select("lang", "text"), "language-texts")
 
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = set().union(*[(t or "").lower() for t in batch.column(0).to_pylist()])
-            yield pa.record_batch([pa.array([c for c in seen if c.isalpha()], pa.string())], ["letter"])
-
-    found = sample.select("text").mapInArrow(letters, "letter string").distinct().collect()
-    vectors = TextVectors("".join(sorted(r.letter for r in found)), dimensions)
+    vectors = TextVectors(dimensions)
 
     def bundle(rows: pd.DataFrame) -> pd.DataFrame:
         total = vectors(rows["text"].tolist()).sum(axis=0, dtype=np.float64)

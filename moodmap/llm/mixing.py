@@ -13,23 +13,35 @@ from pyspark.sql import functions as F
 
 from moodmap.llm.common import fresh, stored
 
-#: Beyond this mean a document gets whole copies first and a Poisson number for the rest, which keeps the mean.
+#: Greatest mean of one inverted distribution; a greater one is split into equal parts of at most this.
 LARGEST_MEAN = 16.0
 
 
-def poisson(mean: Column, uniform: Column) -> Column:
+def _inverted(mean: Column, uniform: Column) -> Column:
     """The least n for which a Poisson distribution's cumulative probability exceeds ``uniform`` (0 to 1)."""
-    whole = F.greatest(F.lit(0.0), F.floor(mean - LARGEST_MEAN / 2).cast("double"))
-    whole = F.when(mean > LARGEST_MEAN, whole).otherwise(0.0)
-    rest = mean - whole
-    start = F.struct(F.exp(-rest).alias("p"), F.exp(-rest).alias("total"), F.lit(0).alias("n"))
+    start = F.struct(F.exp(-mean).alias("p"), F.exp(-mean).alias("total"), F.lit(0).alias("n"))
 
     def step(state: Column, k: Column) -> Column:
-        p = state["p"] * rest / k
+        p = state["p"] * mean / k
         return F.when(uniform >= state["total"], F.struct(p.alias("p"), (state["total"] + p).alias("total"),
                                                           (state["n"] + 1).alias("n"))).otherwise(state)
 
-    return (whole + F.aggregate(F.sequence(F.lit(1), F.lit(80)), start, step)["n"]).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(80)), start, step)["n"]
+
+
+def poisson(mean: Column, seed: Column) -> Column:
+    """A Poisson distributed number that follows from ``seed``, a hash.
+
+    Poisson numbers add up to a Poisson number, so a great mean is the sum of
+    several small ones, each with a hash of its own.
+    """
+    parts = F.greatest(F.lit(1), F.ceil(mean / LARGEST_MEAN).cast("int"))
+
+    def add(total: Column, part: Column) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64(seed, part), 11).cast("double") / float(1 << 53)
+        return total + _inverted(mean / parts, uniform)
+
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), add)
 
 
 def source_rates(docs: DataFrame, source: str = "source", weights: dict[str, float] | None = None,
@@ -69,9 +81,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
     source, rate, key, copy = (fresh(docs, n) for n in ("_source", "_rate", "_key", "copy"))
     rates = source_rates(docs, "source", weights, smoothing).select(F.col("source").alias(source), F.col("rate").alias(rate))
     hashed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.col("text"))
-    uniform = F.shiftrightunsigned(hashed, 11).cast("double") / float(1 << 53)
     found = docs.join(rates, docs["source"].eqNullSafe(F.col(source)))
-    copies = (found.withColumn(copy, poisson(F.col(rate), uniform)).where(F.col(copy) > 0)
+    copies = (found.withColumn(copy, poisson(F.col(rate), hashed)).where(F.col(copy) > 0)
               .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy))))
               .withColumn(key, F.xxhash64(F.lit(seed + 1), F.col("doc_id").cast("string"), F.col(copy), F.length("text"))))
     return copies.repartition(F.col(key)).sortWithinPartitions(key).select(*docs.columns, copy)

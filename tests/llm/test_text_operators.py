@@ -122,6 +122,32 @@ def test_language(spark):
     assert language.fit_languages(docs.limit(0)).predict(["lora"])[0] == ["und"]
 
 
+def test_text_vectors_equal_the_sum_of_their_runs():
+    vectors = language.TextVectors(128)
+    texts = ["Ab, é a", None, "", "12 🙂", "漢字漢字 x", "".join(chr(0x4E00 + k) for k in range(9000))]
+
+    def letter(c: str) -> np.ndarray:
+        return language.letter_vectors(np.array([ord(c) if c.isalpha() else 0]), 128, vectors.seed)[0].astype(float)
+
+    for text, row in zip(texts, vectors(texts), strict=True):
+        own, want = f" {(text or '').lower()} ", np.zeros(128)
+        for a, b, c in zip(own, own[1:], own[2:]):
+            if b.isalpha():
+                want += np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c)
+        assert np.allclose(row, want / max(np.linalg.norm(want), 1e-9), atol=1e-5)
+
+
+def test_languages_with_thousands_of_letters(spark):
+    """Two invented languages that use the same 1,500 letters of one script and others of a second, in different order."""
+    rng = random.Random(3)
+    words = {lang: ["".join(chr(start + rng.randrange(1500)) for _ in range(3)) for _ in range(400)]
+             for lang, start in (("a", 0x4E00), ("b", 0x4E00), ("c", 0xAC00))}
+    rows = [(k, " ".join(rng.choices(words["abc"[k % 3]], k=80)), "abc"[k % 3]) for k in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs.where("doc_id < 180"))
+    assert model.predict([t for k, t, _ in rows if k >= 180])[0] == [lang for k, _, lang in rows if k >= 180]
+
+
 def test_language_sample_is_the_smallest_hashes(spark):
     from pyspark.sql import Window
     from moodmap.llm.language import smallest_hashes
