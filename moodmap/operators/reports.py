@@ -85,6 +85,30 @@ def sentiment_topic_report(by_topic: DataFrame, labels_df: DataFrame, n_posts: i
                       *[f"pct_{l}" for l in REPORT_LABELS], "pct_posts")
 
 
+def bulk_posters(posts: DataFrame, min_posts: int = 20) -> DataFrame:
+    """Accounts that mostly repeat themselves: ``(user_id, posts, repeats)``.
+
+    ``posts`` has one row per post (``user_id, clean``). A post is a repeat when
+    the account has another one with the same cleaned text, ignoring case; a
+    text that cleaning leaves empty is none. More than half of at least
+    ``min_posts`` posts must be repeats. Posts without an account have no poster.
+    """
+    texts = (posts.filter(F.col("user_id").isNotNull()).groupBy("user_id", F.lower("clean").alias("said"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    repeated = F.when((F.col("n") > 1) & (F.col("said") != ""), F.col("n")).otherwise(0)
+    return (texts.groupBy("user_id").agg(F.sum("n").alias("posts"), F.sum(repeated).alias("repeats"))
+            .filter((F.col("posts") >= min_posts) & (2 * F.col("repeats") > F.col("posts"))))
+
+
+def report_change(whole: DataFrame, kept: DataFrame, n_posts: int, n_kept: int) -> DataFrame:
+    """Percentages of two reports by topic side by side; those of the second are named ``kept_``."""
+    percents = ["pct_posts", *[f"pct_{label}" for label in REPORT_LABELS]]
+    second = kept.select("topic_id", *[F.col(p).alias(f"kept_{p}") for p in percents])
+    return whole.join(second, "topic_id").select(
+        "topic_id", "terms", F.lit(n_posts).cast("long").alias("posts"), F.lit(n_kept).cast("long").alias("kept_posts"),
+        *percents, *[f"kept_{p}" for p in percents])
+
+
 def topic_opinion(report: DataFrame, n_posts: int) -> DataFrame:
     """Prevalence ``total/N``, polarity ``pos/(pos+neg)``, subjectivity ``(pos+neg)/(pos+neg+neu)``."""
     pos, neg, neu = F.col("w_positive"), F.col("w_negative"), F.col("w_neutral")

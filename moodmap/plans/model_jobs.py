@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmap.operators import analysis, factorization as NMF, lda as LDA
+from moodmap.operators import analysis, corpus as C, factorization as NMF, lda as LDA
 from moodmap.operators import reports as R, subscriptions as S, topics as TP, vocabulary as V
 from moodmap.plans.common import corpus_docs, models, tables
 from moodmap.plans.session_jobs import session_posts
@@ -69,14 +69,22 @@ def fit_nmf_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     return spark.read.parquet(os.path.join(out, "topics"))
 
 
-def _archive_report(spark: SparkSession, base_dir: str, fitted: LDA.FittedLDA) -> DataFrame:
-    """Sentiment per fitted topic over the English archive."""
+def _analyzed_archive(spark: SparkSession, base_dir: str, fitted: LDA.FittedLDA) -> DataFrame:
+    """Topic weights and predicted label of every post of the English archive."""
     m = models(spark, base_dir)
     docs = corpus_docs(spark, base_dir)
     doc_topics = LDA.infer_topics_lda(docs, fitted, m.vocab, m.min_prob)
-    analyzed = checkpointed(doc_topics.join(analysis.post_sentiment(docs, m), "id"))
+    return checkpointed(doc_topics.join(analysis.post_sentiment(docs, m), "id"))
+
+
+def _report(analyzed: DataFrame, fitted: LDA.FittedLDA, n_posts: int) -> DataFrame:
     return R.sentiment_topic_report(R.sentiment_by_topic(analyzed, len(fitted.doc_prior)),
-                                    TP.topic_labels(TP.top_terms(fitted.topics, 5)), docs.count())
+                                    TP.topic_labels(TP.top_terms(fitted.topics, 5)), n_posts)
+
+
+def _archive_report(spark: SparkSession, base_dir: str, fitted: LDA.FittedLDA) -> DataFrame:
+    """Sentiment per fitted topic over the English archive."""
+    return _report(_analyzed_archive(spark, base_dir, fitted), fitted, corpus_docs(spark, base_dir).count())
 
 
 def topic_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,6 +113,20 @@ def session_topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
                                   checkpointed(_archive_report(spark, base_dir, fitted)), len(fitted.doc_prior))
 
 
+def spam_impact_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What accounts that post the same text in bulk do to the topic report: its percentages with and without them."""
+    posts = C.with_clean_text(C.english_corpus(tables(spark, base_dir).archived_posts, ["id", "user_id", "text"]))
+    found = os.path.join(output_dir(spark, "spam_impact_report"), "bulk_posters")
+    R.bulk_posters(posts).write.parquet(found)
+    written = checkpointed(posts.join(spark.read.parquet(found), "user_id", "left_semi").select("id"))
+    fitted = fit_topic_model(spark, base_dir)
+    analyzed = _analyzed_archive(spark, base_dir, fitted)
+    n_posts = corpus_docs(spark, base_dir).count()
+    n_kept = n_posts - written.count()
+    kept = analyzed.join(written, "id", "left_anti")
+    return R.report_change(_report(analyzed, fitted, n_posts), _report(kept, fitted, n_kept), n_posts, n_kept)
+
+
 def compare_topic_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top terms that each LDA topic of the archive shares with each topic of its factorisation."""
     return TP.shared_top_terms(train_topic_model(spark, base_dir), fit_nmf_topics(spark, base_dir), k=10)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmap.functions.ranking import ordered_index
+from moodmap.operators import trends
+from moodmap.operators.corpus import lexicon_terms
 from moodmap.plans.common import models, tables
 from moodmap.session import output_dir
 from moodmap.sources import feed
@@ -117,9 +119,10 @@ def replay_archive_stream(spark: SparkSession, base_dir: str, out: str | None =
     return numbered.select("seq", "id", "stored_at", "user_id", "lang", "text")
 
 
-def count_feed(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+def count_feed(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame], name: str,
+               out: str | None = None) -> DataFrame:
     """The counts of all micro-batches of a feed, not yet added up."""
-    out = output_dir(spark, name)
+    out = out or output_dir(spark, name)
     _run(A.count_stream(stream, count, os.path.join(out, "counts"), os.path.join(out, "_checkpoint")))
     return SF.read_batches(spark, os.path.join(out, "counts"))
 
@@ -136,6 +139,13 @@ def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.groupBy("window_start", "word").agg(F.sum("n").alias("n"))
 
 
+def rising_words(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Per session and day, the words whose share grew most against the seven days before: new subjects."""
+    stops = lexicon_terms(tables(spark, base_dir).lexicon, "stop")
+    counts = count_feed(spark, _feed_stream(spark, base_dir), lambda batch: A.topic_word_counts(batch, stops), "rising_words", out)
+    return trends.rising_words(counts)
+
+
 def publish_posts(spark: SparkSession, base_dir: str, topic: str = "replay", sink: str = "parquet",
                   options: dict | None = None) -> DataFrame:
     """Stored posts as broker messages (UTF-8 JSON, no key); written to the broker sink."""

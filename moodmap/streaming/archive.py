@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmap.operators import corpus
 from moodmap.sources import feed
 from moodmap.streaming.feed import batch_writer, file_stream
 
@@ -50,6 +51,14 @@ def word_counts(messages: DataFrame, width: str = "1 hour") -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "word", "n"))
 
 
+def topic_word_counts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
+    """Words without stop words of the English posts, per session and UTC day of arrival."""
+    posts = corpus.filter_language(feed.accepted_posts(messages.transform(feed.with_parse_outcome)), ["en"])
+    words = corpus.remove_stopwords(corpus.with_tokens(posts), stop_words)
+    return (words.select(F.col("topic").alias("stream_id"), F.to_date("stored_at").alias("day"), F.explode("topic_tokens").alias("word"))
+            .groupBy("stream_id", "day", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
 def count_stream(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str):
     """Write every micro-batch's own counts; readers add them up.
 
