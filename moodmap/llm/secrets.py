@@ -20,6 +20,8 @@ from moodmap.llm.common import fresh, stored
 
 #: Documents whose ids share a posting list, about; longer lists would not fit a task.
 LIST_ROWS = 20_000
+#: The type of a text's spans.
+SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
 #: What a redacted secret becomes.
 REDACTED = "[secret]"
 
@@ -131,7 +133,7 @@ def _spans(rule: Rule, order: int) -> Column:
     text, pattern = F.col("text"), F.lit(rule.pattern)
     found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>").alias("spans"))
+    none = F.array().cast(SPANS)
 
     def add(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["gap"])
@@ -140,7 +142,19 @@ def _spans(rule: Rule, order: int) -> Column:
         keep = F.coalesce(F.length(match["part"]) >= rule.least, F.lit(False))
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(found, start, add)["spans"]
+    def in_parts(matches: Column) -> Column:
+        # Adding to an array copies it, so n matches are gathered in parts of about the root of n.
+        width = F.ceil(F.sqrt(F.size(matches))).cast("int")
+
+        def add_part(state: Column, first: Column) -> Column:
+            return F.aggregate(F.slice(matches, first, width), F.struct(state["at"].alias("at"), none.alias("spans")), add,
+                               lambda s: F.struct(s["at"].alias("at"), F.concat(state["parts"], F.array(s["spans"])).alias("parts")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(matches), width), start, add_part)["parts"])
+
+    # As an element of an array the matches have a name, and are found once.
+    return F.transform(F.array(found), in_parts)[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -163,7 +177,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         keyed = keyed.join(found.select(F.col("key").alias(key), F.col("kinds").alias(kinds)), key, "left")
     else:
         keyed = keyed.withColumn(kinds, F.lit(None).cast("array<string>"))
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
     found = []
     for order, rule in enumerate(rules):
         searched = F.array_contains(kinds, rule.kind) if rule.kind in conditions else F.lit(True)
