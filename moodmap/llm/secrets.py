@@ -198,14 +198,25 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     spans = fresh(docs, "spans")
     found = find_secrets(docs, rules)
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    none = F.array().cast("array<string>")
+    # A long text is cut part by part, about the root of its number of secrets in each, so that no step walks through all of it.
+    width = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(spans))).cast("int"))
 
     def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] >= state["at"], F.concat(state["done"], gap, F.lit(REDACTED))).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
-
-    clean = F.aggregate(spans, start, cut, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+        gap = F.substring(state["part"], state["at"] - state["base"] + 1, span["start"] - state["at"])
+        pieces = F.when(span["start"] >= state["at"], F.concat(state["pieces"], F.array(gap, F.lit(REDACTED)))).otherwise(state["pieces"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["base"].alias("base"), state["part"].alias("part"),
+                        pieces.alias("pieces"))
+
+    def cut_part(state: Column, first: Column) -> Column:
+        some, base = F.slice(spans, first, width), state["at"]
+        part = F.substring(text, base + 1, F.array_max(F.transform(some, lambda s: s["end"])) - base)
+        begin = F.struct(base.alias("at"), base.alias("base"), part.alias("part"), none.alias("pieces"))
+        return F.aggregate(some, begin, cut, lambda s: F.struct(
+            s["at"].alias("at"), F.concat(state["done"], F.array(F.array_join(s["pieces"], ""))).alias("done")))
+
+    clean = F.aggregate(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(spans)), width), F.struct(F.lit(0).alias("at"), none.alias("done")),
+                        cut_part, lambda s: F.concat(F.array_join(s["done"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     changed = F.size(spans) > 0
     columns = {"text": F.when(changed, clean).otherwise(text)}
     if "n_chars" in docs.columns:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -36,7 +37,8 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
     if folder.startswith("/"):
         return fs.LocalFileSystem(), "/" + folder.strip("/")
-    return fs.FileSystem.from_uri(folder)
+    # Spark's names for the same object store.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def payload_digest(payload: bytes) -> str:
@@ -44,8 +46,9 @@ def payload_digest(payload: bytes) -> str:
 
 
 def train_dictionary(pages: DataFrame, sample: int = 400, size: int = 32_768) -> bytes:
-    """A Zstandard dictionary from at most ``sample`` pages; empty if they are too few to learn from."""
-    texts = [r.html.encode()[:100_000] for r in pages.where(F.length("html") > 0).select("html").limit(sample).collect()]
+    """A Zstandard dictionary from the beginnings of at most ``sample`` pages; empty if they are too few to learn from."""
+    starts = pages.where(F.length("html") > 0).limit(sample).select(F.left("html", F.lit(50_000)).alias("html"))
+    texts = [r.html.encode() for r in starts.collect()]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except zstandard.ZstdError:
