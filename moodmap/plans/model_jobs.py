@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
+import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from moodmap.operators import analysis, corpus as C, factorization as NMF, lda a
 from moodmap.operators import reports as R, subscriptions as S, topics as TP, vocabulary as V
 from moodmap.plans.common import corpus_docs, models, tables
 from moodmap.plans.session_jobs import session_posts
-from moodmap.session import checkpointed, output_dir
+from moodmap.plans.stream_jobs import archive_feed_posts
+from moodmap.session import checkpointed, output_dir, saved
+from moodmap.streaming.feed import batch_writer, committed_attempts, read_batch, read_batches
 
 LDA_SEED = 42
 
@@ -151,3 +156,54 @@ def topic_map(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted = fit_topic_model(spark, base_dir)
     shares = R.topic_prevalence(LDA.infer_topics_lda(corpus_docs(spark, base_dir), fitted, m.vocab, m.min_prob), m.k)
     return TP.topic_map(fitted.topics, m.vocab, shares.select("topic_id", "share"), m.k)
+
+
+DAY_REPORT = "day date, topic_id int, posts bigint, terms array<string>, share double"
+
+
+def evolve_topic_model(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The archive's topic model carried on day by day with the live feed's English posts, and how its topics changed.
+
+    The feed is first archived up to its present end. A day is closed once a
+    later one has posts: its model and report are then kept under ``out`` and
+    never change, and posts that come even later teach nothing. The newest day
+    is worked out anew by every run. With the same ``out`` a run resumes after
+    the last closed day.
+    """
+    out = out or output_dir(spark, "evolving_topics")
+    closed, newest = os.path.join(out, "closed"), os.path.join(out, f"newest-{uuid.uuid4().hex[:12]}")
+    start, start_prior = os.path.join(out, "start"), os.path.join(out, "start-prior")
+    if committed_attempts(spark, start).isEmpty():
+        fitted = fit_topic_model(spark, base_dir)
+        batch_writer(start_prior)(spark.range(1).select(F.array(*map(F.lit, fitted.doc_prior)).alias("prior")), 0)
+        batch_writer(start)(fitted.weights.join(models(spark, base_dir).vocab.select("term_id", "term"), "term_id")
+                            .select(F.col("term_id").cast("int"), "term", "w"), 0)
+    prior = np.array(read_batch(spark, start_prior, 0).first().prior)
+    last = committed_attempts(spark, os.path.join(closed, "report")).agg(F.max("batch")).first()[0]
+    model = read_batch(spark, start, 0) if last is None else read_batch(spark, os.path.join(closed, "model"), last)
+
+    posts = archive_feed_posts(spark, base_dir, os.path.join(out, "archive")).where("lang = 'en'")
+    posts = posts.select(F.to_date("stored_at").alias("day"), F.struct("topic", "partition", "offset").alias("message"), "text")
+    posts = posts.where(F.unix_date("day") > (-1 if last is None else last))
+    docs = saved(analysis.tokenized(posts, models(spark, base_dir).stop_words).select("day", "message", "topic_tokens"), "feed-tokens")
+    blocks, words = LDA.day_blocks(docs, model.select("term_id", "term"), seed=LDA_SEED, k=len(prior))
+    days = (blocks.groupBy(F.col("post.day").alias("day")).agg(F.count("*").alias("posts"), F.sum(F.size("terms")).alias("tokens"))
+            .orderBy("day").collect())
+    totals = LDA.topic_totals(model, len(prior))
+    for day, n_posts, n_tokens in days:
+        path = newest if day == days[-1].day else closed
+        number = (day - datetime.date(1970, 1, 1)).days
+        of_day = blocks.where(F.col("post.day") == day)
+        batch_writer(os.path.join(path, "model"))(LDA.learn_day(of_day, n_tokens, words, model, totals, prior), number)
+        model = read_batch(spark, os.path.join(path, "model"), number)
+        totals = LDA.topic_totals(model, len(prior))
+        shares = F.array(*map(F.lit, LDA.day_shares(of_day, model, totals, prior).tolist()))
+        terms = TP.top_term_lists(model.select("term", F.posexplode("w").alias("topic_id", "weight")), len(prior))
+        batch_writer(os.path.join(path, "report"))(terms.select(
+            F.lit(day).alias("day"), "topic_id", F.lit(n_posts).cast("long").alias("posts"), "terms", shares[F.col("topic_id")].alias("share")), number)
+    rows = read_batches(spark, os.path.join(closed, "report"), empty_schema=DAY_REPORT)
+    if days:
+        rows = rows.unionByName(read_batches(spark, os.path.join(newest, "report")))
+    before = F.lag("terms").over(Window.partitionBy("topic_id").orderBy("day"))
+    return rows.select("day", "topic_id", "posts", "terms", "share",
+                       F.when(before.isNotNull(), F.size(F.array_intersect("terms", before))).cast("long").alias("kept"))

@@ -82,8 +82,8 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     def write(df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         df.write.mode("errorifexists").format(fmt).save(os.path.join(path, f"batch={batch_id}", f"attempt={attempt}"))
-        record = df.sparkSession.createDataFrame([(attempt,)], "attempt string")
-        record.coalesce(1).write.mode("append").parquet(f"{path}-committed/batch={batch_id}")
+        record = df.sparkSession.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt"))
+        record.write.mode("append").parquet(f"{path}-committed/batch={batch_id}")
     return write
 
 
@@ -104,6 +104,11 @@ def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
     return records.groupBy("batch").agg(F.max("attempt").alias("attempt"))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows that ``batch_writer`` wrote for one batch."""
+    return spark.read.parquet(os.path.join(path, f"batch={batch_id}", f"attempt={committed_attempt(spark, path, batch_id)}"))
+
+
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", empty_schema: str | None = None) -> DataFrame:
     """Rows written by ``batch_writer``, one complete attempt per batch.
 
