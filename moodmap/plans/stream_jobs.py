@@ -35,7 +35,8 @@ def _run(query) -> None:
 
 
 def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SF.read_post_stream(spark, "parquet", table_path(base_dir, "feed_messages"), max_files_per_trigger=1)
+    return SF.read_post_stream(spark, "parquet", table_path(base_dir, "feed_messages"),
+                               max_bytes_per_trigger=SF.BATCH_BYTES)
 
 
 def archive_feed_posts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

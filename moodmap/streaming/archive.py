@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from moodmap.operators import corpus
 from moodmap.sources import feed
-from moodmap.streaming.feed import batch_writer, file_stream
+from moodmap.streaming.feed import BATCH_BYTES, batch_writer, file_stream
 
 
 def replay_archive(spark: SparkSession, path: str, schema: str, out_path: str, checkpoint: str,
-                   max_files_per_trigger: int = 1):
-    """Replay stored posts as a stream, a bounded number of files per trigger, until caught up.
+                   max_bytes_per_trigger: int = BATCH_BYTES):
+    """Replay stored posts as a stream, a bounded amount per trigger, until caught up.
 
     The file sink with a checkpoint writes every row exactly once, also across
     restarts; ``trigger(availableNow=True)`` stops the query once caught up.
     """
-    stream = file_stream(spark, "parquet", path, schema, max_files_per_trigger=max_files_per_trigger)
+    stream = file_stream(spark, "parquet", path, schema, max_bytes_per_trigger=max_bytes_per_trigger)
     rows = stream.select("id", "stored_at", "user_id", "lang", "text")
     return (rows.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -33,12 +33,15 @@ ARCHIVE_SCHEMA = ("id bigint, created_at string, text string, lang string, user_
                   "stored_at timestamp")
 
 
+#: How much of the stored files a micro-batch reads at most, if no single file is larger.
+BATCH_BYTES = 256 * 1024 ** 2
 #: Records of completed attempts.
 COMMIT_SCHEMA = "attempt string, batch long"
 
 
 def read_post_stream(spark: SparkSession, source: str = "parquet", path: str | None = None,
-                     options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     options: dict | None = None, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A stream of broker messages ``(topic, partition, offset, arrived_at, key, value)``.
 
     ``source`` is ``kafka`` (options such as ``kafka.bootstrap.servers`` and
@@ -59,15 +62,21 @@ def read_post_stream(spark: SparkSession, source: str = "parquet", path: str | N
         raw = spark.readStream.format("kafka").options(**options).load()
         return raw.select("topic", "partition", "offset", F.col("timestamp").alias("arrived_at"),
                           F.col("key").cast("string"), F.col("value").cast("string"))
-    return file_stream(spark, source, path, FEED_SCHEMA, options, max_files_per_trigger)
+    return file_stream(spark, source, path, FEED_SCHEMA, options, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def file_stream(spark: SparkSession, source: str, path: str, schema: str, options: dict | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a folder, or over one file (its folder filtered to that name)."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a folder, or over one file (its folder filtered to that name).
+
+    A micro-batch has a cost of its own, so a bound in bytes suits folders of
+    many small files better than one in files. Spark takes one of the two.
+    """
     reader = spark.readStream.format(source).schema(schema).options(**dict(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
