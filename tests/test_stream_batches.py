@@ -26,6 +26,7 @@ def many_files(spark, small_dir) -> str:
 
 @pytest.mark.parametrize("job, table", [
     ("live_session_dashboard", "metrics"),
+    ("analyze_feed_stream", "analyzed"),
     ("stream_window_metrics", "metrics"),
 ])
 def test_small_files_share_a_batch(spark, many_files, job, table):
