@@ -26,6 +26,7 @@ def many_files(spark, small_dir) -> str:
 
 @pytest.mark.parametrize("job, table", [
     ("live_session_dashboard", "metrics"),
+    ("emit_session_updates", "delivered"),
     ("rising_words", "counts"),
     ("analyze_feed_stream", "analyzed"),
     ("stream_window_metrics", "metrics"),
