@@ -26,6 +26,7 @@ def many_files(spark, small_dir) -> str:
 
 @pytest.mark.parametrize("job, table", [
     ("live_session_dashboard", "metrics"),
+    ("purge_deleted_posts", "archive/posts"),
     ("archive_feed_posts", "posts"),
     ("emit_session_updates", "delivered"),
     ("rising_words", "counts"),
