@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from moodmap.functions.text import clean_text
 from moodmap.plans import corpus_jobs, sentiment_jobs, session_jobs, subscription_jobs, topic_jobs
+from moodmap.sources.tables import read_table
+from moodmap.streaming.archive import topic_word_counts
 
 JOBS = [corpus_jobs.term_counts, corpus_jobs.tfidf_features, sentiment_jobs.predict_sentiment,
         sentiment_jobs.valence_scores, sentiment_jobs.polarity_subjectivity,
@@ -25,3 +29,9 @@ def test_corpus_scan_prunes_and_pushes(spark, small_dir):
     plan = corpus_jobs.clean_text(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en), IsNotNull(text)]" in plan
     assert "ReadSchema: struct<id:bigint,text:string,lang:string>" in plan
+
+
+def test_text_is_cleaned_in_one_pass(spark):
+    """Links are cut out; then one expression finds the pieces, without another rewrite of the text."""
+    plan = spark.range(1).select(clean_text(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(") == plan.count("regexp_extract_all(")
