@@ -55,8 +55,9 @@ def topic_word_counts(messages: DataFrame, stop_words: list[str]) -> DataFrame:
     """Words without stop words of the English posts, per session and UTC day of arrival."""
     posts = corpus.filter_language(feed.accepted_posts(messages.transform(feed.with_parse_outcome)), ["en"])
     words = corpus.remove_stopwords(corpus.with_tokens(posts), stop_words)
-    return (words.select(F.col("topic").alias("stream_id"), F.to_date("stored_at").alias("day"), F.explode("topic_tokens").alias("word"))
-            .groupBy("stream_id", "day", "word").agg(F.count(F.lit(1)).alias("n")))
+    # An inner explode would first filter on the number of words and so tokenize every post twice.
+    return (words.select(F.col("topic").alias("stream_id"), F.to_date("stored_at").alias("day"), F.explode_outer("topic_tokens").alias("word"))
+            .filter(F.col("word").isNotNull()).groupBy("stream_id", "day", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def count_stream(stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str):

@@ -35,3 +35,9 @@ def test_text_is_cleaned_in_one_pass(spark):
     """Links are cut out; then one expression finds the pieces, without another rewrite of the text."""
     plan = spark.range(1).select(clean_text(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
     assert plan.count("regexp_replace(") == plan.count("regexp_extract_all(")
+
+
+def test_rising_words_tokenize_posts_once(spark, small_dir):
+    counts = topic_word_counts(read_table(spark, small_dir, "feed_messages"), ["the"])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "UDF(" in line]
