@@ -11,7 +11,7 @@ from moodmap.operators import analysis, bayes, corpus as C, lexicon as L, report
 from moodmap.operators import evaluation as E, vocabulary as V
 from moodmap.plans.common import corpus_docs, models, tables
 from moodmap.plans.corpus_jobs import labelled_rows
-from moodmap.session import LABELS, checkpointed, output_dir
+from moodmap.session import LABELS, checkpointed, output_dir, saved
 from moodmap.sources import bundle
 from moodmap.sources.feed import utc_day
 
@@ -61,7 +61,8 @@ def fit_unigram_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fit_unigram_model(rows: DataFrame, negators: list[str]) -> DataFrame:
-    marked = _negation_rows(rows, negators)
+    # Saved, since a filter on the tokens would otherwise reach the archive and tokenize all of its posts.
+    marked = saved(_negation_rows(rows, negators).select("_row", "sentiment", "marked"), "negation-tokens")
     vocab = unigram_vocabulary(marked)
     in_vocab = (marked.select("_row", "sentiment", F.explode(F.array_distinct("marked")).alias("term"))
                 .join(vocab, "term")

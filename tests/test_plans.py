@@ -31,6 +31,12 @@ def test_corpus_scan_prunes_and_pushes(spark, small_dir):
     assert "ReadSchema: struct<id:bigint,text:string,lang:string>" in plan
 
 
+def test_unigram_classifier_tokenizes_only_labelled_posts(spark, small_dir):
+    """The model comes from saved tokens. A plan that still tokenizes would filter on tokens in the archive's scan."""
+    plan = sentiment_jobs.fit_unigram_classifier(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
+
+
 def test_text_is_cleaned_in_one_pass(spark):
     """Links are cut out; then one expression finds the pieces, without another rewrite of the text."""
     plan = spark.range(1).select(clean_text(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
