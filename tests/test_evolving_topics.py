@@ -68,3 +68,12 @@ def test_days_are_kept_and_later_messages_change_none(spark, small_dir, tmp_path
     assert all(resumed[r.day, r.topic_id] == r for r in before if r.day < newest)
     for day in days:
         assert abs(sum(resumed[day, t].share for t in range(10)) - 1) < 1e-9
+
+
+def test_a_day_is_read_alone(spark):
+    day = datetime.date(2026, 3, 2)
+    docs = spark.createDataFrame([(day, 1, ["piano"]), (day + datetime.timedelta(1), 2, ["violin"])], "day date, message long, topic_tokens array<string>")
+    blocks, _ = LDA.day_blocks(docs, spark.createDataFrame([(0, "piano")], "term_id int, term string"), k=2)
+    of_day = blocks.where(F.col("day") == day)
+    assert [r.post.message for r in of_day.collect()] == [1]
+    assert "PartitionFilters: [isnotnull(day" in of_day._jdf.queryExecution().executedPlan().toString()
