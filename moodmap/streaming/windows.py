@@ -107,9 +107,10 @@ def window_metrics_stream(stream: DataFrame, models: Models, out_path: str, stat
     out_w = batch_writer(out_path)
 
     write_state = batch_writer(state_path)
+    columns = ["topic", "stored_at", "partition", "offset", "text", "user_name"] if keep is None else feed.POST_COLUMNS
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        posts = feed.accepted_posts(spread(batch).transform(feed.with_parse_outcome))
+        posts = feed.accepted_posts(spread(batch).transform(feed.with_parse_outcome), columns)
         if keep is not None:
             posts = keep(posts)
         posts = posts.select(F.col("topic").alias("stream_id"), F.col("stored_at").alias("arrived_at"),

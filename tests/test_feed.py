@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmap.plans import stream_jobs
 from moodmap.sources import feed
+from moodmap.sources.tables import spread
 from tests.conftest import assert_same_rows
 
 # Message bodies below are made up for the test.
@@ -30,6 +31,9 @@ BODIES = [
     (None, "invalid", False),
     ('plain words', "invalid", False),
     ('{"text": "no id"}', "invalid", False),
+    ('{"delete": null, "id": 3, "text": "x"}', "delete", False),
+    ('{"id": null, "text": "x"}', "status", False),
+    ('{}', "invalid", False),
 ]
 
 
@@ -55,6 +59,22 @@ def test_kinds_and_acceptance(spark):
     assert posts.filter(F.col("offset") == 1).first().id == 12
 
 
+def test_rows_of_one_row_group_are_dealt_to_all_cores(spark, tmp_path):
+    path, cores = str(tmp_path / "posts"), spark.sparkContext.defaultParallelism
+    spark.range(0, 20_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() >= cores
+        dealt = spread(stored)
+        largest = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert largest < 20_000 / cores
+    assert dealt.distinct().count() == 20_000
+
+
 def test_published_posts_parse_back(spark, small_dir):
     msgs = stream_jobs.publish_posts(spark, small_dir)
     archived = spark.read.parquet(f"{small_dir}/archived_posts.parquet").dropDuplicates(["id"])
