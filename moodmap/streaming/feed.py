@@ -132,13 +132,23 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", empty_sch
     return spark.read.format(fmt).load(path).join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
 
 
+def kept_outcome(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """The messages of a micro-batch, decoded once and kept: ``columns`` of posts, and what the reject table holds.
+
+    Only refused messages keep their body.
+    """
+    outcome = spread(batch).transform(feed.with_parse_outcome)
+    body = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return outcome.select(*columns, body, "reason").persist()
+
+
 def archive_feed(stream: DataFrame, archive_path: str, reject_path: str, checkpoint: str,
                  trigger: dict | None = None):
     """Append every accepted post to the archive and every refused message to the reject table."""
     post_w, reject_w = batch_writer(archive_path), batch_writer(reject_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        outcome = spread(batch).transform(feed.with_parse_outcome).persist()
+        outcome = kept_outcome(batch, feed.POST_COLUMNS)
         post_w(feed.accepted_posts(outcome), batch_id)
         reject_w(feed.rejected_messages(outcome), batch_id)
         outcome.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodmap.plans import stream_jobs
 from moodmap.sources import feed
 from moodmap.sources.tables import spread
+from moodmap.streaming.feed import kept_outcome
 from tests.conftest import assert_same_rows
 
 # Message bodies below are made up for the test.
@@ -88,3 +89,13 @@ def test_published_posts_parse_back(spark, small_dir):
     want = archived.filter(F.col("text").isNotNull()).select(*cols)
     assert_same_rows(back.collect(), want.collect())
     assert msgs.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_only_refused_messages_keep_their_body(spark):
+    columns = ["topic", "partition", "offset", "id", "text"]
+    outcome = kept_outcome(_raw(spark, BODIES), columns)
+    assert outcome.columns == [*columns, "value", "reason"]
+    assert {r.offset for r in feed.accepted_posts(outcome, columns).collect()} == {i for i, (_, _, ok) in enumerate(BODIES) if ok}
+    bodies = {r.offset: r.value for r in outcome.collect()}
+    assert bodies == {i: None if ok else body for i, (body, _, ok) in enumerate(BODIES)}
+    outcome.unpersist()
