@@ -165,15 +165,16 @@ def analyze_feed(stream: DataFrame, models: Models, out_path: str, reject_path:
     sessions' settings in force).
     """
     out_w, reject_w = batch_writer(out_path), batch_writer(reject_path)
+    extra = ["topic", "partition", "offset", "id", "stored_at"]
+    columns = [*extra, "text", "user_name"] if keep is None else feed.POST_COLUMNS
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        outcome = spread(batch).transform(feed.with_parse_outcome).persist()
-        posts = feed.accepted_posts(outcome)
+        outcome = kept_outcome(batch, columns)
+        posts = feed.accepted_posts(outcome, columns)
         if keep is not None:
             posts = keep(posts)
         keyed = posts.withColumn("_k", F.struct("topic", "partition", "offset"))
-        analyzed = analysis.analyze(keyed, models, key="_k",
-                                    extra=["topic", "partition", "offset", "id", "stored_at"])
+        analyzed = analysis.analyze(keyed, models, key="_k", extra=extra)
         out_w(analyzed.drop("_k"), batch_id)
         reject_w(feed.rejected_messages(outcome), batch_id)
         outcome.unpersist()
