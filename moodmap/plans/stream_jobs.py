@@ -23,7 +23,7 @@ from moodmap.operators.corpus import lexicon_terms
 from moodmap.plans.common import models, tables
 from moodmap.session import output_dir
 from moodmap.sources import feed
-from moodmap.sources.tables import table_path
+from moodmap.sources.tables import spread, table_path
 from moodmap.streaming import archive as A, feed as SF, windows as SW
 
 
@@ -54,7 +54,7 @@ def purge_deleted_posts(spark: SparkSession, base_dir: str, out: str | None = No
     A notice removes every copy of the post, on all topics, whenever it arrived.
     """
     out = out or output_dir(spark, "purged_archive")
-    deleted = feed.deleted_post_ids(tables(spark, base_dir).feed_messages)
+    deleted = feed.deleted_post_ids(spread(tables(spark, base_dir).feed_messages))
     path = os.path.join(out, f"remaining-{uuid.uuid4().hex[:12]}")
     archive_feed_posts(spark, base_dir, os.path.join(out, "archive")).join(deleted, "id", "left_anti").write.parquet(path)
     return spark.read.parquet(path).select("topic", "partition", "offset", "id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmap.operators import corpus
 from moodmap.sources import feed
+from moodmap.sources.tables import spread
 from moodmap.streaming.feed import BATCH_BYTES, batch_writer, file_stream
 
 
@@ -66,5 +67,5 @@ def count_stream(stream: DataFrame, count: Callable[[DataFrame], DataFrame], pat
     Nothing is kept between batches, so no message comes too late to count.
     """
     write = batch_writer(path)
-    return (stream.writeStream.foreachBatch(lambda batch, batch_id: write(count(batch), batch_id))
+    return (stream.writeStream.foreachBatch(lambda batch, batch_id: write(count(spread(batch)), batch_id))
             .option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start())
