@@ -166,17 +166,20 @@ def analyze_feed(stream: DataFrame, models: Models, out_path: str, reject_path:
     """
     out_w, reject_w = batch_writer(out_path), batch_writer(reject_path)
     extra = ["topic", "partition", "offset", "id", "stored_at"]
-    columns = [*extra, "text", "user_name"] if keep is None else feed.POST_COLUMNS
+    needed = [*extra, "text", "user_name"]
+    columns = needed if keep is None else feed.POST_COLUMNS
 
     def each(batch: DataFrame, batch_id: int) -> None:
         outcome = kept_outcome(batch, columns)
         posts = feed.accepted_posts(outcome, columns)
         if keep is not None:
-            posts = keep(posts)
+            # The analysis reads its posts twice, and choosing them costs more than keeping them.
+            posts = keep(posts).select(*needed).persist()
         keyed = posts.withColumn("_k", F.struct("topic", "partition", "offset"))
         analyzed = analysis.analyze(keyed, models, key="_k", extra=extra)
         out_w(analyzed.drop("_k"), batch_id)
         reject_w(feed.rejected_messages(outcome), batch_id)
+        posts.unpersist()
         outcome.unpersist()
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -12,7 +12,7 @@ from moodmap.operators import analysis, windows as W
 from moodmap.plans import session_jobs
 from moodmap.plans.common import models
 from moodmap.sources import feed
-from moodmap.sources.tables import read_table
+from moodmap.sources.tables import read_table, table_path
 from moodmap.streaming import feed as SF, windows as SW
 from tests.conftest import assert_same_rows
 
@@ -190,3 +190,21 @@ def test_side_tables_are_appended(spark, small_dir):
     assert session_jobs.metric_series(spark, small_dir, out).count() == once
     session_jobs.parse_posts(spark, small_dir, out)
     assert spark.read.parquet(f"{out}/rejects").count() == rejects.count()
+
+
+def test_settings_are_applied_once_to_each_post(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="moodmap-out-")
+    judged = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def chosen(offset):
+        judged.add(1)
+        return offset % 2 == 0
+
+    q = SF.analyze_feed(SF.read_post_stream(spark, "parquet", table_path(small_dir, "feed_messages")), models(spark, small_dir),
+                        os.path.join(out, "a"), os.path.join(out, "r"), os.path.join(out, "ck"), keep=lambda posts: posts.where(chosen("offset")))
+    q.processAllAvailable()
+    q.stop()
+    posts, _ = feed.parse_posts(read_table(spark, small_dir, "feed_messages"))
+    assert judged.value == posts.count()
+    assert SF.read_batches(spark, os.path.join(out, "a")).count() == posts.where("offset % 2 = 0").count()
