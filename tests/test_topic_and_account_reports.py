@@ -43,6 +43,20 @@ def test_topic_coherence(spark):
     assert got[0] == pytest.approx(want) and got[1] is None
 
 
+def test_topic_coherence_leaves_posts_in_place(spark):
+    """Posts meet the lists' pairs where they lie, also when the size of the pairs isn't known beforehand."""
+    docs = spark.createDataFrame([(["a", "b"],), (["a"],)], "topic_tokens array<string>")
+    lists = spark.createDataFrame([(0, ["a", "b"])], "topic_id int, terms array<string>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = TP.topic_coherence(docs, lists)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    meets = [line for line in plan.splitlines() if "Join" in line and "array_contains" in line]
+    assert meets and all("BroadcastHashJoin" in line for line in meets)
+
+
 def test_shared_top_terms(spark):
     schema = "topic_id int, term string, weight double"
     a = spark.createDataFrame([(0, "x", 0.9), (0, "y", 0.1), (1, "z", 1.0)], schema)
